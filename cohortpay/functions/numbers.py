@@ -50,7 +50,8 @@ def stable_mean(value: Column) -> Column:
     count, whole_sum = F.count(value), F.sum(whole)
     estimate = F.rint(F.try_divide(whole_sum, count))
     remainder = F.try_divide(whole_sum - estimate * count + F.sum(value - whole), count)
-    return F.nanvl(estimate + remainder, estimate)
+    constant = F.min(value) == F.max(value)
+    return F.when(constant, F.min(value).cast("double")).otherwise(F.nanvl(estimate + remainder, estimate))
 
 
 def round_half_even(value: Column, places: int) -> Column:

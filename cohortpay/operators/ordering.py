@@ -16,18 +16,24 @@ WINDOW_LIMIT = 1000
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1, as a bigint. ``by`` must hold no nulls.
 
-    A range sort spreads a large group over many partitions. A position is then the row's place
-    in its partition plus the group's rows in earlier partitions.
+    A range sort spreads a large group over many partitions, which are then numbered as runs.
     """
-    placed = rows.orderBy(*by, *order).withColumns(
-        {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    placed = materialize(placed, "sorted")
-    runs = placed.groupBy(*by, "_partition").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_partition"))
-    shifts = runs.select(*by, "_partition", (rows_so_far - F.col("_last")).alias("_shift"))
+    ordered = rows.orderBy(*by, *order).withColumn("_partition", F.spark_partition_id())
+    return number_runs(ordered, by, "_partition", name)
+
+
+def number_runs(rows: DataFrame, by: Sequence[str], run: str, name: str) -> DataFrame:
+    """Number rows that already lie in order, in runs that each fill a stretch of one partition.
+
+    The column ``run`` orders the runs of a group and is dropped. A row's position is its place in
+    its run plus the group's rows in earlier runs, so the window sees one row per run.
+    """
+    placed = with_row_key(rows, "_place")
+    runs = placed.groupBy(*by, run).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
+    shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
     position = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, [*by, "_partition"]).select(*rows.columns, position.alias(name))
+    return placed.join(shifts, [*by, run]).select(*rows.columns, position.alias(name)).drop(run)
 
 
 def top_per_group(

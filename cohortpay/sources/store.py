@@ -24,6 +24,18 @@ from cohortpay.sources.scratch import scratch_folder
 COMMIT = "_commit"
 UPSERTS_BEFORE_COMPACTION = 16
 
+# Comma CSV with a header that gives back every text unchanged. A null is written as an empty field
+# and an empty text as "". Reading with a null token that never occurs keeps the two apart.
+CSV = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": CSV}
+READ_OPTIONS = {"parquet": {}, "json": {}, "csv": CSV | {"multiLine": "true", "nullValue": "\uffff"}}
+
 
 @dataclass(frozen=True)
 class Document:
@@ -82,8 +94,8 @@ class Table:
     def read(self) -> DataFrame:
         state = self._manifest.read()
         schema = StructType.fromJson(state["schema"])
-        reader = self.spark.read.format(state["format"]).options(**state["options"]).schema(schema)
-        rows = reader.load(self._paths(state)).select(*schema.names)
+        reader = self.spark.read.format(state["format"]).options(**READ_OPTIONS[state["format"]])
+        rows = reader.schema(schema).load(self._paths(state)).select(*schema.names)
         if state["keys"] and len(state["folders"]) > 1:
             newest = F.max(COMMIT).over(Window.partitionBy(*state["keys"]))
             rows = rows.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
@@ -97,11 +109,10 @@ class Table:
         return True
 
     def replace(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        state = self._blank_state(rows) | {"format": file_format, "options": options}
-        self._commit(rows, state, partition_by)
+        self._commit(rows, self._blank_state(rows) | {"format": file_format, "partition_by": partition_by})
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -131,7 +142,7 @@ class Table:
     def _blank_state(rows: DataFrame, keys: Sequence[str] = ()) -> dict:
         return {
             "format": "parquet",
-            "options": {},
+            "partition_by": [],
             "schema": rows.schema.jsonValue(),
             "keys": list(keys),
             "last_batch": -1,
@@ -141,6 +152,8 @@ class Table:
     def _add(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> None:
         state = self._manifest.read() if self.exists() else self._blank_state(rows, keys)
         schema = StructType.fromJson(state["schema"])
+        if state["partition_by"]:
+            raise ValueError(f"{self.path} is partitioned and can only be replaced")
         if state["keys"] != list(keys):
             raise ValueError(f"{self.path} is keyed by {state['keys']}, not by {list(keys)}")
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
@@ -150,10 +163,10 @@ class Table:
         elif batch_id > state["last_batch"]:
             self._commit(rows.select(*schema.names), state | {"last_batch": batch_id})
 
-    def _commit(self, rows: DataFrame, state: dict, partition_by: Sequence[str] = ()) -> None:
+    def _commit(self, rows: DataFrame, state: dict) -> None:
         folder = f"rows-{uuid.uuid4().hex}"
-        writer = rows.write.format(state["format"]).options(**state["options"])
-        writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.write.format(state["format"]).options(**WRITE_OPTIONS[state["format"]])
+        writer.save(f"{self.path}/{folder}", partitionBy=list(state["partition_by"]) or None)
         self._manifest.write(state | {"folders": [*state["folders"], folder]})
 
 

@@ -89,7 +89,7 @@ def test_a_matrix_without_a_year_list_shows_the_years_present(spark, folder):
 
 
 def test_filters_sort_names_by_code_point_and_years_by_value(spark, folder):
-    names = ["", " ", "Z", "a", "～", "\U0001f600"]
+    names = ["", " ", "Z", "a", "\uff5e", "\U0001f600"]
     years = ["999", " 2021 ", "2021.7", "1e3", "2020 or so", "-5"]
     write_graduates(folder, [(name, None, None, year, None) for name, year in zip(names, years, strict=True)])
     values = [value for (value,) in tuples(reports.available_filters(spark, folder), "value")]
