@@ -1,0 +1,127 @@
+"""The two linear classifiers. MLlib fits them; scoring needs only their coefficients.
+
+Both minimise their summed loss plus half the squared weights. MLlib averages the loss instead, so
+its penalty is set to one over the number of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations
+
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortpay.functions.conditions import count_true
+from cohortpay.functions.scores import linear, with_softmax
+from cohortpay.session import map_concurrently
+
+MAX_ITERATIONS = 500
+TOLERANCE = 1e-6
+
+
+def _for_mllib(rows: DataFrame, label: Column) -> DataFrame:
+    return rows.select(array_to_vector(F.col("point")).alias("features"), label.cast("double").alias("label"))
+
+
+def _axes(width: int) -> list[Column]:
+    return [F.col("point")[axis] for axis in range(width)]
+
+
+def _penalty(weights: Sequence[float]) -> float:
+    return sum(weight * weight for weight in weights) / 2
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Multinomial logistic regression with an intercept and weights per class."""
+
+    intercepts: list[float]
+    weights: list[list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int, class_sizes: Sequence[int]) -> Logistic:
+        """Fit to rows with a ``point`` of ``width`` features and a class ``label`` from 0."""
+        if len(class_sizes) == 1:
+            return cls([0.0], [[0.0] * width])
+        fitted = LogisticRegression(
+            family="multinomial",
+            regParam=1 / sum(class_sizes),
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+        ).fit(_for_mllib(rows, F.col("label")))
+        intercepts = fitted.interceptVector.toArray()
+        return cls((intercepts - intercepts.mean()).tolist(), fitted.coefficientMatrix.toArray().tolist())
+
+    def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add ``scores``, the probability of each class."""
+        return with_softmax(rows, self._logits([F.col(name) for name in features]))
+
+    def objective(self, rows: DataFrame) -> float:
+        """The summed cross-entropy of ``rows`` plus the penalty."""
+        scored = rows.select("label", F.array(*self._logits(_axes(len(self.weights[0])))).alias("logits"))
+        logits, top = F.col("logits"), F.array_max("logits")
+        total = sum((F.exp(logits[index] - top) for index in range(len(self.weights))), F.lit(0.0))
+        loss = scored.agg(F.sum(F.log(total) + top - F.get(logits, F.col("label")))).first()[0]
+        return loss + sum(map(_penalty, self.weights))
+
+    def _logits(self, features: Sequence[Column]) -> list[Column]:
+        return [linear(*line, features) for line in zip(self.intercepts, self.weights, strict=True)]
+
+
+@dataclass(frozen=True)
+class PairwiseSvm:
+    """A linear separator for each pair of classes, positive on the side of the later class."""
+
+    class_count: int
+    intercepts: list[float]
+    weights: list[list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, class_sizes: Sequence[int]) -> PairwiseSvm:
+        """Fit each pair to its own rows, which have a ``point`` and a class ``label`` from 0."""
+
+        def fit_pair(pair: tuple[int, int]) -> tuple[float, list[float]]:
+            fitted = LinearSVC(
+                regParam=1 / sum(class_sizes[label] for label in pair),
+                standardization=False,
+                maxIter=MAX_ITERATIONS,
+                tol=TOLERANCE,
+            ).fit(_for_mllib(rows.where(F.col("label").isin(*pair)), F.col("label") == pair[1]))
+            return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+        planes = map_concurrently(rows.sparkSession, fit_pair, combinations(range(len(class_sizes)), 2))
+        return cls(len(class_sizes), [plane[0] for plane in planes], [plane[1] for plane in planes])
+
+    @property
+    def pairs(self) -> list[tuple[int, int]]:
+        return list(combinations(range(self.class_count), 2))
+
+    def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add ``scores``, each class's votes as a share of the pairs."""
+        if not self.pairs:
+            return rows.withColumn("scores", F.array(F.lit(1.0)))
+        votes: list[list[Column]] = [[] for _ in range(self.class_count)]
+        for (earlier, later), side in self._sides([F.col(name) for name in features]).items():
+            votes[earlier].append(side <= 0)
+            votes[later].append(side > 0)
+        return rows.withColumn("scores", F.array(*(count_true(won) / len(self.pairs) for won in votes)))
+
+    def objectives(self, rows: DataFrame) -> list[float]:
+        """For each pair, the summed hinge loss of its rows plus the penalty."""
+        if not self.pairs:
+            return []
+        label, losses = F.col("label"), []
+        for (earlier, later), side in self._sides(_axes(len(self.weights[0]))).items():
+            sign = F.when(label == earlier, -1).when(label == later, 1)
+            losses.append(F.sum(F.greatest(1 - sign * side, F.lit(0.0))))
+        totals = rows.agg(*losses).first()
+        return [total + _penalty(weights) for total, weights in zip(totals, self.weights, strict=True)]
+
+    def _sides(self, features: Sequence[Column]) -> dict[tuple[int, int], Column]:
+        planes = zip(self.pairs, self.intercepts, self.weights, strict=True)
+        return {pair: linear(intercept, weights, features) for pair, intercept, weights in planes}

@@ -35,6 +35,16 @@ def read_salary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_lines(located_lines(spark.read.options(**CSV_FILES).text(str(data_dir))))
 
 
+def deliveries_fingerprint(spark: SparkSession, data_dir: str) -> int | None:
+    """A hash of the names, sizes and dates of the files behind ``read_salary_lines``; none is opened."""
+    table, listing = table_path(data_dir, "salary_lines"), spark.read.format("binaryFile")
+    if files.exists(spark, table):
+        found = listing.load(table)
+    else:
+        found = listing.load(str(data_dir), pathGlobFilter=CSV_FILES["pathGlobFilter"])
+    return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``case_files`` if the folder has one, else its ``*.json`` files, dated by last change."""
     if files.exists(spark, table_path(data_dir, "case_files")):

@@ -92,14 +92,12 @@ class Table:
         return self._paths(self._manifest.read())
 
     def read(self) -> DataFrame:
+        """The rows as they stand now. Later writes do not change the returned DataFrame."""
+        return self._read(self._manifest.read())
+
+    def read_last_write(self) -> DataFrame:
         state = self._manifest.read()
-        schema = StructType.fromJson(state["schema"])
-        reader = self.spark.read.format(state["format"]).options(**READ_OPTIONS[state["format"]])
-        rows = reader.schema(schema).load(self._paths(state)).select(*schema.names)
-        if state["keys"] and len(state["folders"]) > 1:
-            newest = F.max(COMMIT).over(Window.partitionBy(*state["keys"]))
-            rows = rows.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
-        return rows.drop(COMMIT, "_newest")
+        return self._read(state | {"folders": state["folders"][-1:]})
 
     def create(self, rows: DataFrame) -> bool:
         """Start the table with ``rows`` unless it exists; tell whether it had to be made."""
@@ -138,6 +136,17 @@ class Table:
     def _paths(self, state: dict) -> list[str]:
         return [f"{self.path}/{folder}" for folder in state["folders"]]
 
+    def _read(self, state: dict) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        reader = self.spark.read.format(state["format"]).options(**READ_OPTIONS[state["format"]])
+        rows = reader.schema(schema).load(self._paths(state))
+        if state["partition_by"]:
+            rows = rows.select(*schema.names)
+        if state["keys"] and len(state["folders"]) > 1:
+            newest = F.max(COMMIT).over(Window.partitionBy(*state["keys"]))
+            rows = rows.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
+        return rows.drop(COMMIT, "_newest") if state["keys"] else rows
+
     @staticmethod
     def _blank_state(rows: DataFrame, keys: Sequence[str] = ()) -> dict:
         return {
@@ -162,6 +171,9 @@ class Table:
             self._commit(rows.select(*schema.names), state)
         elif batch_id > state["last_batch"]:
             self._commit(rows.select(*schema.names), state | {"last_batch": batch_id})
+        else:
+            # A stateful stream saves its state only when the batch is computed, even one that is not needed.
+            rows.write.format("noop").mode("append").save()
 
     def _commit(self, rows: DataFrame, state: dict) -> None:
         folder = f"rows-{uuid.uuid4().hex}"
@@ -190,3 +202,7 @@ class Store:
 
     def child(self, name: str) -> Store:
         return Store(self.spark, f"{self.path}/{name}")
+
+    def new_child(self, name: str) -> Store:
+        """A folder under ``name`` that no run has used before."""
+        return self.child(f"{name}/{uuid.uuid4().hex}")
