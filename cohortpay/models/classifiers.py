@@ -15,8 +15,9 @@ from cohortpay.functions.conditions import all_present
 from cohortpay.functions.scores import best_class
 from cohortpay.models.bayes import GaussianBayes
 from cohortpay.models.forest import Forest
-from cohortpay.models.linear import Logistic, PairwiseSvm
+from cohortpay.models.logistic import Logistic
 from cohortpay.models.neighbours import Neighbours
+from cohortpay.models.svm import PairwiseSvm
 from cohortpay.models.trees import MAX_DEPTH, TreeSettings
 from cohortpay.operators.scaling import Scaler
 
@@ -104,7 +105,7 @@ def _neighbours(train: TrainingSet, n_neighbors: int, p: float) -> Neighbours:
 
 
 def _svm(train: TrainingSet) -> PairwiseSvm:
-    return PairwiseSvm.fit(train.rows, train.class_sizes)
+    return PairwiseSvm.fit(train.rows, WIDTH, len(train.classes))
 
 
 def _bayes(train: TrainingSet) -> GaussianBayes:

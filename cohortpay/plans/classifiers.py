@@ -129,10 +129,9 @@ def svm_pair_hyperplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     train = TrainingSet.of(read_samples(spark, data_dir, "train"))
     model = train_classifier("SVM", train).model
     names, sizes = train.classes, train.class_sizes
-    planes = zip(model.pairs, model.intercepts, model.weights, model.objectives(train.rows), strict=True)
     rows = [
-        (names[a], names[b], sizes[a] + sizes[b], intercept, *weights, objective)
-        for (a, b), intercept, weights, objective in planes
+        (names[a], names[b], sizes[a] + sizes[b], *plane, objective)
+        for (a, b), plane, objective in zip(model.pairs, model.planes, model.objectives, strict=True)
     ]
     return small_frame(spark, rows, f"species_a string, species_b string, {PLANE}")
 

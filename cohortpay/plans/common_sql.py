@@ -19,3 +19,14 @@ def year(text: str) -> str:
 
 def round_half_even(value: str, places: int) -> str:
     return f"round_even(round(({value}) * 1e{places}, {9 - places}), 0) / 1e{places}"
+
+
+def json_number(value: str) -> str:
+    return f"CASE WHEN json_type({value}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN ({value})::DOUBLE END"
+
+
+def json_numbers(text: str, path: str) -> str:
+    """The array at ``path`` as a list, with nulls for items that are no numbers; null if it is no array."""
+    array = f"CASE WHEN json_valid({text}) THEN {text} END::JSON -> '{path}'"
+    items = f"[{json_number('item')} FOR item IN ({array})::JSON[]]"
+    return f"CASE WHEN json_type({array}) = 'ARRAY' THEN {items} END"
