@@ -18,7 +18,8 @@ from cohortpay.models.registry import Registry
 from cohortpay.operators.evaluation import accuracy_measures
 from cohortpay.operators.samples import dataset, is_complete
 from cohortpay.operators.splitting import SPLIT
-from cohortpay.plans.samples import read_samples, read_split_files, specimen_split_files
+from cohortpay.plans.inputs import read_samples
+from cohortpay.plans.samples import read_split_files, specimen_split_files
 from cohortpay.session import map_concurrently
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.store import Store

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortpay.columns import CATEGORIES, DATA_COLUMNS
 from cohortpay.operators import merging
-from cohortpay.operators.deliveries import LINE, Deliveries, accepted, column_role, rejected
+from cohortpay.operators.deliveries import LINE, accepted, column_role, rejected
 from cohortpay.operators.encoding import build_dictionaries, encode
-from cohortpay.sources.folders import read_salary_lines
+from cohortpay.plans.inputs import read_deliveries
 from cohortpay.sources.store import Store
 from cohortpay.sources.tables import read_table
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries.parse(read_salary_lines(spark, data_dir))
-
-
 def store_lines(store: Store, judged: DataFrame) -> DataFrame:
     """Replace ``rejected_lines`` and then ``salaries``, which is returned."""
     store.table("rejected_lines").replace(rejected(judged))

@@ -12,7 +12,8 @@ from cohortpay.columns import SERIES
 from cohortpay.functions.conditions import all_present, any_of
 from cohortpay.operators import facets, forecast, ranking
 from cohortpay.operators.series import paid_rows, report_rows, series_of
-from cohortpay.plans.deliveries import read_deliveries, store_lines
+from cohortpay.plans.deliveries import store_lines
+from cohortpay.plans.inputs import read_deliveries
 from cohortpay.session import map_concurrently
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.store import Store

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortpay.columns import FEATURES
 from cohortpay.operators.ordering import number_rows
-from cohortpay.operators.samples import align, by_position, dataset, is_complete
+from cohortpay.operators.samples import align, by_position, dataset
 from cohortpay.operators.scaling import Scaler
 from cohortpay.operators.splitting import SPLIT, assign_splits, two_way_sizes
 from cohortpay.session import map_concurrently
@@ -22,13 +22,6 @@ INDEX = "row_index"
 FILE_COLUMNS = {"features": ("specimen_id", *FEATURES), "labels": ("label",)}
 
 
-def read_samples(spark: SparkSession, data_dir: str, *sets: str) -> DataFrame:
-    """The complete, labelled samples of the named sets, joined once and stored."""
-    features = dataset(read_table(spark, data_dir, "sample_features"), *sets)
-    samples = features.join(read_table(spark, data_dir, "sample_labels"), "sample_id")
-    return materialize(samples.where(is_complete()), "samples")
-
-
 def align_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair features and labels by id, and show the rows that lack a partner."""
     return align(read_table(spark, data_dir, "sample_features"), read_table(spark, data_dir, "sample_labels"))

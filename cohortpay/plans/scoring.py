@@ -15,7 +15,7 @@ from cohortpay.models.registry import Registry
 from cohortpay.operators import payloads
 from cohortpay.operators.evaluation import accuracy_measures
 from cohortpay.operators.records import DEFAULT_VERSION, log_answers
-from cohortpay.plans.samples import read_samples
+from cohortpay.plans.inputs import read_samples
 from cohortpay.sources.folders import read_case_files
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.store import Store

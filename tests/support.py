@@ -49,6 +49,12 @@ def write_deliveries(folder, deliveries):
     write_table(folder, "salary_lines", rows)
 
 
+def write_samples(folder, rows):
+    """Write features and labels from (dataset_type, four measurements, species); ids count from 0."""
+    write_table(folder, "sample_features", [(n, kind, *point) for n, (kind, point, _) in enumerate(rows)])
+    write_table(folder, "sample_labels", [(n, species) for n, (_, _, species) in enumerate(rows)][::-1])
+
+
 def tuples(frame, *columns):
     """The rows of a result in its own order."""
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
