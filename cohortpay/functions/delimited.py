@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
 BYTE_ORDER_MARK = "\ufeff"
-QUOTED = r'"(?:[^"]++|"")*+"'
+# A field enclosed in double quotes. A doubled inner quote ends one stretch and starts the next.
+QUOTED = r'(?:"[^"]*")++'
 
 
 def strip_line(line: Column) -> Column:
@@ -30,7 +31,8 @@ def has_open_quote(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted. A semicolon inside an enclosed field does not separate."""
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({QUOTED}|[^;]*+);"), 1)
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({QUOTED}|[^;]*);"), 1)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ";"))
 
 
 def unquote(field: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortpay.models.arrays import landmarks, to_lists, to_matrix
-from cohortpay.models.trees import LEAF, NODE_SCHEMA, Grower, Routes, TreeSettings
+from cohortpay.models.trees import LEAF, NODE_SCHEMA, Grower, Histogram, Routes, TreeSettings
 from cohortpay.operators.joins import join_lookup
 from cohortpay.operators.ordering import with_row_key
 from cohortpay.sources.scratch import materialize
@@ -33,6 +33,7 @@ from cohortpay.sources.tables import small_frame
 
 # The most feature values, rows times features, that a task works on at once.
 TASK_VALUES = 4_000_000
+SUBTREES_PER_TASK = 64
 LANDMARKS = 20_000
 # The largest set of nodes that is sent to every task.
 SHIPPED_BYTES = 256 * 1024 * 1024
@@ -73,7 +74,7 @@ class Forest:
 
         parts = [spark.createDataFrame(pa.concat_tables(decided))] if decided else []
         if len(waiting):
-            parts.append(_grow_subtrees(keyed, _Dealer(grower, waiting, decided), len(waiting)))
+            parts.append(_grow_subtrees(keyed, _Dealer(grower, waiting, decided)))
         return cls(materialize(reduce(DataFrame.unionByName, parts), "forest"), class_count or 1)
 
     def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -191,14 +192,14 @@ def _split_large_nodes(rows: DataFrame, dealer: _Dealer) -> pa.Table:
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dealt, reached in dealer.deal(batches):
             first = reached.min()
-            cells, totals = grower.histogram(dealt, reached - first)
-            slots, cells = np.divmod(cells, grower.cells_per_node)
+            slots, cells, totals = grower.histogram(dealt, reached - first)
             columns = [dealer.tree[first + slots], dealer.node[first + slots], cells, *totals]
             yield pa.record_batch(columns, [*NODE_KEY, "cell", *sums])
 
     def choose_split(histogram: pa.Table) -> pa.Table:
         tree, node, cells, *totals = (column.to_numpy() for column in histogram.sort_by("cell").columns)
-        return grower.decide(tree[0], node[:1], cells, np.stack(totals))[0]
+        decided, _ = grower.decide(tree[0], node[:1], Histogram(np.zeros_like(cells), cells, np.stack(totals)))
+        return decided
 
     schema = "tree int, node bigint, cell bigint, " + ", ".join(f"{name} double" for name in sums)
     partial = rows.mapInArrow(count_cells, schema)
@@ -206,23 +207,24 @@ def _split_large_nodes(rows: DataFrame, dealer: _Dealer) -> pa.Table:
     return histograms.groupBy(*NODE_KEY).applyInArrow(choose_split, NODE_SCHEMA).toArrow()
 
 
-def _grow_subtrees(rows: DataFrame, dealer: _Dealer, subtrees: int) -> DataFrame:
+def _grow_subtrees(rows: DataFrame, dealer: _Dealer) -> DataFrame:
     """Finish the wanted nodes, each in one task. Rows travel binned and packed, a few bytes apiece."""
-    grower = dealer.grower
+    grower, roots = dealer.grower, np.flatnonzero(dealer.is_wanted)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dealt, reached in dealer.deal(batches):
             order = reached.argsort(kind="stable")
             nodes, starts = np.unique(reached[order], return_index=True)
             blocks = [block.tobytes() for block in np.split(dealt.take(order), starts[1:])]
-            yield pa.record_batch({"tree": dealer.tree[nodes], "node": dealer.node[nodes], "block": blocks})
+            yield pa.record_batch({"subtree": roots.searchsorted(nodes).astype(np.int32), "block": blocks})
 
     def grow(blocks: pa.Table) -> pa.Table:
+        root = roots[blocks["subtree"][0].as_py()]
         dealt = np.frombuffer(b"".join(blocks["block"].to_pylist()), grower.row_type)
-        return grower.grow(blocks["tree"][0].as_py(), blocks["node"][0].as_py(), dealt)
+        return grower.grow(dealer.tree[root], dealer.node[root], dealt)
 
-    # Growing costs far more than its input size suggests, so the number of tasks is not left to that.
+    # Growing costs far more than its input size suggests, so subtrees are dealt evenly to a set number of tasks.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(subtrees, max(4 * cores, subtrees // 256))
-    packed = rows.mapInArrow(pack, "tree int, node bigint, block binary")
-    return packed.repartition(tasks, *NODE_KEY).groupBy(*NODE_KEY).applyInArrow(grow, NODE_SCHEMA)
+    tasks = min(len(roots), max(2 * cores, len(roots) // SUBTREES_PER_TASK))
+    packed = rows.mapInArrow(pack, "subtree int, block binary").repartitionById(tasks, "subtree")
+    return packed.groupBy("subtree").applyInArrow(grow, NODE_SCHEMA)

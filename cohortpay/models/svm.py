@@ -43,6 +43,7 @@ FINEST_BAND, WIDEST_BAND = -6, 1
 MAX_CLUSTERS = 4_000_000
 SMOOTHINGS = 10.0 ** -np.arange(9)
 NEWTON_STEPS = 50
+SIDES = "pair int, label int, sign double, tried array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -111,20 +112,16 @@ class _PairFit:
 def _clusters(rows: DataFrame, width: int, fits: Sequence[_PairFit]) -> pa.Table:
     """Each pair's clusters. A ``centre`` is the mean of (1, features), negated for the earlier class."""
     sides = [
-        (number, label, sign, [plane.tolist() for plane in fit.tried])
+        (number, label, sign, [plane.tolist() for plane in reversed(fit.tried)])
         for number, fit in enumerate(fits)
         for label, sign in zip(fit.pair, (-1.0, 1.0), strict=True)
     ]
-    sides = small_frame(rows.sparkSession, sides, "pair int, label int, sign double, tried array<array<double>>")
+    planes = F.broadcast(small_frame(rows.sparkSession, sides, SIDES))
     axes, sign = [F.col("point")[axis] for axis in range(width)], F.col("sign")
-
-    def slack(plane: Column) -> Column:
-        return 1 - sign * sum((plane[place] * axis for place, axis in enumerate(axes, 1)), plane[0])
-
+    slacks = [_slack(f"tried[{age}]", width) for age in range(len(fits[0].tried))]
     grid = [_clamp(F.floor(axis), -GRID_REACH, GRID_REACH - 1) for axis in axes]
-    band = _clamp(F.floor(F.log2(F.abs(slack(F.element_at("tried", -1))))), FINEST_BAND, WIDEST_BAND)
-    inside_margins = F.transform("tried", lambda plane: slack(plane) > 0)
-    grouped = rows.join(F.broadcast(sides), "label").groupBy("pair", "sign", band, inside_margins, *grid)
+    band = _clamp(F.floor(F.log2(F.abs(slacks[0]))), FINEST_BAND, WIDEST_BAND)
+    grouped = rows.join(planes, "label").groupBy("pair", "sign", band, *grid, *(slack > 0 for slack in slacks))
     centre = F.array(sign, *(sign * F.avg(axis) for axis in axes))
     found = grouped.agg(F.count("*").alias("size"), centre.alias("centre")).select("pair", "size", "centre")
     clusters = found.limit(MAX_CLUSTERS + 1).toArrow()
@@ -133,6 +130,12 @@ def _clusters(rows: DataFrame, width: int, fits: Sequence[_PairFit]) -> pa.Table
     return clusters
 
 
+def _slack(plane: str, width: int) -> Column:
+    """How far a row lies inside the margin of ``plane``; negative if it is safely outside."""
+    terms = (f"{plane}[{axis + 1}] * point[{axis}]" for axis in range(width))
+    return F.expr(f"1 - sign * ({plane}[0] + {' + '.join(terms)})")
+
+
 def _clamp(value: Column, low: int, high: int) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

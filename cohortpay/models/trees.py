@@ -60,19 +60,26 @@ def uniform(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
     return (state >> 11) * 2.0**-53
 
 
-class Grower:
-    """Chooses splits from histograms of binned rows.
+class Histogram(NamedTuple):
+    """An entry per node (``slots``) and feature bin (``cells``) with rows, ordered by feature, node and bin.
 
-    A histogram has a *cell* for each node, feature and bin that holds rows. Its sums are the rows'
-    weight, followed by their weighted target or, for ``class_count`` classes, the weight of each.
+    ``sums`` are the rows' weight, followed by their weighted target or by the weight of each class.
     Histograms of different rows add up, which is what lets Spark spread a node over many tasks.
     """
 
+    slots: np.ndarray
+    cells: np.ndarray
+    sums: np.ndarray
+
+
+class Grower:
+    """Bins rows and chooses splits from their histograms. ``class_count`` is 0 for regression."""
+
     def __init__(self, settings: TreeSettings, landmarks: np.ndarray, class_count: int) -> None:
         self.settings, self.class_count = settings, class_count
         self.edges = [_bin_edges(values) for values in landmarks.T]
         sizes = [len(edges) for edges in self.edges]
-        self.width, self.cells_per_node = len(sizes), sum(sizes)
+        self.width = len(sizes)
         self.first_cell = np.cumsum([0, *sizes[:-1]])
         self.feature_of_cell = np.repeat(np.arange(self.width), sizes)
         self.edge_of_cell = np.concatenate(self.edges)
@@ -93,26 +100,30 @@ class Grower:
             return np.ones(len(keys), np.uint8)
         return POISSON.searchsorted(uniform(keys, self.settings.seed, tree)).astype(np.uint8)
 
-    def histogram(self, rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The occupied cells, in order, and their sums. ``slots`` numbers each row's node from 0."""
-        keys = (rows["bins"].T + self.first_cell[:, None] + slots * self.cells_per_node).ravel()
-        weights = np.tile(rows["weight"].astype(float), self.width)
-        targets = np.tile(rows["target"], self.width)
-        cells, places = _compact(keys, (slots.max() + 1) * self.cells_per_node)
-        if not self.class_count:
-            return cells, np.stack([np.bincount(places, weights), np.bincount(places, weights * targets)])
-        classed = targets.astype(np.intp) * len(cells) + places
-        by_class = np.bincount(classed, weights, self.class_count * len(cells)).reshape(self.class_count, -1)
-        return cells, np.vstack([by_class.sum(axis=0), by_class])
-
-    def decide(
-        self, tree: int, nodes: np.ndarray, cells: np.ndarray, sums: np.ndarray
-    ) -> tuple[pa.Table, np.ndarray]:
+    def histogram(self, rows: np.ndarray, slots: np.ndarray) -> Histogram:
+        """Count the rows of several nodes at once. ``slots`` numbers each row's node from 0."""
+        weights, targets, slot_count = rows["weight"].astype(float), rows["target"], slots.max() + 1
+        amounts = targets.astype(np.intp) if self.class_count else weights * targets
+        parts = []
+        for feature, edges in enumerate(self.edges):
+            keys, places = _compact(slots * len(edges) + rows["bins"][:, feature], slot_count * len(edges))
+            if self.class_count:
+                by_class = np.bincount(amounts * len(keys) + places, weights, self.class_count * len(keys))
+                by_class = by_class.reshape(self.class_count, -1)
+                sums = np.vstack([by_class.sum(axis=0), by_class])
+            else:
+                sums = np.stack([np.bincount(places, weights), np.bincount(places, amounts)])
+            occupied = np.flatnonzero(sums[0] > 0)
+            slot, bin_number = np.divmod(keys[occupied], len(edges))
+            parts.append((slot, bin_number + self.first_cell[feature], sums.take(occupied, axis=1)))
+        return Histogram(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True)))
+
+    def decide(self, tree: int, nodes: np.ndarray, histogram: Histogram) -> tuple[pa.Table, np.ndarray]:
         """The table rows of ``nodes``, each split at its best gain, and the last bin that goes left."""
-        slots, cells = np.divmod(cells, self.cells_per_node)
-        # A run holds the cells of one node and feature; every row of the node is in each of its runs.
-        runs = slots * self.width + self.feature_of_cell[cells]
-        starts = np.flatnonzero(np.diff(runs, prepend=-1))
+        slots, cells, sums = histogram
+        # A run holds the cells of one feature and node; every row of the node is in each of its runs.
+        runs = self.feature_of_cell[cells] * len(nodes) + slots
+        starts = np.flatnonzero(np.diff(runs, prepend=-1) > 0)
         lengths = np.diff(starts, append=len(runs))
         run_totals = np.add.reduceat(sums, starts, axis=1)
         left = np.cumsum(sums, axis=1)
@@ -120,16 +131,16 @@ class Grower:
         scores = self._score(left) + self._score(np.repeat(run_totals, lengths, axis=1) - left)
         scores[starts + lengths - 1] = -np.inf
 
-        totals = run_totals[:, :: self.width]
+        totals = run_totals[:, : len(nodes)]
         unsplit = self._score(totals)
         run_scores = np.maximum.reduceat(scores, starts)
-        gains = self._offered(tree, nodes, run_scores.reshape(-1, self.width) - unsplit[:, None])
+        gains = self._offered(tree, nodes, run_scores.reshape(self.width, -1).T - unsplit[:, None])
         # Features that divide the rows alike must tie however their sums were rounded.
         feature = (gains >= (gains.max(axis=1) - NOISE * np.abs(unsplit))[:, None]).argmax(axis=1)
-        run = np.arange(len(nodes)) * self.width + feature
+        run = feature * len(nodes) + np.arange(len(nodes))
         peaks = np.flatnonzero(scores == np.repeat(run_scores, lengths))
         cut = peaks[peaks.searchsorted(starts[run])]
-        gain = gains.ravel()[run]
+        gain = gains.T.ravel()[run]
         splits = (gain > NOISE * np.abs(unsplit)) & (nodes < 2**self.settings.max_depth)
         # The threshold lies midway through any empty bins between the two sides.
         edge = (cells[cut] + cells[cut + splits]) // 2
@@ -151,7 +162,7 @@ class Grower:
         """The whole subtree under ``root``, level by level, from all of its rows."""
         levels, nodes, slots = [], np.array([root]), np.zeros(len(rows), np.intp)
         while len(nodes):
-            level, last_left_bin = self.decide(tree, nodes, *self.histogram(rows, slots))
+            level, last_left_bin = self.decide(tree, nodes, self.histogram(rows, slots))
             levels.append(level)
             feature = level["feature"].to_numpy()
             splits = feature != LEAF
@@ -189,8 +200,10 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 
 
 def _compact(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and each key's place among them, without sorting where a lookup table is small."""
-    if span > 16 * len(keys):
+    """A short sorted list that includes all keys below ``span``, and each key's place in it."""
+    if span <= 2 * len(keys):
+        return np.arange(span), keys
+    if span > 32 * len(keys):
         return np.unique(keys, return_inverse=True)
     occupied = np.zeros(span, bool)
     occupied[keys] = True
@@ -222,7 +235,8 @@ class Routes(NamedTuple):
         moving, here = np.arange(len(points)), np.full(len(points), root)
         offsets = moving * points.shape[1]
         while len(moving):
-            there = self.left[here] + (values[offsets + self.feature[here]] > self.threshold[here])
+            right = values.take(offsets + self.feature.take(here)) > self.threshold.take(here)
+            there = self.left.take(here) + right
             moved, here = there != here, there
             if np.count_nonzero(moved) * 2 < len(moving):
                 reached[moving] = here

@@ -54,7 +54,7 @@ class Deliveries:
         headers = materialize(_headers(stripped), "headers")
         bound = join_lookup(stripped, headers.drop("names"), ["file_name"], spread_by=["line_no"])
         data = bound.where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
-        return cls(headers, _typed(data.withColumn("fields", evaluate_once(split_fields(F.col("text"))))))
+        return cls(headers, _typed(data))
 
     def judged(self) -> DataFrame:
         """The lines with their status and values, parsed once; only a rejected line keeps its text."""
@@ -64,14 +64,10 @@ class Deliveries:
 
     def column_types(self) -> DataFrame:
         """Each file's columns with their first ``position``, from 1, and the type their fields need."""
-        fields = accepted(self.lines).select("file_name", F.posexplode("fields").alias("index", "field"))
+        fields = accepted(self.lines).select("file_name", F.posexplode("fields").alias("index", "value"))
         value = F.col("value")
         needed = F.when(value.isNull(), 0).when(value.rlike(INTEGER), 1).when(value.rlike(DECIMAL), 2)
-        kinds = (
-            fields.withColumn("value", field_value(F.col("field")))
-            .groupBy("file_name", "index")
-            .agg(F.max(needed.otherwise(3)).alias("kind"))
-        )
+        kinds = fields.groupBy("file_name", "index").agg(F.max(needed.otherwise(3)).alias("kind"))
         names = self.headers.select("file_name", F.posexplode("names").alias("index", "column_name"))
         first_places = names.groupBy("file_name", "column_name").agg(F.min("index").alias("index"))
         return first_places.join(kinds, ["file_name", "index"], "left").select(
@@ -188,27 +184,29 @@ def _headers(stripped: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    """Read the values of split lines. Every data column is null unless the status is ``ok``."""
+    """Split lines into ``fields`` and read their values. Data columns are null unless the status is ``ok``."""
 
-    def text(name: str) -> Column:
-        return field_value(F.get("fields", F.col("known_indexes")[DATA_COLUMNS.index(name)]))
+    def field(name: str) -> Column:
+        return F.get("fields", F.col("known_indexes")[DATA_COLUMNS.index(name)])
 
-    numeric = (YEAR, *MEASURES)
-    texts = lines.withColumn("raw", evaluate_once(F.struct(*(text(name).alias(name) for name in numeric))))
-    raw = F.col("raw")
-    numbers = texts.withColumns({name: parse_number(raw[name]) for name in MEASURES})
+    # Working on arrays keeps the generated code small enough for the JVM to compile.
+    measures = F.array(*map(field, MEASURES))
+    split = lines.withColumn("fields", evaluate_once(F.transform(split_fields(F.col("text")), field_value)))
+    read = split.withColumn("numbers", evaluate_once(F.transform(measures, parse_number)))
+    numbers = {name: F.col("numbers")[place] for place, name in enumerate(MEASURES)}
     status = (
         F.when(has_open_quote(F.col("text")), "open_quote")
         .when(F.array_size("fields") > F.col("width"), "extra_fields")
-        .when(any_of(raw[name].isNotNull() & F.col(name).isNull() for name in MEASURES), "bad_number")
+        .when(any_of(numbers[name].isNull() & field(name).isNotNull() for name in MEASURES), "bad_number")
         .otherwise("ok")
     )
-    extra_values = F.transform("extra_indexes", lambda index: field_value(F.get("fields", index)))
+    extra_values = F.transform("extra_indexes", lambda index: F.get("fields", index))
     values = {
-        **{name: text(name) for name in TEXT_COLUMNS},
-        YEAR: parse_year(raw[YEAR]),
-        **{name: F.col(name) for name in MEASURES},
+        **{name: field(name) for name in TEXT_COLUMNS},
+        YEAR: parse_year(field(YEAR)),
+        **numbers,
         EXTRA_COLUMNS: F.map_from_arrays("extra_names", extra_values),
     }
-    shown = [F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()]
-    return numbers.withColumn("status", evaluate_once(status)).select(*LINE, "status", *shown, "line", "fields")
+    good = F.col("status") == "ok"
+    shown = [F.when(good, value).alias(name) for name, value in values.items()]
+    return read.withColumn("status", evaluate_once(status)).select(*LINE, "status", *shown, "line", "fields")

@@ -32,8 +32,9 @@ def number_runs(rows: DataFrame, by: Sequence[str], run: str, name: str) -> Data
     runs = placed.groupBy(*by, run).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
     shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
-    position = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, [*by, run]).select(*rows.columns, position.alias(name)).drop(run)
+    # Once stored, the shifts have a known size, and Spark leaves the rows in place if they are small.
+    shifted = placed.join(materialize(shifts, "shifts"), [*by, run])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name)).drop(run)
 
 
 def top_per_group(

@@ -55,12 +55,17 @@ def summarize_series(yearly: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
         F.max(YEAR).alias("last_year"),
         F.max_by("salary", YEAR).alias("last_salary"),
         F.avg(YEAR).alias("mean_year"),
-        stable_mean(F.col("salary")).alias("mean_salary"),
+        F.when(flat, F.min("salary")).otherwise(F.avg("salary")).alias("mean_salary"),
         slope.alias("slope"),
         F.when(several_years, F.when(flat, 1.0).otherwise(explained)).alias("r2"),
     )
 
 
-def series_of(paid: DataFrame) -> DataFrame:
-    """Summaries of all series in ``paid``, including those with a null in their key."""
-    return summarize_series(yearly_means(paid))
+def series_of(paid: DataFrame, ordered: bool = False) -> DataFrame:
+    """Summaries of all series in ``paid``, including those with a null in their key.
+
+    ``ordered`` lays them out by ranges of the key, so that sorting by series needs no further shuffle.
+    """
+    yearly = yearly_means(paid)
+    # A series' few years lie in different partitions; partial summaries would only enlarge the shuffle.
+    return summarize_series(yearly.repartitionByRange(*SERIES) if ordered else yearly.repartition(*SERIES))

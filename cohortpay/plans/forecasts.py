@@ -37,7 +37,7 @@ def salary_forecast(
 ) -> DataFrame:
     """Each series' yearly salaries, followed by a linear forecast with a band of 15% either way."""
     rows = _series_rows(spark, data_dir, region=region, university=university, specialty=specialty)
-    return forecast.forecast_table(series_of(rows), years_ahead)
+    return forecast.forecast_table(series_of(rows, ordered=True), years_ahead)
 
 
 def salary_forecast_summary(

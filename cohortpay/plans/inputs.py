@@ -18,5 +18,6 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 def read_samples(spark: SparkSession, data_dir: str, *sets: str) -> DataFrame:
     """The complete, labelled samples of the named sets, joined once and stored."""
     features = dataset(read_table(spark, data_dir, "sample_features"), *sets)
-    samples = features.join(read_table(spark, data_dir, "sample_labels"), "sample_id")
+    # The two tables grow together, and a shuffle also spreads a single input file over the executors.
+    samples = features.join(read_table(spark, data_dir, "sample_labels").hint("merge"), "sample_id")
     return materialize(samples.where(is_complete()), "samples")
