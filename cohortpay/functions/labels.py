@@ -25,6 +25,6 @@ def programme_label(specialty: Column, university: Column) -> Column:
 
 def experiment_id(file_name: Column, moment: Column) -> Column:
     """A readable, not necessarily unique, name such as ``exp_case_1_2025_01_31_23_59_58``."""
-    return F.concat_ws(
-        "_", F.lit("exp"), F.substring(file_name, 1, 6), F.date_format(moment, "yyyy_MM_dd_HH_mm_ss")
-    )
+    # Formatting would pass through the session's time zone, in which some wall-clock times do not exist.
+    to_the_second = F.translate(F.substring_index(moment.cast("string"), ".", 1), "- :", "___")
+    return F.concat_ws("_", F.lit("exp"), F.substring(file_name, 1, 6), to_the_second)

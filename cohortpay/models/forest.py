@@ -1,46 +1,38 @@
-"""Deep random forests, trained and applied by Spark and stored as a table of nodes.
-
-MLlib's forest shuffles a dense histogram for every node and builds the trees in one JVM, which
-takes minutes on some thousand rows once trees are fifteen levels deep. This one follows the
-PLANET scheme (Panda et al., VLDB 2009):
-
-* While a node has more rows than one task should hold, every partition counts its share, Spark
-  adds up the histograms, and the best splits of the whole level are chosen in parallel.
-* The rows of smaller nodes are shuffled once, by tree and node, and one task finishes each subtree.
-
-Both ways choose the same splits, and every training row is used.
-"""
+"""Random forests, kept as a table with one row per node."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortpay.models.arrays import landmarks, to_lists, to_matrix
-from cohortpay.models.trees import LEAF, NODE_SCHEMA, Grower, Histogram, Routes, TreeSettings
+from cohortpay.models.growing import grow_trees
+from cohortpay.models.trees import (
+    LEAF,
+    NODE_KEY,
+    NODE_ORDER,
+    NODE_SCHEMA,
+    ROUTE_COLUMNS,
+    Grower,
+    Routes,
+    TreeSettings,
+)
 from cohortpay.operators.joins import join_lookup
 from cohortpay.operators.ordering import with_row_key
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.tables import small_frame
 
-# The most feature values, rows times features, that a task works on at once.
-TASK_VALUES = 4_000_000
-SUBTREES_PER_TASK = 64
-LANDMARKS = 20_000
-# The largest set of nodes that is sent to every task.
+# The largest forest that is sent to every task. A hundred regression trees of depth 15 always fit.
 SHIPPED_BYTES = 256 * 1024 * 1024
 ROUTE_BYTES = 20
-NODE_KEY = ["tree", "node"]
-NODE_ORDER = [(name, "ascending") for name in NODE_KEY]
-ROUTE_COLUMNS = [*NODE_KEY, "feature", "threshold"]
+# Candidate thresholds are placed by about this many rows.
+LANDMARKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -58,24 +50,11 @@ class Forest:
         """
         if (settings.criterion == "squared_error") != (class_count == 0):
             raise ValueError(f"the criterion {settings.criterion!r} does not suit this kind of label")
-        spark, row_count = rows.sparkSession, rows.count()
+        row_count, outputs = rows.count(), class_count or 1
         if not row_count:
-            return cls(small_frame(spark, [], NODE_SCHEMA), class_count or 1)
+            return cls(small_frame(rows.sparkSession, [], NODE_SCHEMA), outputs)
         grower = Grower(settings, landmarks(rows, row_count, LANDMARKS, width), class_count)
-        keyed = rows.select(F.xxhash64("id").alias("key"), "point", "label")
-
-        decided: list[pa.Table] = []
-        waiting = _undecided(np.arange(settings.n_estimators), 1, row_count)
-        too_large = pc.field("weight") > TASK_VALUES // width
-        while len(large := waiting.filter(too_large)):
-            small = waiting.filter(~too_large)
-            decided.append(_split_large_nodes(keyed, _Dealer(grower, large, [small, *decided])))
-            waiting = pa.concat_tables([small, *_children(decided[-1])])
-
-        parts = [spark.createDataFrame(pa.concat_tables(decided))] if decided else []
-        if len(waiting):
-            parts.append(_grow_subtrees(keyed, _Dealer(grower, waiting, decided)))
-        return cls(materialize(reduce(DataFrame.unionByName, parts), "forest"), class_count or 1)
+        return cls(materialize(grow_trees(rows, row_count, grower), "forest"), outputs)
 
     def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``scores``, the mean of the leaves that a row reaches; null for a forest without trees.
@@ -126,105 +105,3 @@ class Forest:
         means = F.array(*(F.avg(F.col("value")[output]) for output in range(self.outputs)))
         scores = reduce(DataFrame.unionByName, leaves).groupBy("_row").agg(means.alias("scores"))
         return keyed.join(scores, "_row").drop("_row")
-
-
-class _Dealer:
-    """Runs in tasks and deals a partition's rows out to the ``wanted`` nodes of every tree."""
-
-    def __init__(self, grower: Grower, wanted: pa.Table, others: Sequence[pa.Table]) -> None:
-        nodes = pa.concat_tables(part.select(ROUTE_COLUMNS) for part in [wanted, *others])
-        if len(nodes) * ROUTE_BYTES * 2 > SHIPPED_BYTES:
-            raise ValueError("the tops of these trees are too large for tasks; use fewer or shallower trees")
-        order = pc.sort_indices(nodes, NODE_ORDER).to_numpy()
-        nodes = nodes.take(order)
-        self.grower, self.routes, self.is_wanted = grower, Routes.of(nodes), order < len(wanted)
-        self.tree, self.node = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
-        self.chunk_rows = TASK_VALUES // grower.width
-
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each chunk and tree, the drawn rows that reach a wanted node, and that node's position."""
-        for chunk in self._chunks(batches):
-            keys, points = chunk["key"].to_numpy(), to_matrix(chunk["point"], self.grower.width)
-            rows = self.grower.binned(points, chunk["label"].to_numpy())
-            for root in self.routes.roots:
-                rows["weight"] = self.grower.draws(keys, self.tree[root])
-                reached = self.routes.leaves(root, points)
-                chosen = np.flatnonzero(self.is_wanted[reached] & (rows["weight"] > 0))
-                if len(chosen):
-                    yield rows.take(chosen), reached[chosen]
-
-    def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= self.chunk_rows:
-                yield pa.Table.from_batches(held)
-                held = []
-        if held:
-            yield pa.Table.from_batches(held)
-
-
-def _undecided(trees: np.ndarray, nodes: np.ndarray | int, weights: np.ndarray | int) -> pa.Table:
-    """Nodes that stand in as leaves until their split is chosen."""
-    size = len(trees)
-    return pa.table(
-        {
-            "tree": trees.astype(np.int32),
-            "node": np.full(size, nodes, np.int64),
-            "feature": np.full(size, LEAF, np.int32),
-            "threshold": np.full(size, np.inf),
-            "weight": np.full(size, weights, float),
-        }
-    )
-
-
-def _children(level: pa.Table) -> list[pa.Table]:
-    splits = level.filter(pc.field("feature") != LEAF)
-    tree, node, weight, left = (splits[name].to_numpy() for name in (*NODE_KEY, "weight", "left_weight"))
-    return [_undecided(tree, 2 * node, left), _undecided(tree, 2 * node + 1, weight - left)]
-
-
-def _split_large_nodes(rows: DataFrame, dealer: _Dealer) -> pa.Table:
-    """Decide the wanted nodes from histograms. Only counts are shuffled, and one row per node returns."""
-    grower = dealer.grower
-    sums = [f"sum{index}" for index in range(1 + (grower.class_count or 1))]
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dealt, reached in dealer.deal(batches):
-            first = reached.min()
-            slots, cells, totals = grower.histogram(dealt, reached - first)
-            columns = [dealer.tree[first + slots], dealer.node[first + slots], cells, *totals]
-            yield pa.record_batch(columns, [*NODE_KEY, "cell", *sums])
-
-    def choose_split(histogram: pa.Table) -> pa.Table:
-        tree, node, cells, *totals = (column.to_numpy() for column in histogram.sort_by("cell").columns)
-        decided, _ = grower.decide(tree[0], node[:1], Histogram(np.zeros_like(cells), cells, np.stack(totals)))
-        return decided
-
-    schema = "tree int, node bigint, cell bigint, " + ", ".join(f"{name} double" for name in sums)
-    partial = rows.mapInArrow(count_cells, schema)
-    histograms = partial.groupBy(*NODE_KEY, "cell").agg(*(F.sum(name).alias(name) for name in sums))
-    return histograms.groupBy(*NODE_KEY).applyInArrow(choose_split, NODE_SCHEMA).toArrow()
-
-
-def _grow_subtrees(rows: DataFrame, dealer: _Dealer) -> DataFrame:
-    """Finish the wanted nodes, each in one task. Rows travel binned and packed, a few bytes apiece."""
-    grower, roots = dealer.grower, np.flatnonzero(dealer.is_wanted)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dealt, reached in dealer.deal(batches):
-            order = reached.argsort(kind="stable")
-            nodes, starts = np.unique(reached[order], return_index=True)
-            blocks = [block.tobytes() for block in np.split(dealt.take(order), starts[1:])]
-            yield pa.record_batch({"subtree": roots.searchsorted(nodes).astype(np.int32), "block": blocks})
-
-    def grow(blocks: pa.Table) -> pa.Table:
-        root = roots[blocks["subtree"][0].as_py()]
-        dealt = np.frombuffer(b"".join(blocks["block"].to_pylist()), grower.row_type)
-        return grower.grow(dealer.tree[root], dealer.node[root], dealt)
-
-    # Growing costs far more than its input size suggests, so subtrees are dealt evenly to a set number of tasks.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(len(roots), max(2 * cores, len(roots) // SUBTREES_PER_TASK))
-    packed = rows.mapInArrow(pack, "subtree int, block binary").repartitionById(tasks, "subtree")
-    return packed.groupBy("subtree").applyInArrow(grow, NODE_SCHEMA)

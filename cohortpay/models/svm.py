@@ -121,7 +121,8 @@ def _clusters(rows: DataFrame, width: int, fits: Sequence[_PairFit]) -> pa.Table
     slacks = [_slack(f"tried[{age}]", width) for age in range(len(fits[0].tried))]
     grid = [_clamp(F.floor(axis), -GRID_REACH, GRID_REACH - 1) for axis in axes]
     band = _clamp(F.floor(F.log2(F.abs(slacks[0]))), FINEST_BAND, WIDEST_BAND)
-    grouped = rows.join(planes, "label").groupBy("pair", "sign", band, *grid, *(slack > 0 for slack in slacks))
+    inside_margins = [slack > 0 for slack in slacks]
+    grouped = rows.join(planes, "label").groupBy("pair", "sign", band, *grid, *inside_margins)
     centre = F.array(sign, *(sign * F.avg(axis) for axis in axes))
     found = grouped.agg(F.count("*").alias("size"), centre.alias("centre")).select("pair", "size", "centre")
     clusters = found.limit(MAX_CLUSTERS + 1).toArrow()

@@ -28,6 +28,9 @@ NODE_SCHEMA = (
     "tree int, node bigint, feature int, threshold double, gain double, "
     "weight double, left_weight double, value array<double>"
 )
+NODE_KEY = ["tree", "node"]
+NODE_ORDER = [(name, "ascending") for name in NODE_KEY]
+ROUTE_COLUMNS = [*NODE_KEY, "feature", "threshold"]
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,10 @@ class Grower:
             rows["bins"][:, feature] = np.where(np.isnan(values), 0, self.edges[feature].searchsorted(values))
         return rows
 
+    def unbinned(self, rows: np.ndarray) -> np.ndarray:
+        """Points that every split treats like the rows' own: the upper edges of their bins."""
+        return self.edge_of_cell[rows["bins"] + self.first_cell]
+
     def draws(self, keys: np.ndarray, tree: int) -> np.ndarray:
         """How often each row occurs in a tree's sample."""
         if not self.settings.bootstrap:

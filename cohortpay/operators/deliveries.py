@@ -56,7 +56,7 @@ class Deliveries:
         data = bound.where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
         return cls(headers, _typed(data))
 
-    def judged(self) -> DataFrame:
+    def checked(self) -> DataFrame:
         """The lines with their status and values, parsed once; only a rejected line keeps its text."""
         rejected_text = F.when(F.col("status") != "ok", F.col("line")).alias("line")
         columns = [*LINE, "status", *DATA_COLUMNS, EXTRA_COLUMNS, rejected_text]
@@ -98,7 +98,7 @@ class Deliveries:
         missing = percent(F.col("missing_cells"), F.col("accepted_lines") * len(DATA_COLUMNS))
         return report.select(*report.columns[:-1], missing.alias("missing_percent"), "missing_targets")
 
-    def extract_as_delivered(self, judged: DataFrame) -> DataFrame:
+    def extract_as_delivered(self, checked: DataFrame) -> DataFrame:
         """The accepted lines as an extract with just the columns that some header names.
 
         An unknown column is a double if its fields are numbers in every file, and text otherwise.
@@ -112,7 +112,7 @@ class Deliveries:
             for name, alias in safe_names(sorted(set(is_text) - set(DATA_COLUMNS))).items()
         ]
         known = [name for name in DATA_COLUMNS if name in is_text]
-        return accepted(judged).select(_line_id(), *known, *unknown)
+        return accepted(checked).select(_line_id(), *known, *unknown)
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def _headers(stripped: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    """Split lines into ``fields`` and read their values. Data columns are null unless the status is ``ok``."""
+    """Split lines into ``fields`` and read their values, which are null unless the status is ``ok``."""
 
     def field(name: str) -> Column:
         return F.get("fields", F.col("known_indexes")[DATA_COLUMNS.index(name)])

@@ -26,11 +26,13 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 
 def source_column(name: str) -> str:
-    """The column that says whether a value was ``given``, or filled by ``series``, ``overall`` or ``none``."""
+    """The column that tells a value's source: ``given``, ``series``, ``overall`` or ``none``."""
     return f"_source_{name}"
 
 
-def with_series_medians(rows: DataFrame, columns: Sequence[str], superset: DataFrame | None = None) -> DataFrame:
+def with_series_medians(
+    rows: DataFrame, columns: Sequence[str], superset: DataFrame | None = None
+) -> DataFrame:
     """Add each column's exact series median; null throughout if the extract lacks a series column.
 
     Large series are looked for in ``superset``, if given, for when ``rows`` are costly to compute.

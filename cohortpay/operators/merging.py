@@ -29,7 +29,8 @@ def _figure() -> Column:
 def initial_table(graduates: DataFrame) -> DataFrame:
     """The typed extract as the salary table stands before any delivery."""
     origin = {"source": F.lit("graduates"), "source_row": F.col(ROW_ID), "action": F.lit("kept")}
-    return without_nan(graduates).withColumns({YEAR: parse_year(F.col(YEAR)), **origin}).select(*MERGED_COLUMNS)
+    typed = without_nan(graduates).withColumn(YEAR, parse_year(F.col(YEAR)))
+    return typed.withColumns(origin).select(*MERGED_COLUMNS)
 
 
 def pending_changes(table: DataFrame, accepted_lines: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def pending_changes(table: DataFrame, accepted_lines: DataFrame) -> DataFrame:
     )
     latest = materialize(first_per_group(lines, FIGURE, [F.desc(name) for name in ORIGIN]), "latest-lines")
     affected = narrow_to(table.select(_figure(), *ORIGIN, "action"), latest.select(_figure()))
-    held = affected.groupBy("figure").agg(F.max(F.struct(*ORIGIN)).alias("origin"), F.max("action").alias("was"))
+    held = affected.groupBy("figure").agg(
+        F.max(F.struct(*ORIGIN)).alias("origin"), F.max("action").alias("was")
+    )
 
     was = F.col("was")
     newer = was.isNull() | (was == "kept") | (F.struct(*ORIGIN) > F.col("origin"))

@@ -64,7 +64,7 @@ def ranked_history(ranked: DataFrame, contest: Contest) -> DataFrame:
 
 
 def year_matrix(series: DataFrame, index: Sequence[str], years: Sequence[int] | None) -> DataFrame:
-    """The ``index`` columns and a salary column ``y<year>`` per year; every year present if none are given."""
+    """The ``index`` columns and a salary column ``y<year>`` for the given years, or for all present."""
     if years is None:
         years = _years_present(series)
     salaries = series.select(*index, F.map_from_entries("history").alias("_salaries"))

@@ -48,15 +48,15 @@ def log_answers(store: Store, answered: DataFrame) -> None:
     )
 
 
-def judge_posts(posts: DataFrame) -> DataFrame:
+def check_posts(posts: DataFrame) -> DataFrame:
     """Each metric post once, with its ``number``; that is null unless the post is named and numeric."""
     number = F.when(F.col("metric_name").isNotNull(), parse_number(F.col("metric_value")))
     return materialize(posts.distinct().withColumn("number", number), "posts")
 
 
-def readings_of(judged: DataFrame) -> DataFrame:
+def readings_of(checked: DataFrame) -> DataFrame:
     """The valid posts as rows of the metric table."""
-    return judged.where(F.col("number").isNotNull()).select(
+    return checked.where(F.col("number").isNotNull()).select(
         F.col("post_id").alias("id"),
         F.col("received_at").alias("logged_at"),
         "metric_name",
@@ -65,12 +65,12 @@ def readings_of(judged: DataFrame) -> DataFrame:
     )
 
 
-def store_posts(store: Store, judged: DataFrame) -> DataFrame:
+def store_posts(store: Store, checked: DataFrame) -> DataFrame:
     """Append valid posts to ``model_metrics`` and others to ``rejected_posts``; return the new readings."""
-    invalid = judged.where(F.isnull("number")).drop("number")
+    invalid = checked.where(F.isnull("number")).drop("number")
     added, _ = run_concurrently(
         store.spark,
-        lambda: append_new(store.table("model_metrics"), readings_of(judged), "id"),
+        lambda: append_new(store.table("model_metrics"), readings_of(checked), "id"),
         lambda: append_new(store.table("rejected_posts"), invalid, "post_id"),
     )
     return added

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortpay.functions.numbers import finite_or_null, stable_mean
+from cohortpay.functions.numbers import finite_or_null
 
 
 class FeatureScale(NamedTuple):
@@ -37,11 +37,11 @@ class Scaler:
         if not names:
             raise ValueError("there is no numeric feature to scale")
         values = train.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in names))
-        figures = values.agg(*(F.array(stable_mean(F.col(name)), F.stddev_pop(name)) for name in names)).first()
+        figures = values.agg(*(F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in names))
         return cls(
             tuple(
-                FeatureScale(position, names[position], mean, 1.0 if deviation == 0 else deviation)
-                for position, (mean, deviation) in enumerate(figures)
+                FeatureScale(position, names[position], *((only, 1.0) if spread == 0 else (mean, spread)))
+                for position, (mean, spread, only) in enumerate(figures.first())
             )
         )
 
@@ -58,4 +58,5 @@ class Scaler:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Standardise the features in place; missing and infinite values become null."""
-        return rows.withColumns({feature.name: feature.apply(F.col(feature.name)) for feature in self.features})
+        scaled = {feature.name: feature.apply(F.col(feature.name)) for feature in self.features}
+        return rows.withColumns(scaled)

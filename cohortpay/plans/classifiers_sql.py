@@ -4,7 +4,7 @@ from cohortpay.plans.samples_sql import SAMPLES
 
 
 def bayes_answers(asked: str) -> str:
-    """Tables ending in ``answers``, for a query ``asked`` that gives a unique ``key`` and four ``numbers``."""
+    """Tables ending in ``answers``, for a query that gives a unique ``key`` and four ``numbers``."""
     return f"""
 {SAMPLES},
 training AS (

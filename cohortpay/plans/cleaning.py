@@ -14,17 +14,14 @@ from cohortpay.operators.medians import median_column, overall_medians
 from cohortpay.operators.ranking import TOP_N, top_programmes
 from cohortpay.operators.series import UNREADABLE_YEAR, paid_rows, series_of
 from cohortpay.operators.splitting import three_way_sizes
-from cohortpay.sources.scratch import materialize
+from cohortpay.plans.inputs import read_extract
+from cohortpay.sources.scratch import materialize, scratch_scope
 from cohortpay.sources.store import Store
-from cohortpay.sources.tables import read_table, small_frame
-
-
-def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "graduates")
+from cohortpay.sources.tables import small_frame
 
 
 def _measures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return imputation.without_nan(_extract(spark, data_dir).select(ROW_ID, *SERIES_COLUMNS, *names))
+    return imputation.without_nan(read_extract(spark, data_dir).select(ROW_ID, *SERIES_COLUMNS, *names))
 
 
 def _series_filled_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +33,10 @@ def store_clean_table(
     store: Store, extract: DataFrame, target: str = TARGET, reference_year: int = REFERENCE_YEAR
 ) -> DataFrame:
     """Clean and encode an extract. Replaces ``dictionaries`` and then ``cleaned``, which is returned."""
-    kept = clean(extract, target, reference_year).kept
-    dictionaries = store.table("dictionaries").replace(build_dictionaries(kept))
-    return store.table("cleaned").replace(encode(kept, dictionaries, [ROW_ID]).select(*kept.columns))
+    with scratch_scope():
+        kept = clean(extract, target, reference_year).kept
+        dictionaries = store.table("dictionaries").replace(build_dictionaries(kept))
+        return store.table("cleaned").replace(encode(kept, dictionaries, [ROW_ID]).select(*kept.columns))
 
 
 def salary_clean_table(
@@ -50,12 +48,13 @@ def salary_clean_table(
     reference_year: int = REFERENCE_YEAR,
 ) -> DataFrame:
     """The extract without repeats, gaps or outliers, and with categories as codes: the table to model on."""
-    return store_clean_table(Store.at(spark, output_dir), _extract(spark, data_dir), target, reference_year)
+    extract = read_extract(spark, data_dir)
+    return store_clean_table(Store.at(spark, output_dir), extract, target, reference_year)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step removes, fills and encodes, and how large the three sets come out."""
-    cleaned = clean(_extract(spark, data_dir))
+    cleaned = clean(read_extract(spark, data_dir))
     counts = cleaned.counts()
     for split, size in three_way_sizes(counts["output_rows", "*"]).items():
         counts[f"{split}_rows", "*"] = size
@@ -67,7 +66,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_top_specialties(spark: SparkSession, data_dir: str, *, top_n: int = TOP_N) -> DataFrame:
     """Each region's best-paid programmes after cleaning, beside their rank on the raw extract."""
-    extract = _extract(spark, data_dir)
+    extract = read_extract(spark, data_dir)
     programme = ["region", "specialty", "university"]
     before = top_programmes(series_of(paid_rows(extract)), top_n)
     after = top_programmes(series_of(paid_rows(clean(extract).kept)), top_n)
@@ -78,17 +77,17 @@ def cleaned_top_specialties(spark: SparkSession, data_dir: str, *, top_n: int =
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the extract is missing overall."""
-    return profiling.table_profile(_extract(spark, data_dir).drop(ROW_ID))
+    return profiling.table_profile(read_extract(spark, data_dir).drop(ROW_ID))
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's columns that have gaps, most gaps first."""
-    return profiling.columns_with_gaps(_extract(spark, data_dir).drop(ROW_ID))
+    return profiling.columns_with_gaps(read_extract(spark, data_dir).drop(ROW_ID))
 
 
 def deduplicate_graduates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record once, without its region codes, and how many copies it had."""
-    return deduplicate(_extract(spark, data_dir))
+    return deduplicate(read_extract(spark, data_dir))
 
 
 def impute_salary_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +138,12 @@ def salary_outlier_filter(spark: SparkSession, data_dir: str, *, target: str = T
 
 def iterative_outlier_clipping(spark: SparkSession, data_dir: str, *, target: str = TARGET) -> DataFrame:
     """Repeat the three-deviation rule until it removes nothing, as large outliers hide smaller ones."""
-    passes = outliers.clip_repeatedly(_extract(spark, data_dir), target)
+    passes = outliers.clip_repeatedly(read_extract(spark, data_dir), target)
     return small_frame(
         spark,
         [
-            (number, spread.count, spread.mean, spread.deviation, spread.lower_bound, spread.upper_bound, removed)
-            for number, (spread, removed) in enumerate(passes, 1)
+            (number, left.count, left.mean, left.deviation, left.lower_bound, left.upper_bound, removed)
+            for number, (left, removed) in enumerate(passes, 1)
         ],
         "pass_no int, rows_in bigint, mean_salary double, deviation double, "
         "lower_bound double, upper_bound double, removed bigint",
@@ -155,11 +154,11 @@ def graduation_year_features(
     spark: SparkSession, data_dir: str, *, reference_year: int = REFERENCE_YEAR
 ) -> DataFrame:
     """Each record's graduation year as a number, 0 if unreadable, and the years since."""
-    dated = with_year_features(_extract(spark, data_dir).select(ROW_ID, YEAR), reference_year)
+    dated = with_year_features(read_extract(spark, data_dir).select(ROW_ID, YEAR), reference_year)
     return dated.fillna({YEAR: UNREADABLE_YEAR})
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the values of each category column of the raw extract, and store them as ``dictionaries``."""
-    dictionaries = build_dictionaries(_extract(spark, data_dir))
+    dictionaries = build_dictionaries(read_extract(spark, data_dir))
     return Store.at(spark, output_dir).table("dictionaries").replace(dictionaries)

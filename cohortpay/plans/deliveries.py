@@ -14,10 +14,10 @@ from cohortpay.sources.store import Store
 from cohortpay.sources.tables import read_table
 
 
-def store_lines(store: Store, judged: DataFrame) -> DataFrame:
+def store_lines(store: Store, checked: DataFrame) -> DataFrame:
     """Replace ``rejected_lines`` and then ``salaries``, which is returned."""
-    store.table("rejected_lines").replace(rejected(judged))
-    return store.table("salaries").replace(accepted(judged))
+    store.table("rejected_lines").replace(rejected(checked))
+    return store.table("salaries").replace(accepted(checked))
 
 
 def salary_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,13 +26,13 @@ def salary_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     Readable lines become the typed table ``salaries``, with unknown columns in the map
     ``extra_columns``. The others go to ``rejected_lines`` with their text.
     """
-    judged = read_deliveries(spark, data_dir).judged()
-    store_lines(Store.at(spark, output_dir), judged)
-    return judged.select(*LINE, "status", *DATA_COLUMNS)
+    checked = read_deliveries(spark, data_dir).checked()
+    store_lines(Store.at(spark, output_dir), checked)
+    return checked.select(*LINE, "status", *DATA_COLUMNS)
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's unreadable lines, repeats and missing values, to judge it before use."""
+    """Each delivered file's unreadable lines, repeats and missing values, to check it before use."""
     return read_deliveries(spark, data_dir).quality()
 
 

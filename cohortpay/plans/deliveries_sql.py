@@ -8,7 +8,11 @@ DATA = each("{0}", DATA_COLUMNS)
 QUOTED = '"(?:[^"]|"")*"'
 TEXTS = each("fields[list_position(names, '{0}')] AS {0}", DATA_COLUMNS)
 BAD_NUMBER = " OR ".join(f"({name} IS NOT NULL AND {number(name)} IS NULL)" for name in MEASURES)
-TYPED = {name: name for name in TEXT_COLUMNS} | {"year": year("year")} | {name: number(name) for name in MEASURES}
+TYPED = {
+    **{name: name for name in TEXT_COLUMNS},
+    "year": year("year"),
+    **{name: number(name) for name in MEASURES},
+}
 SHOWN = ", ".join(f"CASE WHEN status = 'ok' THEN {value} END AS {name}" for name, value in TYPED.items())
 
 INGESTED = rf"""
@@ -27,13 +31,13 @@ bound AS (
                FOR cell IN cells] AS fields
     FROM split_lines JOIN headers USING (file_name) WHERE line_no > header_line
 ),
-judged AS MATERIALIZED (
+checked AS MATERIALIZED (
     SELECT *, CASE WHEN len(regexp_extract_all(text, '"')) & 1 = 1 THEN 'open_quote'
                    WHEN len(fields) > len(names) THEN 'extra_fields'
                    WHEN {BAD_NUMBER} THEN 'bad_number' ELSE 'ok' END AS status
     FROM (SELECT *, {TEXTS} FROM bound)
 ),
-ingested AS (SELECT file_name, line_no, status, {SHOWN} FROM judged),
+ingested AS (SELECT file_name, line_no, status, {SHOWN} FROM checked),
 accepted AS (SELECT * EXCLUDE (status) FROM ingested WHERE status = 'ok')"""
 
 SALARY_CSV_INGEST = f"WITH {INGESTED} SELECT * FROM ingested"
@@ -65,7 +69,7 @@ inferred AS (
                 WHEN bool_and(regexp_full_match(fields[position], ' *[+-]?[0-9]+ *')) THEN 'integer'
                 WHEN bool_and(regexp_full_match(fields[position], '{DECIMAL}')) THEN 'double'
                 ELSE 'string' END AS inferred_type
-    FROM named LEFT JOIN (SELECT file_name, fields FROM judged WHERE status = 'ok') USING (file_name)
+    FROM named LEFT JOIN (SELECT file_name, fields FROM checked WHERE status = 'ok') USING (file_name)
     GROUP BY file_name, column_name, position
 )
 SELECT *, CASE WHEN column_name IN ('oktmo', 'okato') THEN 'identifier'

@@ -12,11 +12,11 @@ from cohortpay.operators.forecast import YEARS_AHEAD, check_horizon
 from cohortpay.operators.ordering import top_per_group
 from cohortpay.operators.ranking import TOP_N, top_programmes
 from cohortpay.operators.series import paid_rows, series_of, yearly_means
-from cohortpay.sources.tables import read_table
+from cohortpay.plans.inputs import read_extract
 
 
 def _series_rows(spark: SparkSession, data_dir: str, **wanted: str | None) -> DataFrame:
-    return paid_rows(read_table(spark, data_dir, "graduates")).where(all_present(SERIES) & matches(**wanted))
+    return paid_rows(read_extract(spark, data_dir)).where(all_present(SERIES) & matches(**wanted))
 
 
 def salary_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def top_specialties_outlook(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, years_ahead: int = YEARS_AHEAD
 ) -> DataFrame:
     """Where the salaries of each region's best-paid programmes are heading."""
-    series = series_of(paid_rows(read_table(spark, data_dir, "graduates")))
+    series = series_of(paid_rows(read_extract(spark, data_dir)))
     return top_programmes(series, top_n).select(
         "region",
         "rank",

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortpay.operators.deliveries import Deliveries
+from cohortpay.operators.deliveries import Deliveries, rejected
 from cohortpay.operators.samples import dataset, is_complete
-from cohortpay.sources.folders import read_salary_lines
+from cohortpay.sources.folders import read_csv_lines, read_salary_lines
 from cohortpay.sources.scratch import materialize
-from cohortpay.sources.tables import read_table
+from cohortpay.sources.tables import has_table, read_table
+
+log = logging.getLogger(__name__)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return Deliveries.parse(read_salary_lines(spark, data_dir))
 
 
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``graduates`` if the folder has one, else the readable lines of its semicolon CSV files."""
+    if has_table(spark, data_dir, "graduates"):
+        return read_table(spark, data_dir, "graduates")
+    deliveries = Deliveries.parse(read_csv_lines(spark, data_dir))
+    if deliveries.headers.isEmpty():
+        raise FileNotFoundError(f"{data_dir} holds neither graduates.parquet nor CSV files")
+    checked = deliveries.checked()
+    if skipped := rejected(checked).count():
+        log.warning("skipping %d unreadable lines in %s; salary_csv_ingest lists them", skipped, data_dir)
+    return deliveries.extract_as_delivered(checked)
+
+
 def read_samples(spark: SparkSession, data_dir: str, *sets: str) -> DataFrame:
     """The complete, labelled samples of the named sets, joined once and stored."""
     features = dataset(read_table(spark, data_dir, "sample_features"), *sets)

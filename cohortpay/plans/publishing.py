@@ -25,7 +25,7 @@ def salary_reports_publish(spark: SparkSession, data_dir: str, output_dir: str |
     The records are aggregated once, and five of the reports are made from that aggregate.
     """
     store = Store.at(spark, output_dir)
-    reports = _reports(store_lines(store, read_deliveries(spark, data_dir).judged()))
+    reports = _reports(store_lines(store, read_deliveries(spark, data_dir).checked()))
 
     def publish(name: str) -> DataFrame:
         return _control_totals(name, store.table(name).replace(reports[name]()))

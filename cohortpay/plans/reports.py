@@ -15,7 +15,7 @@ from cohortpay.functions.conditions import all_present, matches
 from cohortpay.operators import facets, ranking
 from cohortpay.operators.ranking import MIN_YEARS, TOP_N
 from cohortpay.operators.series import paid_rows, report_rows, series_of, summarize_series, yearly_means
-from cohortpay.sources.tables import read_table
+from cohortpay.plans.inputs import read_extract
 
 # The heat maps' default columns. Year 0 collects the records whose year is unreadable.
 MATRIX_YEARS = (0, *range(2017, 2024))
@@ -25,11 +25,11 @@ SKETCH_BITS = 12
 
 
 def _paid(spark: SparkSession, data_dir: str, **wanted: str | None) -> DataFrame:
-    return paid_rows(read_table(spark, data_dir, "graduates")).where(matches(**wanted))
+    return paid_rows(read_extract(spark, data_dir)).where(matches(**wanted))
 
 
 def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(read_table(spark, data_dir, "graduates"))
+    return report_rows(read_extract(spark, data_dir))
 
 
 def top_specialties_by_year(

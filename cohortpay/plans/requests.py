@@ -15,6 +15,7 @@ from cohortpay.operators.requests import (
     requests_for,
 )
 from cohortpay.operators.series import paid_rows
+from cohortpay.plans.inputs import read_extract
 from cohortpay.sources.store import Store
 from cohortpay.sources.tables import read_table
 
@@ -22,7 +23,7 @@ from cohortpay.sources.tables import read_table
 def _ranking_answers(store: Store, data_dir: str, report: str, contest: Contest) -> DataFrame:
     requests = requests_for(read_table(store.spark, data_dir, "report_requests"), report)
     store.table(f"rejected_{report}_requests").replace(requests.where(~is_answerable(contest)))
-    return answer_rankings(requests, paid_rows(read_table(store.spark, data_dir, "graduates")), contest)
+    return answer_rankings(requests, paid_rows(read_extract(store.spark, data_dir)), contest)
 
 
 def answer_specialty_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,6 +51,6 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str, output_dir: str
     The successful answers are also written, with their chart points, to the JSON table ``forecast_answers``.
     """
     requests = requests_for(read_table(spark, data_dir, "report_requests"), "forecast")
-    answers = answer_forecasts(requests, paid_rows(read_table(spark, data_dir, "graduates")))
+    answers = answer_forecasts(requests, paid_rows(read_extract(spark, data_dir)))
     Store.at(spark, output_dir).table("forecast_answers").replace(forecast_documents(answers), "json")
     return answers.select("request_id", "years_ahead", "status", *forecast_figures(F.col("years_ahead")))

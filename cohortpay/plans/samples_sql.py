@@ -16,7 +16,9 @@ STANDARDISED = """
 
 STANDARDIZE_SAMPLES = f"""
 SELECT sample_id, dataset_type, {each(STANDARDISED, FEATURES)}
-FROM (SELECT * REPLACE ({each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", FEATURES)}) FROM sample_features)"""
+FROM (
+    SELECT * REPLACE ({each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", FEATURES)}) FROM sample_features
+)"""
 
 SAMPLES = f"""
 samples AS (

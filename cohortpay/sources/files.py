@@ -32,13 +32,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name inside ``parent``. It is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TransientFolder:
+    """A folder that this object makes under a new name, and that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpay.operators.ordering import number_runs
-from cohortpay.sources import files
-from cohortpay.sources.tables import read_table, table_path
+from cohortpay.sources.tables import has_table, read_table, table_path
 
 CSV_FILES = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
 
@@ -28,18 +27,22 @@ def number_lines(located: DataFrame) -> DataFrame:
     return number_runs(located, ["file_name"], "block", "line_no").select("file_name", "line_no", "line")
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return number_lines(located_lines(spark.read.options(**CSV_FILES).text(str(folder))))
+
+
 def read_salary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``salary_lines`` if the folder has one, else the lines of its ``*.csv`` files."""
-    if files.exists(spark, table_path(data_dir, "salary_lines")):
+    if has_table(spark, data_dir, "salary_lines"):
         return read_table(spark, data_dir, "salary_lines")
-    return number_lines(located_lines(spark.read.options(**CSV_FILES).text(str(data_dir))))
+    return read_csv_lines(spark, data_dir)
 
 
 def deliveries_fingerprint(spark: SparkSession, data_dir: str) -> int | None:
     """A hash of the names, sizes and dates of the files behind ``read_salary_lines``; none is opened."""
-    table, listing = table_path(data_dir, "salary_lines"), spark.read.format("binaryFile")
-    if files.exists(spark, table):
-        found = listing.load(table)
+    listing = spark.read.format("binaryFile")
+    if has_table(spark, data_dir, "salary_lines"):
+        found = listing.load(table_path(data_dir, "salary_lines"))
     else:
         found = listing.load(str(data_dir), pathGlobFilter=CSV_FILES["pathGlobFilter"])
     return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
@@ -47,7 +50,7 @@ def deliveries_fingerprint(spark: SparkSession, data_dir: str) -> int | None:
 
 def read_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``case_files`` if the folder has one, else its ``*.json`` files, dated by last change."""
-    if files.exists(spark, table_path(data_dir, "case_files")):
+    if has_table(spark, data_dir, "case_files"):
         return read_table(spark, data_dir, "case_files")
     documents = spark.read.text(str(data_dir), wholetext=True, pathGlobFilter="*.json")
     changed = F.col("_metadata.file_modification_time")

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortpay.sources import files
 
+_made_in_scope: ContextVar[list[files.TransientFolder]] = ContextVar("made_in_scope")
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -26,8 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts until the application ends."""
-    return files.make_transient_folder(spark, checkpoint_root(spark), f"cohortpay-{purpose}")
+    """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = files.TransientFolder(spark, checkpoint_root(spark), f"cohortpay-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends. No DataFrame on them may outlive it."""
+    made: list[files.TransientFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortpay.columns import MEASURES, ROW_ID, TEXT_COLUMNS, YEAR
+from cohortpay.sources import files
 
 # The tables that can arrive as streams, or that the jobs create, have fixed schemas.
 SCHEMAS = {
@@ -45,6 +46,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))

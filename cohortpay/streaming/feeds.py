@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cohortpay.sources import files
 from cohortpay.sources.batches import BATCH, in_batches
+from cohortpay.sources.scratch import scratch_scope
 from cohortpay.sources.store import Store
 from cohortpay.sources.tables import SCHEMAS, read_table, small_frame
 
@@ -31,11 +32,11 @@ class StreamJob:
     def drain(self, stream: DataFrame) -> None:
         """Work off what the stream holds, going on from the job's checkpoint, and stop."""
         checkpoint = f"{self.store.path}/streams/{self.name}/checkpoint"
-        writer = self.query(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        writer = self.query(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
         if not files.list_names(self.store.spark, f"{checkpoint}/commits"):
             # Nothing has arrived yet. An empty batch gives the job's tables their schema.
-            self.handle(self.query(small_frame(self.store.spark, [], stream.schema.toDDL())), None)
+            self._handle(self.query(small_frame(self.store.spark, [], stream.schema.toDDL())), None)
 
     def feed(self, table: str, data_dir: str, inbox: str | None) -> None:
         """Drain the Parquet files in ``inbox``, which have the schema of ``table``; else replay the table."""
@@ -65,6 +66,10 @@ class StreamJob:
         if not waiting:
             self.drain(stream)
 
+    def _handle(self, batch: DataFrame, batch_id: int | None) -> None:
+        with scratch_scope():
+            self.handle(batch, batch_id)
+
     def _parquet_stream(self, table: str, inbox: str, **options: str) -> DataFrame:
         reader = self.store.spark.readStream.schema(SCHEMAS[table])
         return reader.options(recursiveFileLookup="true", **NEVER_TOO_OLD, **options).parquet(str(inbox))

@@ -76,9 +76,9 @@ def stream_metric_history(
     history = store.table("metric_history")
 
     def update(posts: DataFrame, batch_id: int | None) -> None:
-        judged = records.judge_posts(posts)
-        records.store_posts(store, judged)
-        candidates = records.readings_of(judged)
+        checked = records.check_posts(posts)
+        records.store_posts(store, checked)
+        candidates = records.readings_of(checked)
         if history.exists():
             touched = candidates.select("metric_name").distinct()
             earlier = history.read().drop("position").join(touched, "metric_name", "left_semi")

@@ -31,9 +31,9 @@ def stream_salary_file_ingest(
     store = Store.at(spark, output_dir)
 
     def ingest(lines: DataFrame, batch_id: int | None) -> None:
-        judged = Deliveries.parse(number_lines(lines) if inbox else lines).judged()
-        store.table("salaries").append(accepted(judged), batch_id)
-        store.table("rejected_lines").append(rejected(judged), batch_id)
+        checked = Deliveries.parse(number_lines(lines) if inbox else lines).checked()
+        store.table("salaries").append(accepted(checked), batch_id)
+        store.table("rejected_lines").append(rejected(checked), batch_id)
 
     job = StreamJob(store, "file_ingest", ingest)
     if inbox:

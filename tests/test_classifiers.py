@@ -15,12 +15,15 @@ from tests.support import assert_matches_sql, run_sql, tuples, write_samples
 @pytest.fixture(scope="module")
 def sets(data_dir):
     """Each set's ids, standardised points and species, in order of id."""
-    rows = run_sql(f"WITH {samples_sql.SAMPLES} SELECT * FROM samples ORDER BY sample_id", data_dir).to_pandas()
+    sql = f"WITH {samples_sql.SAMPLES} SELECT * FROM samples ORDER BY sample_id"
+    rows = run_sql(sql, data_dir).to_pandas()
     points = np.stack(rows.numbers)
     train = points[rows.dataset_type == "train"]
     points = (points - train.mean(axis=0)) / train.std(axis=0)
     return {
-        name: SimpleNamespace(ids=part.sample_id.values, points=points[part.index], species=part.species.values)
+        name: SimpleNamespace(
+            ids=part.sample_id.values, points=points[part.index], species=part.species.values
+        )
         for name, part in rows.groupby("dataset_type")
     }
 
@@ -55,8 +58,9 @@ def test_naive_bayes_matches_sql(spark, data_dir):
 
 
 def test_neighbour_votes_equal_those_from_comparing_all(spark, data_dir, sets):
-    answers = tuples(classifiers.knn_classifier(spark, data_dir).orderBy("sample_id"), "predicted", "confidence")
-    assert answers == [(species, count / 5) for species, count in votes(sets, "test", 5, 2)]
+    answers = classifiers.knn_classifier(spark, data_dir).orderBy("sample_id")
+    expected = [(species, count / 5) for species, count in votes(sets, "test", 5, 2)]
+    assert tuples(answers, "predicted", "confidence") == expected
 
 
 def test_the_chosen_neighbour_setting_is_the_most_accurate(spark, data_dir, sets):
@@ -126,8 +130,8 @@ def test_separators_reach_the_optimum_and_vote(spark, data_dir, sets):
         won.append(np.where(with_ones(sets["test"].points) @ plane > 0, row.species_b, row.species_a))
 
     tallies = [min(Counter(row).items(), key=lambda vote: (-vote[1], vote[0])) for row in np.transpose(won)]
-    answers = tuples(classifiers.svm_classifier(spark, data_dir).orderBy("sample_id"), "predicted", "confidence")
-    assert answers == [(species, count / len(won)) for species, count in tallies]
+    answers = classifiers.svm_classifier(spark, data_dir).orderBy("sample_id")
+    assert tuples(answers, "predicted", "confidence") == [(name, count / len(won)) for name, count in tallies]
 
 
 @pytest.mark.parametrize(
@@ -145,7 +149,9 @@ def test_all_six_are_registered_and_score_the_same_when_reloaded(spark, data_dir
     assert [row.model_name for row in compared] == list(KINDS)
     for row in compared:
         assert row.accuracy >= nearest_mean_accuracy(sets) - 0.06
-        again = scoring.classifier_smoke_test(spark, data_dir, model_name=row.model_name, model_dir=output_dir)
+        again = scoring.classifier_smoke_test(
+            spark, data_dir, model_name=row.model_name, model_dir=output_dir
+        )
         assert tuples(again, "test_rows", "correct") == [(row.test_rows, row.correct)]
     entries = dict(tuples(Registry(Store(spark, output_dir)).table.read(), "model_name", "params"))
     assert dict(entries["KNN"]) == {"n_neighbors": "5", "p": "2"}

@@ -114,8 +114,9 @@ def test_repeated_clipping_matches_a_plain_loop(spark, folder, values):
 
 
 def test_only_plain_decimal_numbers_are_years(spark, folder):
-    years = {"2021.9": 2021, " +2030 ": 2030, "2.021e3": 2021, "-1.5": -1, ".5": 0, "999999999.9": 999_999_999}
-    unreadable = [None, "", "1e9", "2021d", "0x7E5", "NaN", "Infinity", "2021\n", "\t2021", "20 21", "2021 г."]
+    years = {"2021.9": 2021, " +2030 ": 2030, "2.021e3": 2021, "-1.5": -1, ".5": 0, "999999999.9": 10**9 - 1}
+    unreadable = [None, "", "1e9", "2021d", "0x7E5", "NaN", "Infinity"]
+    unreadable += ["2021\n", "\t2021", "20 21", "2021 г."]
     write_graduates(folder, [("R", "U", "S", year, 1.0) for year in [*years, *unreadable]])
     result = cleaning.graduation_year_features(spark, folder).orderBy("row_id").drop("row_id")
     assert tuples(result) == [(year, 2024 - year) for year in years.values()] + [(0, None)] * len(unreadable)

@@ -5,7 +5,8 @@ from tests.support import tuples, write_graduates
 
 
 def test_a_job_runs_with_text_and_json_parameters(spark, folder, output_dir):
-    write_graduates(folder, [("77", "U", "a", 2023, 1.0), ("77", "U", "b", 2023, 2.0), ("78", "U", "c", 2023, 3.0)])
+    rows = [("77", "U", "a", 2023, 1.0), ("77", "U", "b", 2023, 2.0), ("78", "U", "c", 2023, 3.0)]
+    write_graduates(folder, rows)
     settings = ["--set", "region=77", "--set", "top_n=1", "--set", "years=[2023]"]
     cli.main(["top_specialties_matrix", folder, "--result", output_dir, *settings])
     assert tuples(spark.read.parquet(output_dir)) == [("77", 1, "b (U)", 2.0)]

@@ -83,7 +83,8 @@ def test_damaged_lines_are_quarantined_and_a_rerun_leaves_the_same_table(spark,
 def test_files_without_data_are_still_reported(spark, folder):
     write_deliveries(folder, DAMAGED)
     quality = deliveries.delivery_quality_report(spark, folder).orderBy("file_name")
-    assert tuples(quality, "data_lines", "accepted_lines", "missing_cells") == [(7, 3, 40), (0, 0, 0), (0, 0, 0)]
+    counts = tuples(quality, "data_lines", "accepted_lines", "missing_cells")
+    assert counts == [(7, 3, 40), (0, 0, 0), (0, 0, 0)]
     columns = deliveries.delivery_feature_columns(spark, folder).orderBy("file_name", "position")
     assert tuples(columns, "position", "inferred_type", "role") == [
         (1, "double", "target"),
@@ -111,7 +112,8 @@ def test_any_text_survives_a_standard_csv_writer(spark, folder):
 
 
 def test_lines_of_a_file_read_in_many_pieces_keep_their_numbers(spark, folder):
-    contents = {"big 1+1%.csv": [f"line {n}\r" if n % 9 else "" for n in range(3000)], "small.csv": ["x", "y"]}
+    many = [f"line {n}\r" if n % 9 else "" for n in range(3000)]
+    contents = {"big 1+1%.csv": many, "small.csv": ["x", "y"]}
     for name, lines in contents.items():
         Path(folder, name).write_bytes("\n".join(lines).encode())
     Path(folder, "notes.txt").write_text("not a delivery")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from cohortpay.models import forest as forests
+from cohortpay.models import growing
 from cohortpay.models.forest import Forest
 from cohortpay.models.trees import Grower, Routes, TreeSettings
 from cohortpay.sources.tables import small_frame
@@ -59,7 +60,8 @@ def test_an_unpruned_tree_gives_back_its_training_labels():
     labels = GENERATOR.normal(0, 1e4, len(points)).round()
     grower = Grower(TreeSettings(1, 62, "squared_error", seed=0, bootstrap=False), points, 0)
     nodes = grower.grow(0, 1, grower.binned(points, labels))
-    assert [value for (value,) in nodes["value"].take(Routes.of(nodes).leaves(0, points)).to_pylist()] == list(labels)
+    leaves = nodes["value"].take(Routes.of(nodes).leaves(0, points))
+    assert [value for (value,) in leaves.to_pylist()] == list(labels)
 
 
 def test_bootstrap_draws_are_poisson_and_differ_between_trees():
@@ -79,7 +81,9 @@ def test_bootstrap_draws_are_poisson_and_differ_between_trees():
 def test_spreading_nodes_over_tasks_grows_the_same_trees(spark, monkeypatch, labels, class_count, settings):
     rows = frame(spark, labels)
     whole = Forest.fit(rows.coalesce(1), 3, settings, class_count)
-    monkeypatch.setattr(forests, "TASK_VALUES", 3 * 150)
+    monkeypatch.setattr(growing, "TASK_VALUES", 3 * 150)
+    monkeypatch.setattr(growing, "LEVELS_PER_REGROUPING", 2)
+    monkeypatch.setattr(growing, "BLOCK_ROWS", 16)
     spread = Forest.fit(rows.repartition(3), 3, settings, class_count)
     assert_same_rows(tuples(spread.nodes), tuples(whole.nodes))
 

@@ -31,7 +31,7 @@ def plain_median(values):
 def test_medians_of_whole_columns_are_exact(spark, monkeypatch):
     monkeypatch.setattr(medians, "GROUP_ROWS", 10)
     names = list(AWKWARD_VALUES)
-    rows = [[value if name == key else None for name in names] for key in names for value in AWKWARD_VALUES[key]]
+    rows = [[x if name == key else None for name in names] for key in names for x in AWKWARD_VALUES[key]]
     found = medians.overall_medians(small_frame(spark, rows, ", ".join(f"{n} double" for n in names)), names)
     assert {name: median.value for name, median in found.items()} == {
         name: plain_median(values) for name, values in AWKWARD_VALUES.items()
@@ -42,7 +42,8 @@ def test_medians_of_crowded_and_small_groups_are_exact(spark, monkeypatch):
     monkeypatch.setattr(medians, "GROUP_ROWS", 10)
     groups = AWKWARD_VALUES | {"small": [1.0, 2.0, None], None: [7.0] * 50}
     pairs = [(name, value) for name, values in groups.items() for value in values]
-    rows = small_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "row_id long, name string, x double")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = small_frame(spark, numbered, "row_id long, name string, x double")
 
     result = medians.with_group_medians(rows, ["name"], ["x"], medians.crowded_groups(rows, ["name"]))
 

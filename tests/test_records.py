@@ -32,7 +32,8 @@ def test_job_matches_sql(spark, data_dir, job):
 
 def test_initialising_leaves_existing_tables_alone(spark, output_dir):
     store = Store(spark, output_dir)
-    store.table("model_metrics").create(small_frame(spark, [(1, None, "r2", 0.5, None)], SCHEMAS["model_metrics"]))
+    reading = small_frame(spark, [(1, None, "r2", 0.5, None)], SCHEMAS["model_metrics"])
+    store.table("model_metrics").create(reading)
     assert records.create_record_tables(store) == ["predictions", "training_data"]
     assert records.create_record_tables(store) == []
     assert [store.table(name).read().count() for name in records.RECORD_TABLES] == [0, 1, 0]
@@ -49,6 +50,20 @@ def test_reloading_replaces_all_training_data(spark, data_dir, folder, output_di
     assert (row.logged_at, tuple(json.loads(row.features)), row.target) == (EARLY, point, 0)
 
 
+def test_appending_adds_only_the_new_validation_samples(spark, folder, output_dir):
+    point = (1.0, 2.0, 3.0, 4.0)
+    first = [("train", point, "a"), ("val", point, "b")]
+    write_samples(folder, first)
+    records.training_data_reload(spark, folder, output_dir, loaded_at=EARLY)
+    write_samples(folder, [*first, ("val", point, "a"), ("train", point, "b"), ("val", point, None)])
+
+    added = records.training_data_append(spark, folder, output_dir, loaded_at=LATE)
+
+    assert tuples(added.drop("features")) == [(2, "val", *point, 0)]
+    stored = Store(spark, output_dir).table("training_data").read()
+    assert dict(tuples(stored, "id", "logged_at")) == {0: EARLY, 1: EARLY, 2: LATE}
+
+
 def test_posts_are_appended_or_quarantined_once(spark, folder, output_dir):
     invalid = [("r2", text) for text in (None, "", "NaN", "0,5", "5 pts", "1e999", "1d")] + [(None, "1")]
     posts = [(n, LATE, *post, None) for n, post in enumerate([("r2", "9"), (" R2", " -.5e1 "), *invalid])]
@@ -85,15 +100,18 @@ def test_late_and_repeated_notices_leave_the_registry_alone(spark, output_dir):
 
 
 def test_only_arrays_of_numbers_are_decoded(spark, folder):
-    texts = ["[]", " [1, -2.5e1] ", "[1, null]", '["NaN"]', "[NaN]", "[[1]]", "[1] 2", "[1],[2]", "[1", "7", ""]
-    write_table(folder, "predictions", [(n, None, text, n - 1, 0.5, None, None) for n, text in enumerate(texts)])
+    texts = ["[]", " [1, -2.5e1] "]
+    texts += ["[1, null]", '["NaN"]', "[NaN]", "[[1]]", "[1] 2", "[1],[2]", "[1", "7", ""]
+    logged = [(n, None, text, n - 1, 0.5, None, None) for n, text in enumerate(texts)]
+    write_table(folder, "predictions", logged)
     rows = records.prediction_log_decode(spark, folder).orderBy("id").collect()
     assert [row[1:3] for row in rows] == [([], 0), ([1.0, -25.0], 2)] + [(None, None)] * 9
     assert [row.class_name for row in rows[:5]] == ["unknown", "setosa", "versicolor", "virginica", "unknown"]
 
 
 def test_a_resumed_export_adds_only_the_missing_ids(spark, folder):
-    rows = [(-(2**62), EARLY, "[" + "1.5, " * 20_000 + "1]", 0, 0.1 + 0.2, None, "я "), (2, None, "", -1, 1.0, "", None)]
+    long_text = "[" + "1.5, " * 20_000 + "1]"
+    rows = [(-(2**62), EARLY, long_text, 0, 0.1 + 0.2, None, "я "), (2, None, "", -1, 1.0, "", None)]
     url = Database.embedded(spark).url
     write_table(folder, "predictions", rows[:1])
     records.prediction_database_export(spark, folder, url=url)

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -96,6 +97,15 @@ def test_filters_sort_names_by_code_point_and_years_by_value(spark, folder):
     assert values == [*names, "-5", "0", "999", "1000", "2021"]
 
 
+def test_a_report_runs_straight_on_a_csv_extract(spark, folder):
+    with pytest.raises(FileNotFoundError):
+        reports.year_range(spark, folder)
+    lines = [("object_name", "university", "specialty", "year", "average_salary_norm_med"), *SAMPLE]
+    Path(folder, "extract.csv").write_text("".join(";".join(map(str, line)) + "\n" for line in lines))
+    result = reports.top_specialties_by_year(spark, folder, region="South")
+    assert tuples(result) == [("South", "Physics", "Birch", 2023, 750.0, 1)]
+
+
 def test_an_empty_extract_gives_empty_reports(spark, folder):
     write_graduates(folder, [])
     assert tuples(reports.top_regions_matrix(spark, folder, years=None)) == []

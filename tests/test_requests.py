@@ -5,7 +5,11 @@ from cohortpay.plans import requests, requests_sql
 from cohortpay.sources.store import Store
 from tests.support import assert_matches_sql, tuples, write_graduates, write_table
 
-JOBS = [requests.answer_specialty_requests, requests.answer_region_requests, requests.answer_forecast_requests]
+JOBS = [
+    requests.answer_specialty_requests,
+    requests.answer_region_requests,
+    requests.answer_forecast_requests,
+]
 
 
 def request(request_id, report, region="R", university="U", specialty="S", **parameters):

@@ -39,7 +39,8 @@ UNUSABLE_BODIES = [
     '{"features": [1, 2, 3, 4]',
     '{"features": [1, 2, 3, 4]}}',
     '{"features": [1, 2, 3, 4]}, {"features": [1, 2, 3, 4]}',
-    *(f'{{"features": [1, 2, 3, {bad}]}}' for bad in ("null", '"4"', '"NaN"', "Infinity", "1e999", "[4]", "04")),
+    *(f'{{"features": [1, 2, 3, {bad}]}}' for bad in ("null", '"4"', '"NaN"', "[4]")),
+    *(f'{{"features": [1, 2, 3, {bad}]}}' for bad in ("Infinity", "1e999", "04")),
 ]
 USABLE_BODIES = [
     '{"note": {"features": []},\n "features": [12, 5.2, 64e-1, 2.5]} ',
@@ -92,7 +93,8 @@ def test_invalid_cases_are_quarantined_and_each_valid_one_is_recorded(spark, fol
 
     result = scoring.score_case_files(spark, folder, output_dir, model_dir=model_dir).orderBy("file_name")
 
-    expected = [("invalid", None, None)] * len(INVALID_CASES) + [("scored", 1, "exp_common_2025_01_31_23_59_58")] * 2
+    expected = [("invalid", None, None)] * len(INVALID_CASES)
+    expected += [("scored", 1, "exp_common_2025_01_31_23_59_58")] * 2
     assert tuples(result, "status", "records", "experiment_id") == expected
     store = Store(spark, output_dir)
     quarantined = store.table("invalid_case_files").read().orderBy("file_name")

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortpay.sources import files
 from cohortpay.sources import store as storage
-from cohortpay.sources.scratch import checkpoint_root, materialize
+from cohortpay.sources.scratch import checkpoint_root, materialize, scratch_scope
 from cohortpay.sources.store import Store
 from cohortpay.sources.tables import small_frame
 from tests.support import tuples
@@ -65,12 +66,16 @@ def test_rows_of_another_shape_are_refused(spark, table):
         table.upsert(things(spark), ["key"])
 
 
-def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
-    (path,) = materialize(spark.range(0, 1, 1, 1), "trial").inputFiles()
-    assert checkpoint_root(spark).removeprefix("file:") in path
+def test_intermediate_results_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    lasting = materialize(spark.range(0, 1, 1, 1), "trial")
+    with scratch_scope():
+        (path,) = materialize(lasting, "trial").inputFiles()
+        assert checkpoint_root(spark).removeprefix("file:") in path and files.exists(spark, path)
+    assert not files.exists(spark, path) and lasting.count() == 1
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(cluster)

@@ -13,7 +13,9 @@ from cohortpay.sources.store import Store, Table
 from tests.support import assert_matches_sql, run_sql, tuples, write_deliveries, write_table
 
 
-@pytest.mark.parametrize(("count", "sizes"), [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (101, (70, 15, 16))])
+@pytest.mark.parametrize(
+    ("count", "sizes"), [(0, (0, 0, 0)), (1, (0, 0, 1)), (10, (7, 1, 2)), (101, (70, 15, 16))]
+)
 def test_set_sizes_are_exact(spark, count, sizes):
     assert tuple(three_way_sizes(count).values()) == sizes
     found = Counter(row.split for row in assign_splits(spark.range(count), "id").collect())
@@ -37,7 +39,8 @@ def test_shares_are_parameters(spark, small_data_dir):
 
 
 def test_sets_are_the_cleaned_rows_scaled_by_the_training_rows(spark, small_data_dir, output_dir):
-    sets = training_sets.salary_training_sets(spark, small_data_dir, output_dir).toPandas().set_index("row_id")
+    sets = training_sets.salary_training_sets(spark, small_data_dir, output_dir)
+    sets = sets.toPandas().set_index("row_id")
 
     cleaned = run_sql(cleaning_sql.SALARY_CLEAN_TABLE, small_data_dir).to_pandas().set_index("row_id")
     assert dict(sets.split.value_counts()) == three_way_sizes(len(cleaned))
