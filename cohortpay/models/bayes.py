@@ -35,10 +35,16 @@ class GaussianBayes:
 
     def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``scores``, the posterior probability of each class."""
+        # A feature that is alike in all classes cancels out, and its huge term could drown the others.
+        telling = [
+            axis
+            for axis in range(len(features))
+            if any(len({line[axis] for line in table}) > 1 for table in (self.means, self.variances))
+        ]
         logits = []
         for prior, means, variances in zip(self.priors, self.means, self.variances, strict=True):
-            offsets = [F.col(name) - mean for name, mean in zip(features, means, strict=True)]
-            constant = math.log(prior) - sum(map(math.log, variances)) / 2
-            weights = [-0.5 / variance for variance in variances]
+            offsets = [F.col(features[axis]) - means[axis] for axis in telling]
+            constant = math.log(prior) - sum(math.log(variances[axis]) for axis in telling) / 2
+            weights = [-0.5 / variances[axis] for axis in telling]
             logits.append(linear(constant, weights, [offset * offset for offset in offsets]))
         return with_softmax(rows, logits)

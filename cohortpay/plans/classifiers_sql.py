@@ -17,11 +17,13 @@ bayes AS (
            (dense_rank() OVER (ORDER BY species) - 1)::INTEGER AS class
     FROM training JOIN scales USING (feature) GROUP BY species, feature
 ),
-logits AS (
-    SELECT key, species, class, ln(max(size)) - sum(ln(variance) + (x - mean) ** 2 / variance) / 2 AS logit
+terms AS (
+    SELECT *, ln(variance) + (x - mean) ** 2 / variance AS term,
+           term - min(term) OVER (PARTITION BY key, feature) AS excess
     FROM (SELECT key, unnest(numbers) AS x, unnest([0, 1, 2, 3]) AS feature FROM ({asked}))
-    JOIN bayes USING (feature) GROUP BY key, species, class
+    JOIN bayes USING (feature)
 ),
+logits AS (SELECT key, species, class, ln(max(size)) - sum(excess) / 2 AS logit FROM terms GROUP BY ALL),
 answers AS (
     SELECT key, min(class) FILTER (gap = 0) AS prediction, min(species) FILTER (gap = 0) AS predicted,
            1 / sum(exp(gap)) AS confidence

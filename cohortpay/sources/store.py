@@ -192,7 +192,7 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> Store:
         """The store in ``output_dir``, or a scratch store for callers who only want a job's result."""
-        return cls(spark, str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "output"))
+        return cls(spark, files.qualified(spark, str(output_dir or scratch_folder(spark, "output"))))
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")

@@ -127,22 +127,33 @@ def stream_salary_forecast(
     inbox: str | None = None,
     years_ahead: int = forecast.YEARS_AHEAD,
 ) -> DataFrame:
-    """Keep every series' forecast current in ``forecasts``, refitting only the series a batch touches."""
+    """Keep every series' forecast current in ``forecasts``, refitting only the series a batch touches.
+
+    A stored forecast carries its ``history``, which supplies the years that the batch left alone.
+    """
     store, horizon = Store.at(spark, output_dir), forecast.check_horizon(years_ahead)
-    means, forecasts = store.table("yearly_means"), store.table("forecasts")
+    forecasts = store.table("forecasts")
 
     def running_means(stream: DataFrame) -> DataFrame:
-        return yearly_means(paid_rows(stream).where(all_present(SERIES)))
+        return yearly_means(paid_rows(stream).where(all_present(SERIES))).drop("row_count")
 
     def refit(changed: DataFrame, batch_id: int | None) -> None:
-        changed = materialize(changed, "changed-means")
-        means.upsert(changed, MEAN_KEY, batch_id)
-        series = summarize_series(means.read().join(changed, list(SERIES), "left_semi"))
-        figures = [
+        means = materialize(changed, "changed-means").withColumn("fresh", F.lit(True))
+        if forecasts.exists():
+            touched = forecasts.read().join(means, list(SERIES), "left_semi")
+            earlier = touched.select(*SERIES, F.inline("history"), F.lit(False).alias("fresh"))
+            means = means.unionByName(earlier)
+        years = means.repartition(*SERIES).groupBy(*MEAN_KEY)
+        current = years.agg(F.max_by("salary", "fresh").alias("salary"))
+        refitted = summarize_series(current).select(
+            *SERIES,
+            "year_count",
+            "last_year",
             F.col("last_salary").alias("avg_salary_last_year"),
             forecast.forecast_salary(horizon).alias("avg_salary_forecast"),
-        ]
-        forecasts.upsert(series.select(*SERIES, "year_count", "last_year", *figures), SERIES, batch_id)
+            "history",
+        )
+        forecasts.upsert(refitted, SERIES, batch_id)
 
     StreamJob(store, "forecast", refit, running_means, "update").feed("graduates", data_dir, inbox)
-    return forecasts.read()
+    return forecasts.read().drop("history")

@@ -57,6 +57,13 @@ def test_naive_bayes_matches_sql(spark, data_dir):
     assert_matches_sql(answers, classifiers_sql.GAUSSIAN_NB_CLASSIFIER, data_dir)
 
 
+def test_a_constant_feature_does_not_disturb_naive_bayes(spark, folder):
+    train = [("train", (float(x), 1.0, 1.0, 1.0), name) for x, name in enumerate("abab")]
+    write_samples(folder, [*train, ("test", (1.0, 1.0, 1.0, 1e6), "a"), ("test", (1.5, 1.0, 1.0, 1.0), "b")])
+    answers = classifiers.gaussian_nb_classifier(spark, folder).orderBy("sample_id")
+    assert [row.confidence for row in answers.collect()] == pytest.approx([1 / (1 + math.exp(-0.5)), 0.5])
+
+
 def test_neighbour_votes_equal_those_from_comparing_all(spark, data_dir, sets):
     answers = classifiers.knn_classifier(spark, data_dir).orderBy("sample_id")
     expected = [(species, count / 5) for species, count in votes(sets, "test", 5, 2)]
@@ -88,9 +95,14 @@ def test_logistic_regression_reaches_the_optimum(spark, data_dir, sets):
     def objective(planes):
         return -np.log(softmax(design @ planes)[truth]).sum() + (planes[1:] ** 2).sum() / 2
 
-    optimum, step = np.zeros((5, len(names))), np.linalg.inv(design.T @ design / 2 + np.eye(5))
-    for _ in range(5000):
-        optimum -= step @ (design.T @ (softmax(design @ optimum) - truth) + penalised * optimum)
+    optimum = np.zeros((5, len(names)))
+    for _ in range(25):
+        shares = softmax(design @ optimum)
+        gradient = design.T @ (shares - truth) + penalised * optimum
+        spread = shares[:, :, None] * (np.eye(len(names)) - shares[:, None])
+        hessian = np.einsum("ni,nj,nab->iajb", design, design, spread).reshape(optimum.size, -1)
+        hessian += np.diag(penalised.repeat(len(names)))
+        optimum -= np.linalg.lstsq(hessian, gradient.ravel(), rcond=1e-12)[0].reshape(optimum.shape)
 
     rows = classifiers.logistic_coefficients(spark, data_dir).orderBy("species").collect()
     planes = np.array([row[2:7] for row in rows]).T

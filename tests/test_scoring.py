@@ -100,7 +100,8 @@ def test_invalid_cases_are_quarantined_and_each_valid_one_is_recorded(spark, fol
     quarantined = store.table("invalid_case_files").read().orderBy("file_name")
     assert [row.content for row in quarantined.collect()] == INVALID_CASES
     experiments = store.table("experiments").read().collect()
-    assert [(row.mode, Path(row.model_path).is_dir()) for row in experiments] == [("func", True)] * 2
+    assert [row.mode for row in experiments] == ["func"] * 2
+    assert all(Store(spark, row.model_path).document("model").exists() for row in experiments)
 
 
 def test_cases_are_read_from_a_folder_of_files(spark, folder, model_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortpay.columns import TARGET
 from cohortpay.sources.store import Document, Store
 from cohortpay.streaming import records, records_sql, salaries, salaries_sql
-from tests.support import assert_matches_sql, graduate, tuples, write_graduates, write_table
+from tests.support import assert_matches_sql, assert_same_rows, graduate, tuples, write_graduates, write_table
 
 EARLY, LATE = datetime(2024, 3, 31, 2), datetime(2025, 1, 1, 0, 59, 59, 999_999)
 
@@ -54,7 +54,7 @@ def arrival(folder):
         (salaries.stream_deduplicate_graduates, "distinct_records", salaries_sql),
         (salaries.stream_missing_profile, "missing_profile", salaries_sql),
         (salaries.stream_top_specialties, "contender_means", salaries_sql),
-        (salaries.stream_salary_forecast, "yearly_means", salaries_sql),
+        (salaries.stream_salary_forecast, "forecasts", salaries_sql),
         (records.stream_prediction_hourly, "hourly_calls", records_sql),
         (records.stream_metric_history, "model_metrics", records_sql),
     ],
@@ -102,6 +102,16 @@ def test_earlier_leaders_leave_no_trace(spark, folder, output_dir, arrival):
     assert leaders(("R", "U", None, 2023, 1.0)) == []
 
 
+def test_a_replayed_forecast_goes_on_from_an_inbox(spark, folder, output_dir, tmp_path, arrival):
+    archived = [("R", "U", "a", 2021, 10.0), ("R", "U", "a", 2022, 30.0), ("R", "U", "b", 2022, 5.0)]
+    write_graduates(tmp_path, archived)
+    salaries.stream_salary_forecast(spark, str(tmp_path), output_dir)
+    write_graduates(arrival(), [("R", "U", "a", 2020, 10.0), ("R", "U", "a", 2021, 30.0)])
+    table = salaries.stream_salary_forecast(spark, str(tmp_path), output_dir, inbox=folder)
+    expected = [("a", 3, 2022, 30.0, 60.0), ("b", 1, 2022, 5.0, None)]
+    assert_same_rows(tuples(table.drop("region", "university")), expected)
+
+
 def test_a_late_row_updates_its_hour(spark, folder, output_dir, arrival):
     for rows in ([(EARLY, 0.2), (LATE, 0.5), (None, 0.5)], [(EARLY, 0.6)]):
         write_table(arrival(), "predictions", [(0, time, "[]", 7, share, None, None) for time, share in rows])
