@@ -25,8 +25,7 @@ def append_new(table: Table, rows: DataFrame, id_column: str) -> DataFrame:
         lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
         near = table.read().where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
         rows = rows.join(near, id_column, "left_anti")
-    table.append(rows)
-    return table.read_last_write()
+    return table.append(rows)
 
 
 def log_answers(store: Store, answered: DataFrame) -> None:

@@ -53,11 +53,13 @@ def encode_delivered_rows(spark: SparkSession, data_dir: str, output_dir: str |
 def salary_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the deliveries into ``merged_salaries``: revised figures replace old ones, new ones are added.
 
-    The table starts as a copy of the extract. Merging the same files again writes nothing.
+    The table starts as a copy of the extract, and a merge writes only the figures that change.
+    Merging the same files again writes nothing.
     """
     table = Store.at(spark, output_dir).table("merged_salaries")
     if not table.exists():
-        table.replace(merging.initial_table(read_table(spark, data_dir, "graduates")))
-    stored = table.read()
-    changes = merging.pending_changes(stored, accepted(read_deliveries(spark, data_dir).lines))
-    return stored if changes.isEmpty() else table.replace(merging.apply_changes(stored, changes))
+        table.upsert(merging.initial_table(read_table(spark, data_dir, "graduates")), merging.FIGURE)
+    changes = merging.pending_changes(table.read(), accepted(read_deliveries(spark, data_dir).lines))
+    if not changes.isEmpty():
+        table.upsert(changes, merging.FIGURE)
+    return table.read()

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes a table before writing it again, and a repeated append doubles rows.
 Here each write goes to a new folder, and only then does a numbered JSON file name the folders that
 make up the table. A stopped job therefore leaves the earlier rows readable, and nothing is ever
-deleted. A table has one writer at a time.
+deleted. Of two writers that change a table at once, the slower fails instead of undoing the other.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortpay.operators.joins import join_lookup
 from cohortpay.sources import files
 from cohortpay.sources.scratch import scratch_folder
 
@@ -53,8 +54,10 @@ class Document:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
         return json.loads(files.read_text(self.spark, self._file(version)))
 
-    def write(self, value: Any) -> None:
-        files.create_text(self.spark, self._file(self.version() + 1), json.dumps(value, ensure_ascii=False))
+    def write(self, value: Any, version: int | None = None) -> None:
+        """Store the next version. Naming it makes the write fail if another writer got there first."""
+        file = self._file(version or self.version() + 1)
+        files.create_text(self.spark, file, json.dumps(value, ensure_ascii=False))
 
     def version(self) -> int:
         """How often it was written. Versions have no gaps, so bisection spares a long listing."""
@@ -73,6 +76,19 @@ class Document:
         return f"{self.path}/{version:08d}.json"
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table. In a table with ``keys``, later folders supersede earlier ones by key."""
+
+    version: int
+    schema: dict
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    last_batch: int = -1
+    folders: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
@@ -85,101 +101,98 @@ class Table:
     path: str
 
     def exists(self) -> bool:
-        return self._manifest.exists()
+        return self._manifests.exists()
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Other folders of the table are no longer needed."""
-        return self._paths(self._manifest.read())
+        return [f"{self.path}/{folder}" for folder in self._current().folders]
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        return self._read(self._manifest.read())
-
-    def read_last_write(self) -> DataFrame:
-        state = self._manifest.read()
-        return self._read(state | {"folders": state["folders"][-1:]})
+        return self._rows(self._current())
 
-    def create(self, rows: DataFrame) -> bool:
-        """Start the table with ``rows`` unless it exists; tell whether it had to be made."""
-        if self.exists():
-            return False
-        self.replace(rows)
-        return True
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with ``rows`` unless it exists."""
+        if not self.exists():
+            self._commit(rows, Manifest(0, rows.schema.jsonValue()))
 
     def replace(
         self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows, self._blank_state(rows) | {"format": file_format, "partition_by": partition_by})
-        return self.read()
+        emptied = Manifest(self._manifests.version(), rows.schema.jsonValue(), file_format, partition_by)
+        return self._rows(self._commit(rows, emptied))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._add(rows, (), batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored."""
+        manifest = self._add(rows, (), batch_id)
+        return self._scan(manifest, manifest.folders[-1:])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Let ``rows`` supersede the stored rows with the same keys, writing only the change."""
-        self._add(rows.withColumn(COMMIT, F.lit(self._manifest.version() + 1)), keys, batch_id)
-        if len(self.folders()) > UPSERTS_BEFORE_COMPACTION:
+        """Let ``rows`` supersede the stored rows with equal keys, nulls included, writing only the change."""
+        if len(self._add(rows, keys, batch_id).folders) > UPSERTS_BEFORE_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows into one folder, after many small appends or upserts."""
-        state = self._manifest.read()
-        if len(state["folders"]) > 1:
-            rows = self.read().withColumn(COMMIT, F.lit(0)) if state["keys"] else self.read()
-            self._commit(rows, state | {"folders": []})
+        manifest = self._current()
+        if len(manifest.folders) > 1:
+            self._commit(self._rows(manifest), replace(manifest, folders=()))
 
     @property
-    def _manifest(self) -> Document:
+    def _manifests(self) -> Document:
         return Document(self.spark, f"{self.path}/_manifest")
 
-    def _paths(self, state: dict) -> list[str]:
-        return [f"{self.path}/{folder}" for folder in state["folders"]]
-
-    def _read(self, state: dict) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        reader = self.spark.read.format(state["format"]).options(**READ_OPTIONS[state["format"]])
-        rows = reader.schema(schema).load(self._paths(state))
-        if state["partition_by"]:
-            rows = rows.select(*schema.names)
-        if state["keys"] and len(state["folders"]) > 1:
-            newest = F.max(COMMIT).over(Window.partitionBy(*state["keys"]))
-            rows = rows.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
-        return rows.drop(COMMIT, "_newest") if state["keys"] else rows
-
-    @staticmethod
-    def _blank_state(rows: DataFrame, keys: Sequence[str] = ()) -> dict:
-        return {
-            "format": "parquet",
-            "partition_by": [],
-            "schema": rows.schema.jsonValue(),
-            "keys": list(keys),
-            "last_batch": -1,
-            "folders": [],
-        }
-
-    def _add(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> None:
-        state = self._manifest.read() if self.exists() else self._blank_state(rows, keys)
-        schema = StructType.fromJson(state["schema"])
-        if state["partition_by"]:
+    def _current(self) -> Manifest:
+        return Manifest(**self._manifests.read())
+
+    def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        schema = schema.add(COMMIT, "integer") if manifest.keys else schema
+        reader = self.spark.read.format(manifest.file_format).options(**READ_OPTIONS[manifest.file_format])
+        rows = reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders])
+        return rows.select(*schema.names) if manifest.partition_by else rows
+
+    def _rows(self, manifest: Manifest) -> DataFrame:
+        first, *later = manifest.folders
+        if not (manifest.keys and later):
+            return self._scan(manifest, manifest.folders).drop(COMMIT)
+        # The first folder holds the bulk of the table. It is only filtered by the keys that changed since.
+        bulk, changes = self._scan(manifest, [first]), self._scan(manifest, later)
+        key = F.struct(*manifest.keys).alias("_key")
+        unchanged = join_lookup(
+            bulk.select("*", key), changes.select(key), ["_key"], spread_by=bulk.columns, how="left_anti"
+        )
+        if len(later) > 1:
+            newest = F.max(COMMIT).over(Window.partitionBy(*manifest.keys))
+            changes = changes.withColumn("_current", F.col(COMMIT) == newest).where("_current")
+        return unchanged.select(*bulk.columns).unionByName(changes.select(*bulk.columns)).drop(COMMIT)
+
+    def _add(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> Manifest:
+        manifest = self._current() if self.exists() else Manifest(0, rows.schema.jsonValue(), keys=keys)
+        schema = StructType.fromJson(manifest.schema)
+        if manifest.partition_by:
             raise ValueError(f"{self.path} is partitioned and can only be replaced")
-        if state["keys"] != list(keys):
-            raise ValueError(f"{self.path} is keyed by {state['keys']}, not by {list(keys)}")
+        if list(manifest.keys) != list(keys):
+            raise ValueError(f"{self.path} is keyed by {list(manifest.keys)}, not by {list(keys)}")
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         if batch_id is None:
-            self._commit(rows.select(*schema.names), state)
-        elif batch_id > state["last_batch"]:
-            self._commit(rows.select(*schema.names), state | {"last_batch": batch_id})
-        else:
-            # A stateful stream saves its state only when the batch is computed, even one that is not needed.
-            rows.write.format("noop").mode("append").save()
-
-    def _commit(self, rows: DataFrame, state: dict) -> None:
+            return self._commit(rows.select(*schema.names), manifest)
+        if batch_id > manifest.last_batch:
+            return self._commit(rows.select(*schema.names), replace(manifest, last_batch=batch_id))
+        # A stateful stream saves its state only when the batch is computed, even one that is not needed.
+        rows.write.format("noop").mode("append").save()
+        return manifest
+
+    def _commit(self, rows: DataFrame, before: Manifest) -> Manifest:
         folder = f"rows-{uuid.uuid4().hex}"
-        writer = rows.write.format(state["format"]).options(**WRITE_OPTIONS[state["format"]])
-        writer.save(f"{self.path}/{folder}", partitionBy=list(state["partition_by"]) or None)
-        self._manifest.write(state | {"folders": [*state["folders"], folder]})
+        after = replace(before, version=before.version + 1, folders=[*before.folders, folder])
+        stamped = rows.withColumn(COMMIT, F.lit(after.version)) if after.keys else rows
+        writer = stamped.write.format(after.file_format).options(**WRITE_OPTIONS[after.file_format])
+        writer.save(f"{self.path}/{folder}", partitionBy=list(after.partition_by) or None)
+        self._manifests.write(asdict(after), after.version)
+        return after
 
 
 @dataclass(frozen=True)

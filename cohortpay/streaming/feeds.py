@@ -6,17 +6,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cohortpay.sources import files
-from cohortpay.sources.batches import BATCH, in_batches
+from cohortpay.sources.batches import BATCH, BATCHES, in_batches
 from cohortpay.sources.scratch import scratch_scope
-from cohortpay.sources.store import Store
-from cohortpay.sources.tables import SCHEMAS, read_table, small_frame
+from cohortpay.sources.store import Store, Table
+from cohortpay.sources.tables import SCHEMAS, read_table, small_frame, table_path
 
 # A long backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 64 * 1024**3
+FILES_PER_BATCH = 512
 # By default Spark ignores a file that is dated more than a week before the newest one.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+SUBFOLDERS = {"recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class StreamJob:
 
     def drain(self, stream: DataFrame) -> None:
         """Work off what the stream holds, going on from the job's checkpoint, and stop."""
-        checkpoint = f"{self.store.path}/streams/{self.name}/checkpoint"
+        checkpoint = f"{self._home.path}/checkpoint"
         writer = self.query(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
         if not files.list_names(self.store.spark, f"{checkpoint}/commits"):
@@ -39,26 +42,33 @@ class StreamJob:
             self._handle(self.query(small_frame(self.store.spark, [], stream.schema.toDDL())), None)
 
     def feed(self, table: str, data_dir: str, inbox: str | None) -> None:
-        """Drain the Parquet files in ``inbox``, which have the schema of ``table``; else replay the table."""
-        if inbox is None:
-            self.replay(table, data_dir)
+        """Drain the Parquet files in ``inbox``, which have the schema of ``table``; else that table itself.
+
+        A table of many files is streamed where it lies. One of too few files to make batches is replayed.
+        """
+        if inbox is not None:
+            self.drain(self._stream(table, inbox, **SUBFOLDERS, maxBytesPerTrigger=BYTES_PER_BATCH))
+            return
+        share = len(read_table(self.store.spark, data_dir, table).inputFiles()) // BATCHES
+        if share and not self._staged.exists():
+            location = table_path(data_dir, table)
+            self.drain(self._stream(table, location, maxFilesPerTrigger=min(share, FILES_PER_BATCH)))
         else:
-            self.drain(self._parquet_stream(table, inbox, maxBytesPerTrigger=str(BYTES_PER_BATCH)))
+            self.replay(table, data_dir)
 
     def replay(self, table: str, data_dir: str) -> None:
-        """Deliver a stored table in batches that keep rows with the same first column together.
+        """Deliver a copy of a table in batches that keep rows with the same first column together.
 
         Each batch is moved into the job's own inbox and drained before the next, so a replay that
         stops goes on where it was.
         """
-        spark, home = self.store.spark, self.store.child(f"streams/{self.name}")
-        staged, inbox = home.table("staged"), f"{home.path}/inbox"
+        spark, inbox = self.store.spark, f"{self._home.path}/inbox"
         files.make_folder(spark, inbox)
-        stream = self._parquet_stream(table, inbox)
-        if not staged.exists():
+        stream = self._stream(table, inbox, **SUBFOLDERS)
+        if not self._staged.exists():
             rows = read_table(spark, data_dir, table).select(*stream.columns)
-            staged.replace(in_batches(rows, stream.columns[0]), partition_by=[BATCH])
-        (folder,) = staged.folders()
+            self._staged.replace(in_batches(rows, stream.columns[0]), partition_by=[BATCH])
+        (folder,) = self._staged.folders()
         waiting = files.list_names(spark, folder)
         for batch in waiting:
             files.move(spark, f"{folder}/{batch}", f"{inbox}/{batch}")
@@ -66,10 +76,19 @@ class StreamJob:
         if not waiting:
             self.drain(stream)
 
+    @property
+    def _home(self) -> Store:
+        return self.store.child(f"streams/{self.name}")
+
+    @property
+    def _staged(self) -> Table:
+        return self._home.table("staged")
+
     def _handle(self, batch: DataFrame, batch_id: int | None) -> None:
         with scratch_scope():
             self.handle(batch, batch_id)
 
-    def _parquet_stream(self, table: str, inbox: str, **options: str) -> DataFrame:
-        reader = self.store.spark.readStream.schema(SCHEMAS[table])
-        return reader.options(recursiveFileLookup="true", **NEVER_TOO_OLD, **options).parquet(str(inbox))
+    def _stream(self, table: str, folder: str, **options: object) -> DataFrame:
+        schema = StructType.fromDDL(SCHEMAS[table])
+        reader = self.store.spark.readStream.schema(schema).options(**NEVER_TOO_OLD, **options)
+        return reader.parquet(str(folder)).select(*schema.names)

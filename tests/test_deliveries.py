@@ -1,15 +1,15 @@
 import csv
 import io
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from cohortpay.columns import TARGET
-from cohortpay.operators import merging
 from cohortpay.plans import deliveries, deliveries_sql, publishing, publishing_sql
 from cohortpay.sources.folders import read_salary_lines
-from cohortpay.sources.store import Store
+from cohortpay.sources.store import Document, Store
 from tests.support import assert_matches_sql, tuples, write_deliveries, write_graduates
 
 HEADER = f"object_name;year;{TARGET}"
@@ -139,8 +139,8 @@ def test_merge_keeps_the_newest_figure_whatever_the_order_of_arrival(spark, fold
 
     folders = table.folders()
     assert merge({"1.csv": [HEADER, "A;2020;9"]}) == merged
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(merging, "apply_changes", lambda rows, _: rows.where("raise_error('stopped') IS NULL"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Document, "write", Mock(side_effect=InterruptedError))
         merge({"3.csv": [HEADER, "C;2020;4"]})
     assert table.folders() == folders
     assert merge({"3.csv": [HEADER, "C;2020;4"]})[-1] == ("C", "3.csv", "inserted", 4.0)

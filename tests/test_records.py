@@ -118,5 +118,6 @@ def test_a_resumed_export_adds_only_the_missing_ids(spark, folder):
     write_table(folder, "predictions", rows)
     exported = records.prediction_database_export(spark, folder, url=url)
     assert sorted(tuples(exported)) == rows
+    repeated = small_frame(spark, rows[1:], SCHEMAS["predictions"]).drop("logged_at")
     with pytest.raises(Exception, match="duplicate key"):
-        small_frame(spark, rows[1:], SCHEMAS["predictions"]).write.jdbc(url, '"predictions"', "append")
+        repeated.write.jdbc(url, '"predictions"', "append")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortpay.sources import files
 from cohortpay.sources import store as storage
 from cohortpay.sources.scratch import checkpoint_root, materialize, scratch_scope
-from cohortpay.sources.store import Store
+from cohortpay.sources.store import Document, Store
 from cohortpay.sources.tables import small_frame
 from tests.support import tuples
 
@@ -41,6 +41,21 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     assert tuples(table.read()) == [(1, "old")]
 
 
+def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, table, monkeypatch):
+    table.append(things(spark, (1, "first")))
+    write = Document.write
+
+    def let_another_writer_in(document, *arguments):
+        monkeypatch.undo()
+        table.append(things(spark, (2, "faster")))
+        write(document, *arguments)
+
+    monkeypatch.setattr(Document, "write", let_another_writer_in)
+    with pytest.raises(FileExistsError):
+        table.append(things(spark, (3, "slower")))
+    assert sorted(tuples(table.read())) == [(1, "first"), (2, "faster")]
+
+
 def test_a_repeated_batch_is_stored_once(spark, table):
     for batch_id in (0, 0, 1, 1):
         table.append(things(spark, (batch_id, "x")), batch_id)

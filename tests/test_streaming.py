@@ -22,8 +22,8 @@ def stopped_once(spark, small_data_dir, output_dir, monkeypatch):
     def run(job, table):
         write = Document.write
 
-        def write_then_stop(document, value):
-            write(document, value)
+        def write_then_stop(document, *arguments):
+            write(document, *arguments)
             if document.path.endswith(f"/{table}/_manifest") and document.version() == 2:
                 raise InterruptedError("stopped")
 
@@ -69,6 +69,15 @@ def test_scoring_stopped_within_a_batch_logs_each_call_once(small_data_dir, stop
     assert_matches_sql(parsed, records_sql.SCORED_LOG_WITH_ARRAYS, small_data_dir)
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, small_data_dir, folder, output_dir):
+    extract = spark.read.parquet(f"{small_data_dir}/graduates.parquet")
+    extract.write.partitionBy("gender").parquet(f"{folder}/graduates.parquet")
+    profile = salaries.stream_missing_profile(spark, folder, output_dir)
+    assert_matches_sql(profile, salaries_sql.STREAM_MISSING_PROFILE, small_data_dir)
+    home = Path(output_dir, "streams", "missing_profile")
+    assert os.listdir(home) == ["checkpoint"] and (home / "checkpoint" / "commits" / "2").exists()
+
+
 def test_csv_files_are_picked_up_once_however_old_their_date(spark, folder, output_dir):
     def ingest():
         table = salaries.stream_salary_file_ingest(spark, folder, output_dir, inbox=folder)
