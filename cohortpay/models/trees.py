@@ -19,6 +19,8 @@ CRITERIA = ("squared_error", "gini", "entropy")
 # The deepest level whose node numbers fit a bigint.
 MAX_DEPTH = 62
 MAX_BINS = 256
+# Exactly midway between two category codes may lie a third, whose side would then depend on rounding.
+NEAR_MIDDLE = math.sqrt(0.24)
 LEAF = -1
 # A gain below this share of the node's score is rounding noise.
 NOISE = 1e-12
@@ -197,13 +199,14 @@ class Grower:
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """The upper edge of each bin, midway between neighbouring values and by quantiles if there are many."""
+    """The upper edge of each bin, between neighbouring values and by quantiles if there are many."""
     distinct, counts = np.unique(values[~np.isnan(values)], return_counts=True)
     between = np.arange(len(distinct) - 1)
     if len(between) > MAX_BINS - 2:
         shares = np.arange(1, MAX_BINS - 1) / (MAX_BINS - 1)
         between = np.unique(np.cumsum(counts).searchsorted(shares * counts.sum()).clip(max=between[-1]))
-    return np.concatenate([[-np.inf], distinct[between] / 2 + distinct[between + 1] / 2, [np.inf]])
+    edges = distinct[between] * (1 - NEAR_MIDDLE) + distinct[between + 1] * NEAR_MIDDLE
+    return np.concatenate([[-np.inf], edges, [np.inf]])
 
 
 def _compact(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,12 +16,12 @@ from cohortpay.functions.numbers import finite_or_null
 
 
 class FeatureScale(NamedTuple):
-    """``mean`` and ``scale`` are None for a feature without any training value."""
+    """``mean`` is None for a feature without any training value, which then scales to null."""
 
     position: int
     name: str
     mean: float | None
-    scale: float | None
+    scale: float
 
     def apply(self, value: Column) -> Column:
         return (finite_or_null(value.cast("double")) - F.lit(self.mean)) / F.lit(self.scale)
@@ -37,13 +37,14 @@ class Scaler:
         if not names:
             raise ValueError("there is no numeric feature to scale")
         values = train.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in names))
-        figures = values.agg(*(F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in names))
-        return cls(
-            tuple(
-                FeatureScale(position, names[position], *((only, 1.0) if spread == 0 else (mean, spread)))
-                for position, (mean, spread, only) in enumerate(figures.first())
-            )
-        )
+        measures = (F.avg, F.stddev_pop, F.min, F.max)
+        figures = values.agg(*(F.array(*(measure(name) for measure in measures)) for name in names)).first()
+        features = []
+        for position, (mean, deviation, lowest, highest) in enumerate(figures):
+            # Merging partitions can leave a constant feature with a deviation just above 0.
+            centre, scale = (lowest, 1.0) if lowest == highest or not deviation else (mean, deviation)
+            features.append(FeatureScale(position, names[position], centre, scale))
+        return cls(tuple(features))
 
     @classmethod
     def from_json(cls, entries: list[dict]) -> Scaler:

@@ -56,7 +56,7 @@ def summarize_series(yearly: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
         F.max_by("salary", YEAR).alias("last_salary"),
         F.avg(YEAR).alias("mean_year"),
         F.when(flat, F.min("salary")).otherwise(F.avg("salary")).alias("mean_salary"),
-        slope.alias("slope"),
+        F.when(several_years, F.when(flat, 0.0).otherwise(slope)).alias("slope"),
         F.when(several_years, F.when(flat, 1.0).otherwise(explained)).alias("r2"),
     )
 

@@ -13,10 +13,30 @@ from tests.support import assert_matches_sql, run_sql, tuples, write_samples
 
 
 @pytest.fixture(scope="module")
-def sets(data_dir):
+def plants(tmp_path_factory):
+    """Tables of four overlapping species, one rare, with wrong labels, repeats and unusable rows."""
+    generator = np.random.default_rng(8)
+    centres = {"a": (11, 6, 3, 1), "A": (13, 5, 6, 2), "b ": (14, 5, 8, 3), "ё": (16, 6, 8, 4)}
+    rows = []
+    for species in generator.choice(list(centres), 1800, p=[0.3, 0.36, 0.3, 0.04]):
+        point = generator.normal(centres[species], (1, 0.7, 0.8, 0.4)).round(3).tolist()
+        label = generator.choice(list(centres)) if generator.random() < 0.01 else species
+        rows.append((generator.choice(["train", "val", "test"], p=[0.7, 0.1, 0.2]), point, label))
+    usual = rows[0][1]
+    rows += [("train", usual, label) for label in [*centres] * 3]
+    rows += [("test", usual, "unseen"), (None, usual, "a")]
+    for name in ("train", "val", "test"):
+        rows += [(name, [gap, *usual[1:]], "a") for gap in (None, math.nan, math.inf)] + [(name, usual, None)]
+    folder = str(tmp_path_factory.mktemp("plants"))
+    write_samples(folder, rows)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def sets(plants):
     """Each set's ids, standardised points and species, in order of id."""
     sql = f"WITH {samples_sql.SAMPLES} SELECT * FROM samples ORDER BY sample_id"
-    rows = run_sql(sql, data_dir).to_pandas()
+    rows = run_sql(sql, plants).to_pandas()
     points = np.stack(rows.numbers)
     train = points[rows.dataset_type == "train"]
     points = (points - train.mean(axis=0)) / train.std(axis=0)
@@ -64,14 +84,14 @@ def test_a_constant_feature_does_not_disturb_naive_bayes(spark, folder):
     assert [row.confidence for row in answers.collect()] == pytest.approx([1 / (1 + math.exp(-0.5)), 0.5])
 
 
-def test_neighbour_votes_equal_those_from_comparing_all(spark, data_dir, sets):
-    answers = classifiers.knn_classifier(spark, data_dir).orderBy("sample_id")
+def test_neighbour_votes_equal_those_from_comparing_all(spark, plants, sets):
+    answers = classifiers.knn_classifier(spark, plants).orderBy("sample_id")
     expected = [(species, count / 5) for species, count in votes(sets, "test", 5, 2)]
     assert tuples(answers, "predicted", "confidence") == expected
 
 
-def test_the_chosen_neighbour_setting_is_the_most_accurate(spark, data_dir, sets):
-    rows = classifiers.knn_choose_neighbours(spark, data_dir).collect()
+def test_the_chosen_neighbour_setting_is_the_most_accurate(spark, plants, sets):
+    rows = classifiers.knn_choose_neighbours(spark, plants).collect()
     assert len(rows) == 10
     for row in rows:
         predicted = [species for species, _ in votes(sets, "val", row.n_neighbors, row.p)]
@@ -79,8 +99,8 @@ def test_the_chosen_neighbour_setting_is_the_most_accurate(spark, data_dir, sets
     assert [row for row in rows if row.chosen] == [min(rows, key=lambda r: (-r.correct, r.n_neighbors, r.p))]
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, sets):
-    found = classifiers.approx_nearest_neighbours(spark, data_dir).orderBy("sample_id", "position").toPandas()
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, plants, sets):
+    found = classifiers.approx_nearest_neighbours(spark, plants).orderBy("sample_id", "position").toPandas()
     true, chosen = distances(sets, "test"), sets["train"].ids.searchsorted(found.neighbour_id).reshape(-1, 5)
     reported = found.distance.to_numpy().reshape(-1, 5)
     assert reported == pytest.approx(np.take_along_axis(true, chosen, axis=1), abs=1e-9)
@@ -88,7 +108,7 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, sets):
     assert (reported <= np.sort(true)[:, 4:5] + 1e-9).mean() >= 0.95
 
 
-def test_logistic_regression_reaches_the_optimum(spark, data_dir, sets):
+def test_logistic_regression_reaches_the_optimum(spark, plants, sets):
     design, names = with_ones(sets["train"].points), np.unique(sets["train"].species)
     truth, penalised = sets["train"].species[:, None] == names, np.arange(5)[:, None] > 0
 
@@ -104,12 +124,12 @@ def test_logistic_regression_reaches_the_optimum(spark, data_dir, sets):
         hessian += np.diag(penalised.repeat(len(names)))
         optimum -= np.linalg.lstsq(hessian, gradient.ravel(), rcond=1e-12)[0].reshape(optimum.shape)
 
-    rows = classifiers.logistic_coefficients(spark, data_dir).orderBy("species").collect()
+    rows = classifiers.logistic_coefficients(spark, plants).orderBy("species").collect()
     planes = np.array([row[2:7] for row in rows]).T
     assert rows[0].objective == pytest.approx(objective(planes), rel=1e-9)
     assert rows[0].objective == pytest.approx(objective(optimum), rel=1e-4)
     assert planes[0].sum() == pytest.approx(0, abs=1e-9)
-    answers = classifiers.logistic_classifier(spark, data_dir).orderBy("sample_id").toPandas()
+    answers = classifiers.logistic_classifier(spark, plants).orderBy("sample_id").toPandas()
     best = softmax(with_ones(sets["test"].points) @ optimum).max(axis=1)
     assert answers.confidence.to_numpy() == pytest.approx(best, abs=0.005)
 
@@ -131,9 +151,9 @@ def dual_bound(points, signs):
     return amounts @ signs - weights @ weights / 2
 
 
-def test_separators_reach_the_optimum_and_vote(spark, data_dir, sets):
+def test_separators_reach_the_optimum_and_vote(spark, plants, sets):
     train, won = sets["train"], []
-    for row in classifiers.svm_pair_hyperplanes(spark, data_dir).collect():
+    for row in classifiers.svm_pair_hyperplanes(spark, plants).collect():
         chosen, plane = np.isin(train.species, [row.species_a, row.species_b]), np.array(row[3:8])
         points, signs = train.points[chosen], np.where(train.species[chosen] == row.species_b, 1.0, -1.0)
         own = np.maximum(1 - signs * (with_ones(points) @ plane), 0).sum() + plane[1:] @ plane[1:] / 2
@@ -142,28 +162,26 @@ def test_separators_reach_the_optimum_and_vote(spark, data_dir, sets):
         won.append(np.where(with_ones(sets["test"].points) @ plane > 0, row.species_b, row.species_a))
 
     tallies = [min(Counter(row).items(), key=lambda vote: (-vote[1], vote[0])) for row in np.transpose(won)]
-    answers = classifiers.svm_classifier(spark, data_dir).orderBy("sample_id")
+    answers = classifiers.svm_classifier(spark, plants).orderBy("sample_id")
     assert tuples(answers, "predicted", "confidence") == [(name, count / len(won)) for name, count in tallies]
 
 
 @pytest.mark.parametrize(
     ("job", "allowance"), [(classifiers.forest_classifier, 0.02), (classifiers.tree_classifier, 0.06)]
 )
-def test_trees_classify_held_out_samples_well(spark, data_dir, sets, job, allowance):
-    answers = job(spark, data_dir).orderBy("sample_id").toPandas()
+def test_trees_classify_held_out_samples_well(spark, plants, sets, job, allowance):
+    answers = job(spark, plants).orderBy("sample_id").toPandas()
     assert list(answers.species) == list(sets["test"].species)
     assert (answers.predicted == answers.species).mean() >= nearest_mean_accuracy(sets) - allowance
     assert answers.confidence.between(0.25, 1).all()
 
 
-def test_all_six_are_registered_and_score_the_same_when_reloaded(spark, data_dir, sets, output_dir):
-    compared = classifiers.train_all_classifiers(spark, data_dir, output_dir).collect()
+def test_all_six_are_registered_and_score_the_same_when_reloaded(spark, plants, sets, output_dir):
+    compared = classifiers.train_all_classifiers(spark, plants, output_dir).collect()
     assert [row.model_name for row in compared] == list(KINDS)
     for row in compared:
         assert row.accuracy >= nearest_mean_accuracy(sets) - 0.06
-        again = scoring.classifier_smoke_test(
-            spark, data_dir, model_name=row.model_name, model_dir=output_dir
-        )
+        again = scoring.classifier_smoke_test(spark, plants, model_name=row.model_name, model_dir=output_dir)
         assert tuples(again, "test_rows", "correct") == [(row.test_rows, row.correct)]
     entries = dict(tuples(Registry(Store(spark, output_dir)).table.read(), "model_name", "params"))
     assert dict(entries["KNN"]) == {"n_neighbors": "5", "p": "2"}

@@ -64,6 +64,16 @@ def test_an_unpruned_tree_gives_back_its_training_labels():
     assert [value for (value,) in leaves.to_pylist()] == list(labels)
 
 
+def test_binning_does_not_depend_on_the_last_digit_of_the_scaler():
+    codes, settings = np.arange(200.0)[:, None], TreeSettings(1, 1, "squared_error", seed=0)
+
+    def bins(mean):
+        scaled = (codes - mean) / 57.7
+        return Grower(settings, scaled[::2], 0).binned(scaled, np.zeros(200))["bins"].tolist()
+
+    assert bins(99.3) == bins(np.nextafter(99.3, 100))
+
+
 def test_bootstrap_draws_are_poisson_and_differ_between_trees():
     grower = Grower(TreeSettings(2, 1, "squared_error", seed=42), POINTS, 0)
     first, second = (grower.draws(np.arange(100_000), tree) for tree in (0, 1))

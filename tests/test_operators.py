@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from cohortpay.functions.numbers import round_half_even, stable_mean
 from cohortpay.operators import medians
+from cohortpay.operators.evaluation import regression_measures
 from cohortpay.operators.joins import join_lookup
 from cohortpay.operators.ordering import number_rows
+from cohortpay.operators.scaling import Scaler
 from cohortpay.sources.tables import small_frame
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -76,6 +78,12 @@ def test_the_mean_does_not_depend_on_partitioning(spark):
     assert len(means) == 1 and means.pop() == pytest.approx(math.fsum(values) / len(values), rel=1e-15)
 
 
+def test_a_constant_is_recognised_although_merged_variances_are_not_exactly_zero(spark):
+    rows = spark.range(0, 98, 1, 2).select(F.lit(1.0).alias("x"))
+    assert Scaler.fit(rows, ["x"]).features == ((0, "x", 1.0, 1.0),)
+    assert rows.agg(*regression_measures(F.lit(2.0), F.col("x"))).first().r2 == 0
+
+
 def test_halves_round_to_even_despite_binary_noise(spark):
     cases = {2.675: 2.68, 2.665: 2.66, 0.125: 0.12, -0.135: -0.14, 0.1250001: 0.13, 1.0049999999999: 1.0}
     rows = small_frame(spark, [(value,) for value in cases], "x double")
