@@ -20,6 +20,7 @@ from cohortpay.models.neighbours import Neighbours
 from cohortpay.models.svm import PairwiseSvm
 from cohortpay.models.trees import MAX_DEPTH, TreeSettings
 from cohortpay.operators.scaling import Scaler
+from cohortpay.session import run_concurrently
 
 Model = Logistic | Forest | Neighbours | PairwiseSvm | GaussianBayes
 
@@ -45,10 +46,14 @@ class TrainingSet:
     @classmethod
     def of(cls, samples: DataFrame) -> TrainingSet:
         """Measure complete, labelled samples. They are read several times and should be stored."""
-        sizes = dict(samples.groupBy("species").count().orderBy("species").take(MAX_CLASSES + 1))
+        sizes, scaler = run_concurrently(
+            samples.sparkSession,
+            lambda: dict(samples.groupBy("species").count().orderBy("species").take(MAX_CLASSES + 1)),
+            lambda: Scaler.fit(samples, FEATURES),
+        )
         if not 0 < len(sizes) <= MAX_CLASSES:
             raise ValueError(f"a classifier needs complete training samples of 1 to {MAX_CLASSES} species")
-        scaler, classes = Scaler.fit(samples, FEATURES), list(sizes)
+        classes = list(sizes)
         return cls(cls._located(samples, scaler, classes), scaler, classes, list(sizes.values()))
 
     def locate(self, samples: DataFrame) -> DataFrame:

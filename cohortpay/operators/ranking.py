@@ -12,6 +12,7 @@ from cohortpay.columns import PROGRAMME, YEAR
 from cohortpay.functions.conditions import all_present
 from cohortpay.functions.labels import programme_label
 from cohortpay.operators.ordering import WINDOW_LIMIT, top_per_group
+from cohortpay.sources.scratch import materialize
 
 TOP_N = 5
 MIN_YEARS = 2
@@ -66,6 +67,7 @@ def ranked_history(ranked: DataFrame, contest: Contest) -> DataFrame:
 def year_matrix(series: DataFrame, index: Sequence[str], years: Sequence[int] | None) -> DataFrame:
     """The ``index`` columns and a salary column ``y<year>`` for the given years, or for all present."""
     if years is None:
+        series = materialize(series.select(*index, "history"), "matrix")
         years = _years_present(series)
     salaries = series.select(*index, F.map_from_entries("history").alias("_salaries"))
     cells = [F.try_element_at("_salaries", F.lit(year)).alias(f"y{year}") for year in years]

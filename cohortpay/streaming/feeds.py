@@ -44,32 +44,26 @@ class StreamJob:
     def feed(self, table: str, data_dir: str, inbox: str | None) -> None:
         """Drain the Parquet files in ``inbox``, which have the schema of ``table``; else that table itself.
 
-        A table of many files is streamed where it lies. One of too few files to make batches is replayed.
+        A table is streamed where it lies, unless it has too few files to make batches of.
         """
         if inbox is not None:
             self.drain(self._stream(table, inbox, **SUBFOLDERS, maxBytesPerTrigger=BYTES_PER_BATCH))
             return
-        share = len(read_table(self.store.spark, data_dir, table).inputFiles()) // BATCHES
-        if share and not self._staged.exists():
-            location = table_path(data_dir, table)
-            self.drain(self._stream(table, location, maxFilesPerTrigger=min(share, FILES_PER_BATCH)))
-        else:
-            self.replay(table, data_dir)
+        folder, rows = table_path(data_dir, table), read_table(self.store.spark, data_dir, table)
+        if self._staged.exists() or len(rows.inputFiles()) < BATCHES:
+            folder, rows = self._stage(table, data_dir), self._staged.read()
+        share = min(max(len(rows.inputFiles()) // BATCHES, 1), FILES_PER_BATCH)
+        self.drain(self._stream(table, folder, maxFilesPerTrigger=share))
 
-    def replay(self, table: str, data_dir: str) -> None:
-        """Deliver a copy of a table in batches that keep rows with the same first column together.
+    def feed_in_groups(self, table: str, data_dir: str) -> None:
+        """Deliver a table so that all rows with the same first column arrive in the same batch.
 
-        Each batch is moved into the job's own inbox and drained before the next, so a replay that
+        Each batch is moved into the job's own inbox and drained before the next, so a job that
         stops goes on where it was.
         """
-        spark, inbox = self.store.spark, f"{self._home.path}/inbox"
+        spark, folder, inbox = self.store.spark, self._stage(table, data_dir), f"{self._home.path}/inbox"
         files.make_folder(spark, inbox)
-        stream = self._stream(table, inbox, **SUBFOLDERS)
-        if not self._staged.exists():
-            rows = read_table(spark, data_dir, table).select(*stream.columns)
-            self._staged.replace(in_batches(rows, stream.columns[0]), partition_by=[BATCH])
-        (folder,) = self._staged.folders()
-        waiting = files.list_names(spark, folder)
+        stream, waiting = self._stream(table, inbox, **SUBFOLDERS), files.list_names(spark, folder)
         for batch in waiting:
             files.move(spark, f"{folder}/{batch}", f"{inbox}/{batch}")
             self.drain(stream)
@@ -84,6 +78,14 @@ class StreamJob:
     def _staged(self) -> Table:
         return self._home.table("staged")
 
+    def _stage(self, table: str, data_dir: str) -> str:
+        """The folder of a copy of the table, made once, with a subfolder per batch."""
+        if not self._staged.exists():
+            columns = StructType.fromDDL(SCHEMAS[table]).names
+            rows = read_table(self.store.spark, data_dir, table).select(*columns)
+            self._staged.replace(in_batches(rows, columns[0]), partition_by=[BATCH])
+        return self._staged.folders()[0]
+
     def _handle(self, batch: DataFrame, batch_id: int | None) -> None:
         with scratch_scope():
             self.handle(batch, batch_id)

@@ -13,6 +13,7 @@ from cohortpay.operators.deliveries import LINE, Deliveries, accepted, rejected
 from cohortpay.operators.imputation import without_nan
 from cohortpay.operators.joins import narrow_to
 from cohortpay.operators.series import paid_rows, summarize_series, yearly_means
+from cohortpay.session import run_concurrently
 from cohortpay.sources.folders import CSV_FILES, located_lines, number_lines
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.store import Store
@@ -32,15 +33,18 @@ def stream_salary_file_ingest(
 
     def ingest(lines: DataFrame, batch_id: int | None) -> None:
         checked = Deliveries.parse(number_lines(lines) if inbox else lines).checked()
-        store.table("salaries").append(accepted(checked), batch_id)
-        store.table("rejected_lines").append(rejected(checked), batch_id)
+        run_concurrently(
+            spark,
+            lambda: store.table("salaries").append(accepted(checked), batch_id),
+            lambda: store.table("rejected_lines").append(rejected(checked), batch_id),
+        )
 
     job = StreamJob(store, "file_ingest", ingest)
     if inbox:
         reader = spark.readStream.options(**CSV_FILES, **NEVER_TOO_OLD, maxBytesPerTrigger=BYTES_PER_BATCH)
         job.drain(located_lines(reader.text(str(inbox))))
     else:
-        job.replay("salary_lines", data_dir)
+        job.feed_in_groups("salary_lines", data_dir)
     return store.table("salaries").read().select(*LINE, *DATA_COLUMNS)
 
 

@@ -125,6 +125,13 @@ def test_ranking_scans_once_and_trims_regions_before_shuffling(spark, data_dir):
     assert "Join" not in plan
 
 
+def test_a_named_region_and_the_five_needed_columns_reach_the_scan(spark, data_dir, capsys):
+    reports.top_specialties_by_year(spark, data_dir, region="North").explain("formatted")
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if ": " in line)
+    assert "EqualTo(object_name,North)" in described["PushedFilters"]
+    assert described["ReadSchema"].count(":") == 5
+
+
 def test_quartiles_are_within_their_rank_error(spark, folder):
     salaries = np.random.default_rng(0).lognormal(11, 0.5, 30_000)
     write_graduates(folder, [("R", None, None, 2020, salary) for salary in [*salaries, math.nan, None]])
