@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortpay.operators.joins import join_lookup
 from cohortpay.sources.scratch import materialize
 
 # Up to this limit Spark trims each group within every input partition before it shuffles.
@@ -32,8 +33,7 @@ def number_runs(rows: DataFrame, by: Sequence[str], run: str, name: str) -> Data
     runs = placed.groupBy(*by, run).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
     shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
-    # Once stored, the shifts have a known size, and Spark leaves the rows in place if they are small.
-    shifted = placed.join(materialize(shifts, "shifts"), [*by, run])
+    shifted = join_lookup(placed, materialize(shifts, "shifts"), [*by, run], spread_by=["_place"])
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name)).drop(run)
 
 
