@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cohortpay.llm.ragged import from_binary, offsets_of, ranges, to_binary
 
@@ -27,6 +27,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, models.BPE):
+            # No piece is asked twice, and the library's cache would outlive the task in a reused worker.
+            self._tokenizer.model._resize_cache(0)
         self._by_word = _ends_tokens_with_words(self._tokenizer)
         self._forget()
 
