@@ -27,6 +27,10 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def can_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -43,9 +47,9 @@ def join_lookup(
     should tell its rows apart, and a lookup row is copied only to the salts that need it.
     """
     size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= BROADCAST_BYTES:
+    if can_broadcast(size):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     needed = salted.select(*keys, SALT).distinct()
     copies = needed.join(lookup.hint("merge"), list(keys))
@@ -57,6 +61,6 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     This only saves work: when ``wanted`` is too large to broadcast, all rows are returned.
     """
-    if measure_bytes(wanted) > BROADCAST_BYTES:
+    if not can_broadcast(measure_bytes(wanted)):
         return rows
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortpay.operators.joins import join_lookup
-from cohortpay.sources.scratch import materialize
+from cohortpay.operators.joins import can_broadcast, join_lookup, row_bytes
+from cohortpay.sources.scratch import materialize, materialize_with_totals
 
 # Up to this limit Spark trims each group within every input partition before it shuffles.
 WINDOW_LIMIT = 1000
@@ -29,11 +29,15 @@ def number_runs(rows: DataFrame, by: Sequence[str], run: str, name: str) -> Data
     The column ``run`` orders the runs of a group and is dropped. A row's position is its place in
     its run plus the group's rows in earlier runs, so the window sees one row per run.
     """
-    placed = with_row_key(rows, "_place")
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    placed, size = materialize_with_totals(placed, "keyed", row_bytes(placed.select(*by, run, "_place")))
     runs = placed.groupBy(*by, run).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(run))
     shifts = runs.select(*by, run, (rows_so_far - F.col("_last")).alias("_shift"))
-    shifted = join_lookup(placed, materialize(shifts, "shifts"), [*by, run], spread_by=["_place"])
+    # There are no more runs than rows, so they need measuring only when the rows are many.
+    if not can_broadcast(size):
+        shifts, size = materialize_with_totals(shifts, "shifts", row_bytes(shifts))
+    shifted = join_lookup(placed, shifts, [*by, run], spread_by=["_place"], lookup_bytes=size)
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name)).drop(run)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortpay.columns import PROGRAMME, YEAR
 from cohortpay.functions.conditions import all_present
 from cohortpay.functions.labels import programme_label
+from cohortpay.operators.joins import join_lookup
 from cohortpay.operators.ordering import WINDOW_LIMIT, top_per_group
 from cohortpay.sources.scratch import materialize
 
@@ -44,8 +45,8 @@ def leaders(series: DataFrame, contest: Contest, top_n: int = TOP_N) -> DataFram
     if top_n <= WINDOW_LIMIT:
         top = top.withColumn("_latest", F.max("last_year").over(Window.partitionBy(*scope)))
     else:
-        first = top.where(F.col("rank") == 1)
-        top = top.join(first.select(*scope, F.col("last_year").alias("_latest")), scope)
+        latest = top.where(F.col("rank") == 1).select(*scope, F.col("last_year").alias("_latest"))
+        top = join_lookup(top, materialize(latest, "latest-years"), scope, spread_by=["rank"])
     return top.where(named & (F.col("last_year") == F.col("_latest"))).drop("_latest")
 
 

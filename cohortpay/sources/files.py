@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)

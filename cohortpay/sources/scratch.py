@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortpay.sources import files
 
@@ -60,3 +61,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(
+    rows: DataFrame, purpose: str, *amounts: Column
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The stored rows, followed by the sum of each of ``amounts``, taken while they are written."""
+    seen = Observation()
+    sums = [F.sum(amount.cast("long")).alias(str(place)) for place, amount in enumerate(amounts)]
+    stored = materialize(rows.observe(seen, *sums), purpose)
+    totals = seen.get
+    return stored, *(totals[str(place)] or 0 for place in range(len(amounts)))

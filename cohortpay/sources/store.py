@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cohortpay.operators.joins import join_lookup
 from cohortpay.sources import files
@@ -24,6 +24,7 @@ from cohortpay.sources.scratch import scratch_folder
 
 COMMIT = "_commit"
 UPSERTS_BEFORE_COMPACTION = 16
+APPENDS_BEFORE_COMPACTION = 32
 
 # Comma CSV with a header that gives back every text unchanged. A null is written as an empty field
 # and an empty text as "". Reading with a null token that never occurs keeps the two apart.
@@ -35,7 +36,7 @@ CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": CSV}
-READ_OPTIONS = {"parquet": {}, "json": {}, "csv": CSV | {"multiLine": "true", "nullValue": "\uffff"}}
+READ_OPTIONS = {"parquet": {}, "json": {}, "csv": CSV | {"nullValue": "\uffff"}}
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,10 @@ class Document:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. In a table with ``keys``, later folders supersede earlier ones by key."""
+    """One version of a table. In a table with ``keys``, later folders supersede earlier ones by key.
+
+    ``notes`` hold what the rows cannot be understood without, such as their scaler, and change with them.
+    """
 
     version: int
     schema: dict
@@ -87,6 +91,7 @@ class Manifest:
     keys: Sequence[str] = ()
     last_batch: int = -1
     folders: Sequence[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -111,21 +116,32 @@ class Table:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
         return self._rows(self._current())
 
+    def notes(self) -> Mapping[str, Any]:
+        """What was stored together with the current rows."""
+        return self._current().notes
+
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` unless it exists."""
         if not self.exists():
             self._commit(rows, Manifest(0, rows.schema.jsonValue()))
 
     def replace(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **notes: Any
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         emptied = Manifest(self._manifests.version(), rows.schema.jsonValue(), file_format, partition_by)
-        return self._rows(self._commit(rows, emptied))
+        return self._rows(self._commit(rows, replace(emptied, notes=notes)))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        manifest = self._add(rows, (), batch_id)
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, order_by: Sequence[str] = (), **notes: Any
+    ) -> DataFrame:
+        """Add ``rows``, and return them as stored.
+
+        Now and then the latest folders are merged, sorted by ``order_by``, so that reads list few of them.
+        """
+        manifest = self._add(rows, (), batch_id, **notes)
+        if len(manifest.folders) > APPENDS_BEFORE_COMPACTION:
+            self._merge_latest(manifest, order_by)
         return self._scan(manifest, manifest.folders[-1:])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
@@ -146,10 +162,25 @@ class Table:
     def _current(self) -> Manifest:
         return Manifest(**self._manifests.read())
 
+    def _merge_latest(self, manifest: Manifest, order_by: Sequence[str]) -> None:
+        """A folder stays while it outweighs all later ones, so a row is rewritten only a few times."""
+        sizes = [files.size_of(self.spark, f"{self.path}/{folder}") for folder in manifest.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._scan(manifest, manifest.folders[kept:])
+        self._commit(
+            rows.orderBy(*order_by) if order_by else rows, replace(manifest, folders=manifest.folders[:kept])
+        )
+
     def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         schema = schema.add(COMMIT, "integer") if manifest.keys else schema
         reader = self.spark.read.format(manifest.file_format).options(**READ_OPTIONS[manifest.file_format])
+        if manifest.file_format == "csv":
+            # Only text can hold a line break, and only files read line by line can be split over tasks.
+            texts = {column.name for column in schema if isinstance(column.dataType, StringType)}
+            reader = reader.option("multiLine", bool(texts - set(manifest.partition_by)))
         rows = reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders])
         return rows.select(*schema.names) if manifest.partition_by else rows
 
@@ -168,14 +199,15 @@ class Table:
             changes = changes.withColumn("_current", F.col(COMMIT) == newest).where("_current")
         return unchanged.select(*bulk.columns).unionByName(changes.select(*bulk.columns)).drop(COMMIT)
 
-    def _add(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None) -> Manifest:
+    def _add(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None, **notes: Any) -> Manifest:
         manifest = self._current() if self.exists() else Manifest(0, rows.schema.jsonValue(), keys=keys)
+        manifest = replace(manifest, notes={**manifest.notes, **notes})
         schema = StructType.fromJson(manifest.schema)
         if manifest.partition_by:
             raise ValueError(f"{self.path} is partitioned and can only be replaced")
         if list(manifest.keys) != list(keys):
             raise ValueError(f"{self.path} is keyed by {list(manifest.keys)}, not by {list(keys)}")
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+        if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         if batch_id is None:
             return self._commit(rows.select(*schema.names), manifest)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_stamp() -> Column:
+    """A hash of the name, size and date of a row's file. A filter on it skips whole files."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def file_stamps(spark: SparkSession, path: str) -> set[int]:
+    """The ``file_stamp`` of every file of a table; none is opened."""
+    return {stamp for (stamp,) in spark.read.format("binaryFile").load(path).select(file_stamp()).collect()}
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few computed figures as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

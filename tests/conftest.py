@@ -15,13 +15,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def all_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir(all_tables):
+    return str(all_tables / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(all_tables):
+    return str(all_tables / "sf0.001")
 
 
 @pytest.fixture

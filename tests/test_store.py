@@ -73,6 +73,24 @@ def test_upserts_supersede_all_rows_of_a_key_across_compactions(spark, table, mo
     assert len(table.folders()) == 2
 
 
+def test_small_appends_are_merged_while_a_large_folder_stays(spark, table, monkeypatch):
+    monkeypatch.setattr(storage, "APPENDS_BEFORE_COMPACTION", 3)
+    table.append(things(spark, *((n, str(n)) for n in range(5000))), note="kept")
+    (large,) = table.folders()
+    for batch_id in (0, 1, 2, 2, 3):
+        table.append(things(spark, (-1 - batch_id, "x")), batch_id, order_by=["key"])
+    assert table.folders()[0] == large and len(table.folders()) == 3
+    assert table.read().count() == 5004 and table.notes() == {"note": "kept"}
+
+
+def test_csv_of_numbers_is_split_on_reading(spark, output_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    rows = session.range(0, 9000, 1, 1).withColumn("split", F.lit("train"))
+    stored = Store(session, output_dir).table("sets").replace(rows, "csv", ["split"])
+    assert stored.count() == 9000 and stored.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     table.append(things(spark, (1, "x")))
     with pytest.raises(ValueError, match="holds"):
