@@ -2,7 +2,7 @@
 
 A job works off the files that have arrived in ``inbox`` and returns its table; run it again, with
 the same ``output_dir``, whenever more have come. Without an inbox it replays the stored table in
-``data_dir``, which builds its table from history.
+``data_dir``, and on later runs the rows that the table has gained. Rows are never taken back.
 
 No row is ever too late, so there are no watermarks. Every write is safe to repeat, so a job that
 stops resumes without losing or doubling rows.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortpay.sources import files
-from cohortpay.sources.batches import BATCH, BATCHES, in_batches
+from cohortpay.sources.batches import BATCH, in_batches
 from cohortpay.sources.scratch import scratch_scope
-from cohortpay.sources.store import Store, Table
-from cohortpay.sources.tables import SCHEMAS, read_table, small_frame, table_path
+from cohortpay.sources.store import Store
+from cohortpay.sources.tables import SCHEMAS, file_stamp, file_stamps, read_table, small_frame, table_path
 
 # A long backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -42,30 +43,20 @@ class StreamJob:
             self._handle(self.query(small_frame(self.store.spark, [], stream.schema.toDDL())), None)
 
     def feed(self, table: str, data_dir: str, inbox: str | None) -> None:
-        """Drain the Parquet files in ``inbox``, which have the schema of ``table``; else that table itself.
-
-        A table is streamed where it lies, unless it has too few files to make batches of.
-        """
+        """Drain the Parquet files in ``inbox`` where they lie; else the rows that ``table`` has gained."""
         if inbox is not None:
-            self.drain(self._stream(table, inbox, **SUBFOLDERS, maxBytesPerTrigger=BYTES_PER_BATCH))
+            self.drain(self._stream(table, inbox, maxBytesPerTrigger=BYTES_PER_BATCH))
             return
-        folder, rows = table_path(data_dir, table), read_table(self.store.spark, data_dir, table)
-        if self._staged.exists() or len(rows.inputFiles()) < BATCHES:
-            folder, rows = self._stage(table, data_dir), self._staged.read()
-        share = min(max(len(rows.inputFiles()) // BATCHES, 1), FILES_PER_BATCH)
-        self.drain(self._stream(table, folder, maxFilesPerTrigger=share))
+        arrived = [self._deliver(batch) for batch in self._stage(table, data_dir)]
+        share = max([1, *(len(files.list_names(self.store.spark, batch)) for batch in arrived)])
+        self.drain(self._stream(table, self._inbox, maxFilesPerTrigger=min(share, FILES_PER_BATCH)))
 
     def feed_in_groups(self, table: str, data_dir: str) -> None:
-        """Deliver a table so that all rows with the same first column arrive in the same batch.
-
-        Each batch is moved into the job's own inbox and drained before the next, so a job that
-        stops goes on where it was.
-        """
-        spark, folder, inbox = self.store.spark, self._stage(table, data_dir), f"{self._home.path}/inbox"
-        files.make_folder(spark, inbox)
-        stream, waiting = self._stream(table, inbox, **SUBFOLDERS), files.list_names(spark, folder)
+        """Deliver what a table has gained so that rows with the same first column arrive together."""
+        waiting = self._stage(table, data_dir)
+        stream = self._stream(table, self._inbox)
         for batch in waiting:
-            files.move(spark, f"{folder}/{batch}", f"{inbox}/{batch}")
+            self._deliver(batch)
             self.drain(stream)
         if not waiting:
             self.drain(stream)
@@ -75,16 +66,44 @@ class StreamJob:
         return self.store.child(f"streams/{self.name}")
 
     @property
-    def _staged(self) -> Table:
-        return self._home.table("staged")
+    def _inbox(self) -> str:
+        return f"{self._home.path}/inbox"
+
+    def _stage(self, table: str, data_dir: str) -> list[str]:
+        """Copy the table's new rows into batches, and name all batches that are yet to be delivered.
 
-    def _stage(self, table: str, data_dir: str) -> str:
-        """The folder of a copy of the table, made once, with a subfolder per batch."""
-        if not self._staged.exists():
+        The document ``sources`` lists the table's files and the finished copies. While files are only
+        added, just those are read. Once one was rewritten, the table is compared with all that came before.
+        """
+        spark, sources = self.store.spark, self._home.document("sources")
+        files.make_folder(spark, self._inbox)
+        known, copies = sources.read() if sources.exists() else ([], [])
+        present = file_stamps(spark, table_path(data_dir, table))
+        if added := present - set(known):
             columns = StructType.fromDDL(SCHEMAS[table]).names
-            rows = read_table(self.store.spark, data_dir, table).select(*columns)
-            self._staged.replace(in_batches(rows, columns[0]), partition_by=[BATCH])
-        return self._staged.folders()[0]
+            rows = read_table(spark, data_dir, table)
+            if present.issuperset(known):
+                rows = rows.where(file_stamp().isin(*added)).select(*columns)
+            else:
+                earlier = spark.read.schema(SCHEMAS[table]).options(**SUBFOLDERS)
+                earlier = earlier.parquet(self._inbox, *self._waiting(copies))
+                rows = rows.where(file_stamp().isin(*present)).select(*columns).exceptAll(earlier)
+            copies.append(f"staged/{uuid.uuid4().hex}")
+            in_batches(rows, columns[0]).write.parquet(self._home.child(copies[-1]).path, partitionBy=BATCH)
+            sources.write([sorted(present), copies])
+        return self._waiting(copies)
+
+    def _waiting(self, copies: list[str]) -> list[str]:
+        folders = (self._home.child(copy).path for copy in copies)
+        return [
+            f"{folder}/{batch}" for folder in folders for batch in files.list_names(self.store.spark, folder)
+        ]
+
+    def _deliver(self, batch: str) -> str:
+        """Move a batch into the job's own inbox. It is thus always either waiting or delivered."""
+        arrived = f"{self._inbox}/{uuid.uuid4().hex}"
+        files.move(self.store.spark, batch, arrived)
+        return arrived
 
     def _handle(self, batch: DataFrame, batch_id: int | None) -> None:
         with scratch_scope():
@@ -92,5 +111,5 @@ class StreamJob:
 
     def _stream(self, table: str, folder: str, **options: object) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[table])
-        reader = self.store.spark.readStream.schema(schema).options(**NEVER_TOO_OLD, **options)
+        reader = self.store.spark.readStream.schema(schema).options(**NEVER_TOO_OLD, **SUBFOLDERS, **options)
         return reader.parquet(str(folder)).select(*schema.names)

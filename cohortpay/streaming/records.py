@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpay.functions.labels import class_name
+from cohortpay.models.registry import Registry
 from cohortpay.operators import records
 from cohortpay.plans.scoring import DEFAULT_MODEL, answer_calls, stored_classifier
 from cohortpay.sources.store import Store
@@ -25,8 +26,11 @@ def stream_prediction_scoring(
     """Classify arriving calls into the log ``predictions``; unusable ones go to ``rejected_requests``.
 
     The log itself tells which ids were seen, so a redelivery is recognised after any length of time.
+    Without ``model_dir`` the first run trains the model, and later runs go on with that one.
     """
     store = Store.at(spark, output_dir)
+    if model_dir is None and Registry(store).find(model_name):
+        model_dir = store.path
     classifier, _ = stored_classifier(store, data_dir, model_name, model_dir)
 
     def score(calls: DataFrame, _: int | None) -> None:

@@ -11,7 +11,7 @@ from cohortpay.operators import forecast, profiling, ranking
 from cohortpay.operators.cleaning import record_columns
 from cohortpay.operators.deliveries import LINE, Deliveries, accepted, rejected
 from cohortpay.operators.imputation import without_nan
-from cohortpay.operators.joins import narrow_to
+from cohortpay.operators.joins import join_lookup, narrow_to
 from cohortpay.operators.series import paid_rows, summarize_series, yearly_means
 from cohortpay.session import run_concurrently
 from cohortpay.sources.folders import CSV_FILES, located_lines, number_lines
@@ -99,7 +99,7 @@ def stream_top_specialties(
     """Keep each region's best-paid programmes of its latest year current in ``top_specialties``.
 
     A leader's mean can fall, so the means of all contenders are stored. A region's latest year only
-    moves forward, so earlier years are neither stored nor ranked.
+    moves forward, so earlier years are not stored. A batch ranks only the regions that it changes.
     """
     store = Store.at(spark, output_dir)
     years, means, top = map(store.table, ("latest_years", "contender_means", "top_specialties"))
@@ -109,15 +109,18 @@ def stream_top_specialties(
 
     def rerank(changed: DataFrame, batch_id: int | None) -> None:
         changed = materialize(changed, "changed-means")
-        known = changed.select("region", YEAR)
-        known = known.unionByName(years.read()) if years.exists() else known
+        reported = changed.select("region", YEAR).distinct()
+        known = reported.unionByName(years.read()) if years.exists() else reported
         latest = years.replace(known.groupBy("region").agg(F.max(YEAR).alias(YEAR)))
         means.upsert(narrow_to(changed, latest), MEAN_KEY, batch_id)
-        contenders = narrow_to(means.read(), latest).withColumns(
-            {"last_year": F.col(YEAR), "last_salary": F.col("salary")}
-        )
+        touched = materialize(latest.join(reported, ["region", YEAR], "left_semi"), "touched-regions")
+        contenders = join_lookup(means.read(), touched, ["region", YEAR], spread_by=SERIES, how="left_semi")
+        contenders = contenders.withColumns({"last_year": F.col(YEAR), "last_salary": F.col("salary")})
         ranked = ranking.top_programmes(contenders, top_n)
-        top.replace(ranked.select("region", "rank", "specialty", "university", YEAR, "salary"))
+        ranked = ranked.select("region", "rank", "specialty", "university", YEAR, "salary")
+        if top.exists():
+            ranked = ranked.unionByName(top.read().join(touched, "region", "left_anti"))
+        top.replace(ranked)
 
     StreamJob(store, "top_specialties", rerank, running_means, "update").feed("graduates", data_dir, inbox)
     return top.read()

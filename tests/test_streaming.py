@@ -1,5 +1,6 @@
 import math
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -69,13 +70,50 @@ def test_scoring_stopped_within_a_batch_logs_each_call_once(small_data_dir, stop
     assert_matches_sql(parsed, records_sql.SCORED_LOG_WITH_ARRAYS, small_data_dir)
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, small_data_dir, folder, output_dir):
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (salaries.stream_salary_file_ingest, "salary_lines", salaries_sql.STREAM_SALARY_FILE_INGEST),
+        (salaries.stream_deduplicate_graduates, "graduates", salaries_sql.STREAM_DEDUPLICATE_GRADUATES),
+        (salaries.stream_missing_profile, "graduates", salaries_sql.STREAM_MISSING_PROFILE),
+        (salaries.stream_top_specialties, "graduates", salaries_sql.STREAM_TOP_SPECIALTIES),
+        (salaries.stream_salary_forecast, "graduates", salaries_sql.STREAM_SALARY_FORECAST),
+        (records.stream_prediction_scoring, "predict_requests", records_sql.SCORED_LOG_WITH_ARRAYS),
+        (records.stream_prediction_hourly, "predictions", records_sql.STREAM_PREDICTION_HOURLY),
+        (records.stream_metric_history, "metric_posts", records_sql.STREAM_METRIC_HISTORY),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_rows_added_to_a_table_of_one_file_count_on_a_rerun(
+    spark, small_data_dir, folder, output_dir, job, table, sql
+):
+    for name in ("sample_features", "sample_labels"):
+        shutil.copy(f"{small_data_dir}/{name}.parquet", folder)
+    rows = spark.read.parquet(f"{small_data_dir}/{table}.parquet")
+    first = (F.hash(rows[0]) < 0) | (rows[0] == rows.first()[0])
+    for part in (rows.where(first), rows.where(~first)):
+        assert not part.isEmpty()
+        part.coalesce(1).write.parquet(f"{folder}/{table}.parquet", mode="append")
+        result = job(spark, folder, output_dir)
+    if "input_features" in result.columns:
+        result = result.withColumn("input_features", F.from_json("input_features", "array<double>"))
+    assert_matches_sql(result, sql, small_data_dir)
+
+
+def test_a_rewritten_table_delivers_only_the_rows_that_it_gained(spark, folder, output_dir):
+    for count in (20, 50, 50):
+        write_graduates(folder, [("R", "U", "S", 2020, 1.0)] * count)
+        assert set(
+            tuples(salaries.stream_missing_profile(spark, folder, output_dir), "row_count")
+        ) == {(count,)}
+
+
+def test_a_partitioned_table_is_replayed_in_several_batches(spark, small_data_dir, folder, output_dir):
     extract = spark.read.parquet(f"{small_data_dir}/graduates.parquet")
     extract.write.partitionBy("gender").parquet(f"{folder}/graduates.parquet")
     profile = salaries.stream_missing_profile(spark, folder, output_dir)
     assert_matches_sql(profile, salaries_sql.STREAM_MISSING_PROFILE, small_data_dir)
-    home = Path(output_dir, "streams", "missing_profile")
-    assert os.listdir(home) == ["checkpoint"] and (home / "checkpoint" / "commits" / "2").exists()
+    assert Path(output_dir, "streams", "missing_profile", "checkpoint", "commits", "2").exists()
 
 
 def test_csv_files_are_picked_up_once_however_old_their_date(spark, folder, output_dir):
