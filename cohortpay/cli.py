@@ -14,6 +14,7 @@ from cohortpay.plans import (
     classifiers,
     cleaning,
     deliveries,
+    extracts,
     forecasts,
     publishing,
     records,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     forecasts,
     requests,
     deliveries,
+    extracts,
     publishing,
     cleaning,
     training_sets,

@@ -28,11 +28,12 @@ from cohortpay.functions.barrier import evaluate_once
 from cohortpay.functions.conditions import any_of, count_true
 from cohortpay.functions.delimited import field_value, has_open_quote, split_fields, strip_line, unquote
 from cohortpay.functions.numbers import DECIMAL, INTEGER, parse_number, parse_year, percent
-from cohortpay.operators.joins import join_lookup
-from cohortpay.sources.scratch import materialize
+from cohortpay.operators.joins import join_lookup, row_bytes
+from cohortpay.sources.scratch import materialize, materialize_with_totals
 
 LINE = ("file_name", "line_no")
 EXTRA_COLUMNS = "extra_columns"
+YEAR_TEXT = "year_as_written"
 # A column has the last of these types that any of its fields needs.
 TYPES = ("empty", "integer", "double", "string")
 MAX_COLUMNS = 10_000
@@ -49,18 +50,23 @@ class Deliveries:
 
     @classmethod
     def parse(cls, salary_lines: DataFrame) -> Deliveries:
-        """Bind each line's fields to columns by name, and give the line a ``status``."""
+        """Bind each line's fields to columns by name, and give the line a ``status``.
+
+        Lines may be whole records from ``join_quoted_lines``, whose ``line_count`` is then kept.
+        """
         stripped = salary_lines.withColumn("text", strip_line(F.col("line")))
-        headers = materialize(_headers(stripped), "headers")
-        bound = join_lookup(stripped, headers.drop("names"), ["file_name"], spread_by=["line_no"])
+        headers = _headers(stripped)
+        headers, size = materialize_with_totals(headers, "headers", row_bytes(headers.drop("names")))
+        bound = join_lookup(
+            stripped, headers.drop("names"), ["file_name"], spread_by=["line_no"], lookup_bytes=size
+        )
         data = bound.where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
-        return cls(headers, _typed(data))
+        return cls(headers, _typed(data, [name for name in (*LINE, "line_count") if name in data.columns]))
 
     def checked(self) -> DataFrame:
         """The lines with their status and values, parsed once; only a rejected line keeps its text."""
-        rejected_text = F.when(F.col("status") != "ok", F.col("line")).alias("line")
-        columns = [*LINE, "status", *DATA_COLUMNS, EXTRA_COLUMNS, rejected_text]
-        return materialize(self.lines.select(*columns), "lines")
+        rejected_text = F.when(F.col("status") != "ok", F.col("line"))
+        return materialize(self.lines.drop("fields").withColumn("line", rejected_text), "lines")
 
     def column_types(self) -> DataFrame:
         """Each file's columns with their first ``position``, from 1, and the type their fields need."""
@@ -101,18 +107,19 @@ class Deliveries:
     def extract_as_delivered(self, checked: DataFrame) -> DataFrame:
         """The accepted lines as an extract with just the columns that some header names.
 
-        An unknown column is a double if its fields are numbers in every file, and text otherwise.
+        The year stays as written. An unknown column is a double if its fields are numbers in every
+        file, and text otherwise.
         """
         textual = F.bool_or(F.col("inferred_type") == "string")
         is_text = dict(self.column_types().groupBy("column_name").agg(textual).take(MAX_COLUMNS + 1))
         if len(is_text) > MAX_COLUMNS:
             raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
         unknown = [
-            (_extra(name) if is_text[name] else parse_number(_extra(name))).alias(alias)
+            typed_column(name, is_text[name]).alias(alias)
             for name, alias in safe_names(sorted(set(is_text) - set(DATA_COLUMNS))).items()
         ]
         known = [name for name in DATA_COLUMNS if name in is_text]
-        return accepted(checked).select(_line_id(), *known, *unknown)
+        return accepted(checked).withColumn(YEAR, F.col(YEAR_TEXT)).select(_line_id(), *known, *unknown)
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -123,6 +130,14 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") != "ok").select(*LINE, "status", "line")
 
 
+def typed_column(name: str, is_text: bool) -> Column:
+    """The values that accepted lines have under a header name. Only an unknown column needs ``is_text``."""
+    if name in DATA_COLUMNS:
+        return F.col(name)
+    text = F.try_element_at(EXTRA_COLUMNS, F.lit(name))
+    return text if is_text else parse_number(text)
+
+
 def as_extract(accepted_lines: DataFrame) -> DataFrame:
     """Accepted lines as an extract of the fifteen data columns, with ``file:line`` as the row id."""
     return accepted_lines.select(_line_id(), *DATA_COLUMNS)
@@ -156,18 +171,17 @@ def _line_id() -> Column:
     return F.concat_ws(":", *LINE).alias(ROW_ID)
 
 
-def _extra(name: str) -> Column:
-    return F.try_element_at(EXTRA_COLUMNS, F.lit(name))
-
-
 def _headers(stripped: DataFrame) -> DataFrame:
     """Each file's header, and the index of every column in it; nulls for a file of empty lines."""
     line_no = F.when(F.col("text") != "", F.col("line_no"))
     names = F.col("names")
-    first_lines = stripped.groupBy("file_name").agg(
-        F.min(line_no).alias("header_line"),
-        F.transform(split_fields(F.min_by("text", line_no)), unquote).alias("names"),
-    )
+    # Carrying the text through the aggregate would sort every line. The headers are fetched by number.
+    firsts = stripped.groupBy("file_name").agg(F.min(line_no).alias("line_no"))
+    firsts, size = materialize_with_totals(firsts, "first-lines", row_bytes(firsts))
+    found = join_lookup(stripped, firsts, LINE, spread_by=["line_no"], how="left_semi", lookup_bytes=size)
+    found = found.select(*LINE, F.transform(split_fields(F.col("text")), unquote).alias("names"))
+    first_lines = found.unionByName(firsts.where(F.isnull("line_no")), allowMissingColumns=True)
+    first_lines = first_lines.withColumnRenamed("line_no", "header_line")
     known = F.array(*map(F.lit, DATA_COLUMNS))
 
     def indexes(wanted: Column) -> Column:
@@ -183,7 +197,7 @@ def _headers(stripped: DataFrame) -> DataFrame:
     )
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame, kept: Iterable[str]) -> DataFrame:
     """Split lines into ``fields`` and read their values, which are null unless the status is ``ok``."""
 
     def field(name: str) -> Column:
@@ -206,7 +220,8 @@ def _typed(lines: DataFrame) -> DataFrame:
         YEAR: parse_year(field(YEAR)),
         **numbers,
         EXTRA_COLUMNS: F.map_from_arrays("extra_names", extra_values),
+        YEAR_TEXT: field(YEAR),
     }
     good = F.col("status") == "ok"
     shown = [F.when(good, value).alias(name) for name, value in values.items()]
-    return read.withColumn("status", evaluate_once(status)).select(*LINE, "status", *shown, "line", "fields")
+    return read.withColumn("status", evaluate_once(status)).select(*kept, "status", *shown, "line", "fields")

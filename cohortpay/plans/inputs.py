@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortpay.operators.deliveries import Deliveries, rejected
+from cohortpay.operators.deliveries import LINE, Deliveries, rejected
+from cohortpay.operators.quoting import join_quoted_lines
 from cohortpay.operators.samples import dataset, is_complete
+from cohortpay.sources import files
 from cohortpay.sources.folders import read_csv_lines, read_salary_lines
 from cohortpay.sources.scratch import materialize
-from cohortpay.sources.tables import has_table, read_table
-
-log = logging.getLogger(__name__)
+from cohortpay.sources.tables import has_table, read_table, table_path
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
@@ -20,18 +18,31 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``graduates`` if the folder has one, else the readable lines of its semicolon CSV files."""
+    """The table ``graduates`` if the folder has one, else the records of its semicolon CSV files.
+
+    An unreadable record is an error, since a report without it would be wrong unnoticed.
+    """
     if has_table(spark, data_dir, "graduates"):
         return read_table(spark, data_dir, "graduates")
-    deliveries = Deliveries.parse(read_csv_lines(spark, data_dir))
+    deliveries = Deliveries.parse(join_quoted_lines(read_csv_lines(spark, data_dir)))
     if deliveries.headers.isEmpty():
         raise FileNotFoundError(f"{data_dir} holds neither graduates.parquet nor CSV files")
     checked = deliveries.checked()
-    if skipped := rejected(checked).count():
-        log.warning("skipping %d unreadable lines in %s; salary_csv_ingest lists them", skipped, data_dir)
+    if unreadable := rejected(checked).count():
+        file_name, line_no, status, _ = rejected(checked).orderBy(*LINE).first()
+        raise ValueError(
+            f"{data_dir} holds {unreadable} unreadable records, the first at {file_name}:{line_no} "
+            f"({status}); salary_extract_load lists them all"
+        )
     return deliveries.extract_as_delivered(checked)
 
 
+def sample_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Where ``read_samples`` finds features and labels, to be recorded with a model."""
+    folder = files.qualified(spark, str(data_dir))
+    return {f"{kind}_path": table_path(folder, f"sample_{kind}") for kind in ("features", "labels")}
+
+
 def read_samples(spark: SparkSession, data_dir: str, *sets: str) -> DataFrame:
     """The complete, labelled samples of the named sets, joined once and stored."""
     features = dataset(read_table(spark, data_dir, "sample_features"), *sets)

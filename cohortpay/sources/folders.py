@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpay.operators.ordering import number_runs
+from cohortpay.sources import files
 from cohortpay.sources.tables import has_table, read_table, table_path
 
 CSV_FILES = {"lineSep": "\n", "pathGlobFilter": "*.csv"}
 
 
-def _file_name() -> Column:
-    """The name of a row's file. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _file_name(part: str = "file_name") -> Column:
+    """The name or the ``file_path`` of a row's file. Spark reports them percent-encoded."""
+    return F.url_decode(F.replace(F.col(f"_metadata.{part}"), F.lit("+"), F.lit("%2B")))
 
 
-def located_lines(text: DataFrame) -> DataFrame:
+def located_lines(text: DataFrame, name: Column | None = None) -> DataFrame:
     """A scan of text files as ``file_name``, ``line`` and the ``block`` of the file that holds it."""
-    block = F.col("_metadata.file_block_start")
-    return text.select(_file_name().alias("file_name"), block.alias("block"), F.col("value").alias("line"))
+    name, block = _file_name() if name is None else name, F.col("_metadata.file_block_start")
+    return text.select(name.alias("file_name"), block.alias("block"), F.col("value").alias("line"))
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -38,6 +39,17 @@ def read_salary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_lines(spark, data_dir)
 
 
+def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``extract_lines``, else the lines of all ``*.csv`` files below the folder, by their paths."""
+    if has_table(spark, data_dir, "extract_lines"):
+        return read_table(spark, data_dir, "extract_lines")
+    folder = files.qualified(spark, str(data_dir))
+    text = spark.read.options(**CSV_FILES, recursiveFileLookup=True).text(folder)
+    return number_lines(
+        located_lines(text, F.substr(_file_name("file_path"), F.lit(len(folder.rstrip("/")) + 2)))
+    )
+
+
 def deliveries_fingerprint(spark: SparkSession, data_dir: str) -> int | None:
     """A hash of the names, sizes and dates of the files behind ``read_salary_lines``; none is opened."""
     listing = spark.read.format("binaryFile")
