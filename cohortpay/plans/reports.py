@@ -17,8 +17,6 @@ from cohortpay.operators.ranking import MIN_YEARS, TOP_N
 from cohortpay.operators.series import paid_rows, report_rows, series_of, summarize_series, yearly_means
 from cohortpay.plans.inputs import read_extract
 
-# The heat maps' default columns. Year 0 collects the records whose year is unreadable.
-MATRIX_YEARS = (0, *range(2017, 2024))
 QUARTILE_ACCURACY = 1000
 # A distinct-count sketch has 2**12 registers, for a standard error of 1.6%.
 SKETCH_BITS = 12
@@ -46,9 +44,9 @@ def top_specialties_matrix(
     *,
     top_n: int = TOP_N,
     region: str | None = None,
-    years: Sequence[int] | None = MATRIX_YEARS,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """A heat map of each region's best-paid programmes; ``years=None`` shows every year present."""
+    """A heat map of each region's best-paid programmes, in the given ``years`` or in all present."""
     ranked = ranking.top_programmes(series_of(_paid(spark, data_dir, region=region)), top_n)
     return ranking.programme_matrix(ranked, years)
 
@@ -74,15 +72,15 @@ def top_regions_matrix(
     top_n: int = TOP_N,
     university: str | None = None,
     specialty: str | None = None,
-    years: Sequence[int] | None = MATRIX_YEARS,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """A heat map of each programme's best-paying regions; ``years=None`` shows every year present."""
+    """A heat map of each programme's best-paying regions, in the given ``years`` or in all present."""
     series = series_of(_paid(spark, data_dir, university=university, specialty=specialty))
     return ranking.region_matrix(ranking.top_regions(series, top_n), years)
 
 
 def region_year_matrix(
-    spark: SparkSession, data_dir: str, *, label: str = "region", years: Sequence[int] | None = MATRIX_YEARS
+    spark: SparkSession, data_dir: str, *, label: str = "region", years: Sequence[int] | None = None
 ) -> DataFrame:
     """A heat map of the mean salary by year for every region, or for every value of another column."""
     yearly = yearly_means(_paid(spark, data_dir).where(all_present([label])), [label])

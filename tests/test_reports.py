@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cohortpay.plans import reports, reports_sql
+from cohortpay.plans import dashboards, reports, reports_sql
 from tests.support import assert_matches_sql, physical_plan, run_sql, tuples, write_graduates
 
 SAMPLE = [
@@ -21,10 +21,10 @@ SAMPLE = [
     "job",
     [
         reports.top_specialties_by_year,
-        reports.top_specialties_matrix,
+        dashboards.top_specialties_matrix,
         reports.top_regions_by_year,
-        reports.top_regions_matrix,
-        reports.region_year_matrix,
+        dashboards.top_regions_matrix,
+        dashboards.region_year_matrix,
         reports.yearly_salary_means,
         reports.available_filters,
         reports.list_regions,
@@ -89,6 +89,21 @@ def test_a_matrix_without_a_year_list_shows_the_years_present(spark, folder):
     assert sorted(tuples(by_specialty)) == [("Maths", None, 950.0), ("Physics", None, 750.0)]
 
 
+@pytest.mark.parametrize(
+    "job", [reports.top_specialties_matrix, reports.top_regions_matrix, reports.region_year_matrix]
+)
+def test_a_new_year_gets_its_column_by_default(spark, folder, job):
+    write_graduates(folder, [("R", "U", "S", 2023, 1.0), ("R", "U", "S", 2024, 2.0)])
+    assert tuples(job(spark, folder), "y2023", "y2024") == [(1.0, 2.0)]
+
+
+def test_yearly_means_count_repeats_and_unreadable_years(spark, folder):
+    paid = [(2022, 10.0), ("2022.5", 10.0), (2022, 40.0), ("soon", 7.0), (2023, math.nan)]
+    write_graduates(folder, [*(("R", "U", "S", *row) for row in paid), ("R", None, "S", 2023, 1.0)])
+    means = tuples(reports.yearly_salary_means(spark, folder).drop("region", "university", "specialty"))
+    assert sorted(means) == [(0, 7.0, 1, 2, False), (2022, 20.0, 3, 2, True)]
+
+
 def test_filters_sort_names_by_code_point_and_years_by_value(spark, folder):
     names = ["", " ", "Z", "a", "\uff5e", "\U0001f600"]
     years = ["999", " 2021 ", "2021.7", "1e3", "2020 or so", "-5"]
