@@ -58,9 +58,9 @@ def history_points() -> Column:
     return F.transform("history", lambda mean: _point(mean[YEAR], mean["salary"], "history", no_bound))
 
 
-def forecast_points(first_step: Column, last_step: Column) -> Column:
-    """Chart points, with bounds, from ``first_step`` to ``last_step`` years after the latest year."""
-    years = F.sequence(F.col("last_year") + first_step, F.col("last_year") + last_step)
+def forecast_points(years_ahead: Column) -> Column:
+    """Chart points, with bounds, for the years after the latest. They have the type of ``years_ahead``."""
+    years = F.sequence(F.col("last_year") + 1, F.col("last_year") + years_ahead)
     return F.transform(years, lambda year: _point(year, trend_at(year), "forecast", trend_at(year)))
 
 
@@ -76,7 +76,7 @@ def _point(year: Column, salary: Column, kind: str, band_centre: Column) -> Colu
 
 def forecast_table(series: DataFrame, years_ahead: int = YEARS_AHEAD) -> DataFrame:
     """History and forecast of every series with two years or more, in order of series and year."""
-    points = F.concat(history_points(), forecast_points(F.lit(1), check_horizon(years_ahead)))
+    points = F.concat(history_points(), forecast_points(check_horizon(years_ahead)))
     # Sorting before the points are unpacked moves each series' long names once, not once a year.
     return series.where(F.col("year_count") > 1).orderBy(*SERIES).select(*SERIES, F.inline(points))
 

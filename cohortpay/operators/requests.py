@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortpay.columns import SERIES
 from cohortpay.functions.conditions import all_present
-from cohortpay.operators import forecast, ranking
+from cohortpay.operators import facets, forecast, ranking
 from cohortpay.operators.joins import join_lookup, narrow_to
 from cohortpay.operators.series import series_of
 from cohortpay.sources.scratch import materialize
 
-FORECAST_YEARS_PER_DOCUMENT = 10_000
+# A document is built in one task, at about 130 bytes a year.
+DOCUMENT_YEARS = 500_000
 
 
 def requests_for(requests: DataFrame, report: str) -> DataFrame:
@@ -69,18 +70,38 @@ def answer_forecasts(requests: DataFrame, paid: DataFrame) -> DataFrame:
     return answers.withColumn("status", F.when(valid, forecast.forecast_status()).otherwise("rejected"))
 
 
-def forecast_documents(answers: DataFrame) -> DataFrame:
-    """One nested, chart-ready document per successful answer.
+def forecast_documents(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One nested, chart-ready document per successful answer, and the answers too long to be a document."""
+    horizon = F.col("years_ahead")
+    figures = ["request_id", *SERIES, horizon, *forecast.forecast_figures(horizon)]
+    points = F.concat(forecast.history_points(), forecast.forecast_points(horizon.cast("long")))
+    successful, fits = answers.where(F.col("status") == "ok"), horizon <= DOCUMENT_YEARS
+    documents = successful.where(fits).select(*figures, points.alias("points"))
+    return documents, successful.where(~fits).select(*figures)
 
-    A horizon too long for one row continues in further documents, told apart by ``page``.
+
+def answer_filters(requests: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists of each answer, a row per value, and each request with its ``answer_id``.
+
+    Requests for the same university share an answer, so a list is made once however often it is asked for.
     """
-    horizon, start = F.col("years_ahead"), F.col("first_step")
-    starts = F.sequence(F.lit(1), horizon, F.lit(FORECAST_YEARS_PER_DOCUMENT))
-    pages = answers.where(F.col("status") == "ok").select(
-        "*", F.posexplode(starts).alias("page", "first_step")
-    )
-    ahead = forecast.forecast_points(start, F.least(horizon, start + FORECAST_YEARS_PER_DOCUMENT - 1))
-    points = F.when(start == 1, F.concat(forecast.history_points(), ahead)).otherwise(ahead)
-    return pages.select(
-        "request_id", *SERIES, horizon, *forecast.forecast_figures(horizon), "page", points.alias("points")
+    # In a struct, the null that asks for every list joins like any name.
+    asked = F.struct("university").alias("asked")
+    shared = requests.groupBy(asked).agg(
+        F.min("request_id").alias("answer_id"), F.count("*").alias("requests")
     )
+    shared = materialize(shared, "answers")
+
+    own = facets.specialty_lists(narrow_to(rows, shared.select("asked.university")))
+    own = own.withColumnRenamed("specialty", "value").withColumn("filter_name", F.lit("specialties"))
+    values = own.unionByName(facets.filter_values(rows), allowMissingColumns=True).select("*", asked)
+    listed = materialize(join_lookup(values, shared, ["asked"], spread_by=["value"]), "lists")
+
+    names = F.when(
+        F.isnull("asked.university"), F.lit(list(facets.FILTERS))
+    ).otherwise(F.lit(["specialties"]))
+    due = shared.select("answer_id", "asked.university", "requests", F.explode(names).alias("filter_name"))
+    empty = due.join(listed.where("position = 1"), ["answer_id", "filter_name"], "left_anti")
+    answers = listed.unionByName(empty.withColumn("position", F.lit(0)), allowMissingColumns=True)
+    assigned = join_lookup(requests.select("request_id", asked), shared, ["asked"], spread_by=["request_id"])
+    return answers.select(*due.columns, "position", "value"), assigned.select("request_id", "answer_id")

@@ -13,6 +13,7 @@ from cohortpay.operators.ordering import top_per_group
 from cohortpay.operators.ranking import TOP_N, top_programmes
 from cohortpay.operators.series import paid_rows, series_of, yearly_means
 from cohortpay.plans.inputs import read_extract
+from cohortpay.sources.tables import small_frame
 
 
 def _series_rows(spark: SparkSession, data_dir: str, **wanted: str | None) -> DataFrame:
@@ -49,9 +50,17 @@ def salary_forecast_summary(
     university: str | None = None,
     specialty: str | None = None,
 ) -> DataFrame:
-    """Each series' expected growth and quality of fit, or the reason why it has no forecast."""
-    rows = _series_rows(spark, data_dir, region=region, university=university, specialty=specialty)
-    series = series_of(rows).withColumn("status", forecast.forecast_status())
+    """Each series' expected growth and quality of fit, or the reason why it has no forecast.
+
+    A series that is named in full always gets its row, with the status ``no_data`` if it has no salary.
+    """
+    series = series_of(
+        _series_rows(spark, data_dir, region=region, university=university, specialty=specialty)
+    )
+    if None not in (named := (region, university, specialty)):
+        asked = small_frame(spark, [named], ", ".join(f"{name} string" for name in SERIES))
+        series = asked.join(series, list(SERIES), "left")
+    series = series.withColumn("status", forecast.forecast_status())
     return series.select(*SERIES, "status", *forecast.forecast_figures(check_horizon(years_ahead)))
 
 

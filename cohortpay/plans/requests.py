@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cohortpay.operators.forecast import forecast_figures
 from cohortpay.operators.ranking import PROGRAMMES_IN_REGION, REGIONS_OF_PROGRAMME, Contest
 from cohortpay.operators.requests import (
+    answer_filters,
     answer_forecasts,
     answer_rankings,
     forecast_documents,
     is_answerable,
     requests_for,
 )
-from cohortpay.operators.series import paid_rows
+from cohortpay.operators.series import paid_rows, report_rows
 from cohortpay.plans.inputs import read_extract
 from cohortpay.sources.store import Store
 from cohortpay.sources.tables import read_table
@@ -49,8 +50,25 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str, output_dir: str
     """Answer each forecast request, or say why it has no forecast.
 
     The successful answers are also written, with their chart points, to the JSON table ``forecast_answers``.
+    One whose horizon no document can hold goes, without its points, to ``oversized_forecast_answers``.
     """
     requests = requests_for(read_table(spark, data_dir, "report_requests"), "forecast")
     answers = answer_forecasts(requests, paid_rows(read_extract(spark, data_dir)))
-    Store.at(spark, output_dir).table("forecast_answers").replace(forecast_documents(answers), "json")
+    store, (documents, oversized) = Store.at(spark, output_dir), forecast_documents(answers)
+    store.table("forecast_answers").replace(documents, "json")
+    store.table("oversized_forecast_answers").replace(oversized, "json")
     return answers.select("request_id", "years_ahead", "status", *forecast_figures(F.col("years_ahead")))
+
+
+def answer_filter_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each request for filter values: a university's specialties, or else all four lists.
+
+    Requests for the same university share the answer of the lowest id. An empty list is one row with
+    position 0. The lists are stored as ``filter_answers``, and ``filter_requests`` leads to them.
+    """
+    store = Store.at(spark, output_dir)
+    requests = requests_for(read_table(spark, data_dir, "report_requests"), "filters")
+    answers, assigned = answer_filters(requests, report_rows(read_extract(spark, data_dir)))
+    stored = store.table("filter_answers").replace(answers)
+    store.table("filter_requests").replace(assigned)
+    return stored

@@ -1,7 +1,7 @@
 """The answers to report requests restated in DuckDB SQL."""
 
 from cohortpay.plans.forecasts_sql import FIGURES, FITS
-from cohortpay.plans.reports_sql import PAID, RANKS
+from cohortpay.plans.reports_sql import AVAILABLE_FILTERS, PAID, RANKS, SPECIALTIES_BY_UNIVERSITY
 
 REQUESTS = """
 requests AS (
@@ -34,3 +34,18 @@ answers AS (
     FROM requests LEFT JOIN fits USING (region, university, specialty) WHERE report = 'forecast'
 )
 SELECT request_id, years_ahead, status, {FIGURES} FROM answers"""
+
+ANSWER_FILTER_REQUESTS = f"""
+WITH due AS (
+    SELECT min(request_id) AS answer_id, university, count(DISTINCT request_id) AS requests,
+           unnest(if(university IS NULL, ['regions', 'specialties', 'universities', 'years'],
+                     ['specialties'])) AS filter_name
+    FROM report_requests WHERE report = 'filters' GROUP BY university
+),
+lists AS (
+    SELECT NULL AS university, filter_name, position, value FROM ({AVAILABLE_FILTERS})
+    UNION ALL SELECT university, 'specialties', position, specialty FROM ({SPECIALTIES_BY_UNIVERSITY})
+)
+SELECT due.*, coalesce(position, 0) AS position, value
+FROM due LEFT JOIN lists
+  ON due.university IS NOT DISTINCT FROM lists.university AND due.filter_name = lists.filter_name"""

@@ -72,3 +72,31 @@ def test_backtest_hides_only_the_latest_year(spark, folder):
 def test_a_horizon_below_one_is_refused(spark, data_dir):
     with pytest.raises(ValueError, match="years_ahead"):
         forecasts.salary_forecast(spark, data_dir, years_ahead=0)
+
+
+def test_a_named_series_without_salaries_has_no_data(spark, folder):
+    write_graduates(folder, series("known", 1.0, 2.0))
+    for specialty, status in (("known", "ok"), ("other", "no_data")):
+        summary = forecasts.salary_forecast_summary(
+            spark, folder, region="R", university="U", specialty=specialty
+        )
+        assert tuples(summary, "specialty", "status") == [(specialty, status)]
+
+
+def test_trends_outlook_and_growth_of_two_straight_lines(spark, folder):
+    lone = ("R", "U", "new", 2021, 500.0)
+    write_graduates(folder, [*series("rising", 100.0, 200.0), *series("falling", 410.0, 400.0), lone])
+    assert_same_rows(
+        tuples(forecasts.salary_trend_lines(spark, folder).drop("region", "university")),
+        [("rising", 2, 2020, 2021, 100.0, -201_900.0, 1.0), ("falling", 2, 2020, 2021, -10.0, 20_610.0, 1.0)],
+    )
+    assert_same_rows(
+        tuples(forecasts.top_specialties_outlook(spark, folder), "rank", "specialty", "forecast_salary"),
+        [(1, "new", None), (2, "falling", 370.0), (3, "rising", 500.0)],
+    )
+    assert_same_rows(
+        tuples(
+            forecasts.fastest_growing_programmes(spark, folder), "rank", "specialty", "growth_rate_percent"
+        ),
+        [(1, "rising", 150.0), (2, "falling", -7.5)],
+    )

@@ -1,6 +1,5 @@
 import pytest
 
-from cohortpay.operators import requests as answering
 from cohortpay.plans import requests, requests_sql
 from cohortpay.sources.store import Store
 from tests.support import assert_matches_sql, tuples, write_graduates, write_table
@@ -9,6 +8,7 @@ JOBS = [
     requests.answer_specialty_requests,
     requests.answer_region_requests,
     requests.answer_forecast_requests,
+    requests.answer_filter_requests,
 ]
 
 
@@ -41,8 +41,7 @@ def test_each_request_gets_its_own_depth_and_bad_ones_are_set_aside(spark, folde
     assert sorted(tuples(rejected, "request_id")) == [(3,), (6,)]
 
 
-def test_forecast_answers_are_written_as_documents(spark, folder, output_dir, monkeypatch):
-    monkeypatch.setattr(answering, "FORECAST_YEARS_PER_DOCUMENT", 3)
+def test_forecast_answers_are_written_as_documents(spark, folder, output_dir):
     write_graduates(
         folder, [("R", "U", "S", 2022, 100.0), ("R", "U", "S", 2023, 200.0), ("R", "U", "short", 2023, 1.0)]
     )
@@ -55,15 +54,57 @@ def test_forecast_answers_are_written_as_documents(spark, folder, output_dir, mo
             request(3, "forecast", university=None),
             request(4, "forecast", specialty="s"),
             request(5, "forecast", specialty="short"),
+            request(6, "forecast", years_ahead=10_001),
+            request(7, "forecast", years_ahead=2**31 - 1),
         ],
     )
 
     answers = requests.answer_forecast_requests(spark, folder, output_dir).orderBy("request_id")
 
     statuses = [row.status for row in answers.collect()]
-    assert statuses == ["ok", "rejected", "rejected", "no_data", "too_few_years"]
-    pages = Store(spark, output_dir).table("forecast_answers").read().orderBy("page").collect()
-    points = [point for page in pages for point in page.points]
+    assert statuses == ["ok", "rejected", "rejected", "no_data", "too_few_years", "ok", "ok"]
+    store = Store(spark, output_dir)
+    (points,), (long,) = tuples(store.table("forecast_answers").read().orderBy("request_id"), "points")
+    assert len(long) == 10_003
+    assert tuples(store.table("oversized_forecast_answers").read(), "request_id") == [(7,)]
     assert [(point.year, point.salary) for point in points] == [(2021 + n, n * 100.0) for n in range(1, 7)]
     assert [point.type for point in points] == ["history"] * 2 + ["forecast"] * 4
     assert (points[2].confidence_lower, points[2].confidence_upper) == pytest.approx((255.0, 345.0))
+
+
+def test_a_region_request_drops_short_histories_after_ranking(spark, folder):
+    rows = [("A", 2023, 300.0), ("B", 2023, 200.0), ("B", 2022, 150.0), ("C", 2023, 100.0), ("C", 2022, 1.0)]
+    write_graduates(folder, [(region, "U", "S", year, salary) for region, year, salary in rows])
+    asked = [request(1, "top_regions", top_n=2), request(2, "top_regions", top_n=1, min_data_points=1)]
+    write_table(folder, "report_requests", asked)
+    answers = sorted(tuples(requests.answer_region_requests(spark, folder)))
+    assert answers == [(1, 2, "B", 2022, 150.0), (1, 2, "B", 2023, 200.0), (2, 1, "A", 2023, 300.0)]
+
+
+def test_filter_requests_share_answers_and_empty_lists_get_a_row(spark, folder, output_dir):
+    write_graduates(
+        folder, [(None, "U", "b", 2021, None), (None, "U", "a", "?", 1.0), (None, "", None, 2021, 1.0)]
+    )
+    asked = {5: None, 3: None, 7: "U", 8: "u", 9: ""}
+    write_table(
+        folder, "report_requests", [request(n, "filters", university=name) for n, name in asked.items()] * 2
+    )
+
+    answers = requests.answer_filter_requests(spark, folder, output_dir)
+
+    assert tuples(answers.orderBy("answer_id", "filter_name", "position")) == [
+        (3, None, 2, "regions", 0, None),
+        (3, None, 2, "specialties", 1, "a"),
+        (3, None, 2, "specialties", 2, "b"),
+        (3, None, 2, "universities", 1, ""),
+        (3, None, 2, "universities", 2, "U"),
+        (3, None, 2, "years", 1, "0"),
+        (3, None, 2, "years", 2, "2021"),
+        (7, "U", 1, "specialties", 1, "a"),
+        (7, "U", 1, "specialties", 2, "b"),
+        (8, "u", 1, "specialties", 0, None),
+        (9, "", 1, "specialties", 0, None),
+    ]
+    assert dict(
+        tuples(Store(spark, output_dir).table("filter_requests").read())
+    ) == {5: 3, 3: 3, 7: 7, 8: 8, 9: 9}
