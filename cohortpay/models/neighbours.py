@@ -5,7 +5,8 @@ which bounds the distance of its k-th neighbour, and then visits only the other
 within that distance; most queries need none.
 
 Hot spots are bounded in three ways: only the k lowest ids of equal points are kept, as no other can
-ever be chosen; an overfull cell is cut into shards; and a much-visited cell is served in lanes.
+ever be chosen; an overfull cell is cut into a grid of shards, of which a query visits only those in
+reach; and a much-visited shard is served in lanes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from cohortpay.functions.conditions import all_present
 from cohortpay.models.arrays import grouped_lists, landmarks, to_matrix
 from cohortpay.models.boxes import BoxTree, Search, divide, nearest
+from cohortpay.operators.joins import join_lookup, row_bytes
 from cohortpay.operators.ordering import top_per_group, with_row_key
-from cohortpay.sources.scratch import materialize
+from cohortpay.sources.scratch import materialize, materialize_with_totals
+from cohortpay.sources.tables import small_frame
 
 # The most known points, and the most queries, that meet in one task.
 BLOCK_ROWS = 200_000
@@ -31,15 +35,19 @@ SMALLEST_CELL = 1000
 # There are at most 2**15 cells, so that tables with a row per cell can be broadcast.
 MAX_CELL_DEPTH = 15
 LANDMARKS_PER_CELL = 64
+CUTS = "cell bigint, cuts array<array<double>>"
+BLOCK = ["cell", "shard"]
+# Widens a reach that is compared along one axis, to cover the rounding of its root.
+ROUNDING = 1e-9
 VISIT_SCHEMA = (
-    "id bigint, point array<double>, cell bigint, "
+    "id bigint, point array<double>, cell bigint, shard bigint, "
     "found array<struct<powered: double, neighbour_id: bigint, label: int>>"
 )
 
 
 @dataclass(frozen=True)
 class Neighbours:
-    """Known ``points`` with their cell, the ``cells`` with their boxes, and how to search them."""
+    """Known ``points`` with their cell, the ``cells`` with their boxes and cuts, and how to search."""
 
     points: DataFrame
     cells: list[dict]
@@ -63,11 +71,11 @@ class Neighbours:
         points = materialize(eligible.withColumn("cell", _home_cell(layout)), "points")
         axes = [F.col("point")[axis] for axis in range(width)]
         cells = points.groupBy("cell").agg(
-            F.ceil(F.count("*") / BLOCK_ROWS).alias("shards"),
+            F.count("*").alias("size"),
             F.array(*map(F.min, axes)).alias("low"),
             F.array(*map(F.max, axes)).alias("high"),
         )
-        return cls(points, cells.toArrow().to_pylist(), k, p, class_count)
+        return cls(points, _cut_overfull(points, cells.toArrow().to_pylist()), k, p, class_count)
 
     def find(self, queries: DataFrame, p: float | None = None, tolerance: float = 0.0) -> DataFrame:
         """The neighbours of rows with a unique ``id`` and a ``point``, nearest first, ties by lowest id.
@@ -75,9 +83,10 @@ class Neighbours:
         Returns ``id``, ``position``, ``neighbour_id``, ``label`` and ``distance``.
         """
         search, boxes = Search(self.k, p or self.p, tolerance), self._boxes()
-        at_home = queries.select("id", "point", _home_cell(boxes).alias("cell"), F.lit(0).alias("shard"))
+        at_home = queries.select("id", "point", _home_cell(boxes).alias("cell"))
+        at_home = _with_shard(at_home, self.cells)
         found = self._visit(at_home.withColumn("reach", F.lit(math.inf)), search)
-        if self._block_count > 1:
+        if len(self.cells) > 1 or any(self.cells[0]["cuts"]):
             found = materialize(found, "found")
             found = found.unionByName(self._visit(self._other_blocks(found, boxes, search), search))
         candidates = found.select("id", F.inline("found"))
@@ -101,7 +110,7 @@ class Neighbours:
 
     @property
     def _block_count(self) -> int:
-        return sum(cell["shards"] for cell in self.cells)
+        return sum(-(-cell["size"] // BLOCK_ROWS) for cell in self.cells)
 
     def _boxes(self) -> BoxTree:
         numbers = [cell["cell"] for cell in self.cells]
@@ -110,10 +119,6 @@ class Neighbours:
         low[numbers], high[numbers] = ([cell[side] for cell in self.cells] for side in ("low", "high"))
         return BoxTree.over(low, high)
 
-    def _shard_counts(self) -> DataFrame:
-        counts = pa.Table.from_pylist(self.cells).select(["cell", "shards"])
-        return F.broadcast(self.points.sparkSession.createDataFrame(counts))
-
     def _other_blocks(self, at_home: DataFrame, boxes: BoxTree, search: Search) -> DataFrame:
         """A row for each further shard of a cell that could hold one of a query's neighbours."""
 
@@ -124,10 +129,13 @@ class Neighbours:
             return grouped_lists(who, pa.array(cells), len(column))
 
         reach = F.coalesce(F.get("found", self.k - 1)["powered"], F.lit(math.inf))
-        bounded = at_home.select("id", "point", F.col("cell").alias("home"), reach.alias("reach"))
+        bounded = at_home.select("id", "point", F.struct(*BLOCK).alias("home"), reach.alias("reach"))
         visits = bounded.withColumn("cell", F.explode_outer(cells_within("point", "reach")))
-        blocks = visits.join(self._shard_counts(), "cell").withColumn("shard", _each_of("shards"))
-        elsewhere = blocks.where((F.col("cell") != F.col("home")) | (F.col("shard") > 0))
+        radius = F.pow("reach", 1 / search.p) * (1 + ROUNDING)
+        blocks = _with_cuts(visits, self.cells).withColumn(
+            "shard", F.explode(_shards_within(radius, boxes.low.shape[1]))
+        )
+        elsewhere = blocks.where(F.struct(*BLOCK) != F.col("home"))
         return elsewhere.select("id", "point", "cell", "shard", "reach")
 
     def _visit(self, visits: DataFrame, search: Search) -> DataFrame:
@@ -145,19 +153,20 @@ class Neighbours:
                 ["powered", "neighbour_id", "label"],
             )
             lists = grouped_lists(who, found, len(queries))
-            return queries.select(["id", "point", "cell"]).append_column("found", lists)
-
-        visits = materialize(visits.withColumn("shard", F.col("shard").cast("long")), "visits")
-        lanes = F.ceil(F.count("*") / (F.max("shard") + 1) / BLOCK_ROWS)
-        load = F.broadcast(visits.groupBy("cell").agg(lanes.alias("lanes")))
-        queries = visits.join(load, "cell").withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
-        known = (
-            self.points.join(load, "cell")
-            .join(self._shard_counts(), "cell")
-            .withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
-            .withColumn("lane", _each_of("lanes"))
-        )
-        block = ["cell", "shard", "lane"]
+            return queries.select(["id", "point", *BLOCK]).append_column("found", lists)
+
+        load = visits.groupBy(*BLOCK).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("lanes")).where("lanes > 1")
+        busy, size = materialize_with_totals(load, "busy-shards", row_bytes(load))
+
+        def with_lanes(rows: DataFrame) -> DataFrame:
+            if not size:
+                return rows.withColumn("lanes", F.lit(1).cast("long"))
+            found = join_lookup(rows, busy, BLOCK, spread_by=["id"], how="left", lookup_bytes=size)
+            return found.fillna({"lanes": 1})
+
+        queries = with_lanes(visits).withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
+        known = with_lanes(_with_shard(self.points, self.cells)).withColumn("lane", _each_of("lanes"))
+        block = [*BLOCK, "lane"]
         # Searching costs far more than its input size suggests, so the number of tasks is not left to that.
         tasks = max(2 * visits.sparkSession.sparkContext.defaultParallelism, self._block_count // 16)
         left = queries.select(*block, "id", "point", "reach").repartition(tasks, *block).groupBy(*block)
@@ -165,6 +174,52 @@ class Neighbours:
         return left.cogroup(right).applyInArrow(search_block, VISIT_SCHEMA)
 
 
+def _cut_overfull(points: DataFrame, cells: list[dict]) -> list[dict]:
+    """Give each cell ``cuts`` along every axis, at quantiles of its points, until no shard is overfull."""
+    width = len(cells[0]["low"])
+    cells = {cell["cell"]: cell | {"cuts": [[]] * width} for cell in cells}
+    overfull, parts = [number for number, cell in cells.items() if cell["size"] > BLOCK_ROWS], 2
+    while overfull and parts**width < 2**63:
+        shares = (np.arange(1, parts) / parts).tolist()
+        cuts = (F.array_distinct(F.percentile_approx(F.col("point")[axis], shares)) for axis in range(width))
+        inside = points.where(F.col("cell").isin(overfull))
+        for number, found in inside.groupBy("cell").agg(F.array(*cuts)).collect():
+            cells[number]["cuts"] = found
+        shards = _with_shard(inside, list(cells.values())).groupBy(*BLOCK).count()
+        overfull = [
+            row.cell for row in shards.where(F.col("count") > BLOCK_ROWS).select("cell").distinct().collect()
+        ]
+        parts *= 2
+    return list(cells.values())
+
+
+def _with_cuts(rows: DataFrame, cells: list[dict]) -> DataFrame:
+    cuts = small_frame(rows.sparkSession, [(cell["cell"], cell["cuts"]) for cell in cells], CUTS)
+    size = sum(8 * (len(cuts) + 2) for cell in cells for cuts in cell["cuts"])
+    return join_lookup(rows, cuts, ["cell"], spread_by=["id"], lookup_bytes=size)
+
+
+def _with_shard(rows: DataFrame, cells: list[dict]) -> DataFrame:
+    """Add the ``shard`` of its cell in which each point lies."""
+    if not any(any(cell["cuts"]) for cell in cells):
+        return rows.withColumn("shard", F.lit(0).cast("long"))
+    shard = _shards_within(F.lit(0.0), len(cells[0]["cuts"]))[0]
+    return _with_cuts(rows, cells).withColumn("shard", shard).drop("cuts")
+
+
+def _shards_within(radius: Column, width: int) -> Column:
+    """The shards within ``radius`` of ``point`` along every axis. Each axis is one of their digits."""
+
+    def extend(shards: Column, axis: int) -> Column:
+        cuts, value = F.col("cuts")[axis], F.col("point")[axis]
+        first = F.size(F.filter(cuts, lambda cut: cut < value - radius))
+        last = F.size(F.filter(cuts, lambda cut: cut < value + radius))
+        shifted = F.transform(shards, lambda shard: shard * (F.size(cuts) + 1))
+        return F.flatten(F.transform(shifted, lambda shard: F.sequence(shard + first, shard + last)))
+
+    return reduce(extend, range(width), F.array(F.lit(0).cast("long")))
+
+
 def _home_cell(boxes: BoxTree) -> Column:
     @F.arrow_udf("bigint")
     def home_cell(column: pa.Array) -> pa.Array:

@@ -44,7 +44,7 @@ def test_a_search_in_small_slices_keeps_its_distance_guarantee(monkeypatch, tole
     assert (np.cbrt(powered / true.ravel()) <= 1 + tolerance + 1e-12).all()
 
 
-@pytest.mark.parametrize(("block_rows", "cell_depth", "p"), [(100, 15, 2), (150, 2, 1)])
+@pytest.mark.parametrize(("block_rows", "cell_depth", "p"), [(100, 15, 2), (150, 2, 1), (60, 0, 3)])
 def test_the_search_is_exact_across_cells_shards_and_lanes(spark, monkeypatch, block_rows, cell_depth, p):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(neighbours, "MAX_CELL_DEPTH", cell_depth)
