@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortpay.functions.barrier import evaluate_once
+
 
 def linear(intercept: float, weights: Sequence[float], features: Sequence[Column]) -> Column:
     terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
@@ -15,12 +17,16 @@ def linear(intercept: float, weights: Sequence[float], features: Sequence[Column
 
 def with_softmax(rows: DataFrame, logits: Sequence[Column]) -> DataFrame:
     """Add ``scores``, proportional to the exponentials of ``logits``, without overflow or underflow."""
-    # Each step is a projection of its own, so that no logit is computed twice.
-    rows = rows.withColumn("scores", F.array(*logits)).withColumn("_top", F.array_max("scores"))
-    entries = [F.col("scores")[index] for index in range(len(logits))]
-    rows = rows.withColumn("scores", F.array(*(F.exp(entry - F.col("_top")) for entry in entries)))
-    rows = rows.withColumn("_total", sum(entries[1:], entries[0]))
-    rows = rows.withColumn("scores", F.array(*(entry / F.col("_total") for entry in entries)))
+    steps = (
+        ("scores", F.array(*logits)),
+        ("_top", F.array_max("scores")),
+        ("scores", F.transform("scores", lambda logit: F.exp(logit - F.col("_top")))),
+        ("_total", F.aggregate("scores", F.lit(0.0), lambda total, odds: total + odds)),
+        ("scores", F.transform("scores", lambda odds: odds / F.col("_total"))),
+    )
+    # Each step is evaluated once, or a later filter would repeat every logit for every class.
+    for name, value in steps:
+        rows = rows.withColumn(name, evaluate_once(value))
     return rows.drop("_top", "_total")
 
 

@@ -18,14 +18,16 @@ from cohortpay.models.forest import Forest
 from cohortpay.models.logistic import Logistic
 from cohortpay.models.neighbours import Neighbours
 from cohortpay.models.svm import PairwiseSvm
-from cohortpay.models.trees import MAX_DEPTH, TreeSettings
+from cohortpay.models.trees import DEFAULT_BINS, MAX_DEPTH, TreeSettings
 from cohortpay.operators.scaling import Scaler
 from cohortpay.session import run_concurrently
 
 Model = Logistic | Forest | Neighbours | PairwiseSvm | GaussianBayes
 
 WIDTH = len(FEATURES)
-MAX_CLASSES = 256
+# A column with more labels than this is taken for a mistake, such as an id, and is not gathered.
+MAX_CLASSES = 10_000
+UNPRUNED = {"criterion": "entropy", "max_depth": MAX_DEPTH, "max_bins": DEFAULT_BINS}
 # Measurements beyond this size are drawn in along their direction, so that their squares stay finite.
 FARTHEST = 1e100
 
@@ -100,8 +102,8 @@ def _logistic(train: TrainingSet) -> Logistic:
     return Logistic.fit(train.rows, WIDTH, train.class_sizes)
 
 
-def _forest(train: TrainingSet, n_estimators: int, criterion: str, max_depth: int, seed: int) -> Forest:
-    settings = TreeSettings(n_estimators, max_depth, criterion, seed, features_per_split=math.isqrt(WIDTH))
+def _forest(train: TrainingSet, **params: Any) -> Forest:
+    settings = TreeSettings(**params, features_per_split=math.isqrt(WIDTH))
     return Forest.fit(train.rows, WIDTH, settings, len(train.classes))
 
 
@@ -117,8 +119,8 @@ def _bayes(train: TrainingSet) -> GaussianBayes:
     return GaussianBayes.fit(train.rows, WIDTH)
 
 
-def _tree(train: TrainingSet, criterion: str, max_depth: int) -> Forest:
-    settings = TreeSettings(1, max_depth, criterion, seed=0, bootstrap=False)
+def _tree(train: TrainingSet, **params: Any) -> Forest:
+    settings = TreeSettings(**params, n_estimators=1, seed=0, bootstrap=False)
     return Forest.fit(train.rows, WIDTH, settings, len(train.classes))
 
 
@@ -132,13 +134,11 @@ class Kind:
 # The classifiers by their registry name, with their parameters' defaults.
 KINDS = {
     "LOG_REG": Kind(Logistic, _logistic, {}),
-    "RAND_FOREST": Kind(
-        Forest, _forest, {"n_estimators": 100, "criterion": "entropy", "max_depth": MAX_DEPTH, "seed": 0}
-    ),
+    "RAND_FOREST": Kind(Forest, _forest, {"n_estimators": 100, **UNPRUNED, "seed": 0}),
     "KNN": Kind(Neighbours, _neighbours, {"n_neighbors": 5, "p": 2}),
     "SVM": Kind(PairwiseSvm, _svm, {}),
     "GNB": Kind(GaussianBayes, _bayes, {}),
-    "D_TREE": Kind(Forest, _tree, {"criterion": "entropy", "max_depth": MAX_DEPTH}),
+    "D_TREE": Kind(Forest, _tree, UNPRUNED),
 }
 
 

@@ -4,35 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortpay.models.arrays import landmarks, to_lists, to_matrix
+from cohortpay.functions.barrier import evaluate_once
 from cohortpay.models.growing import grow_trees
-from cohortpay.models.trees import (
-    LEAF,
-    NODE_KEY,
-    NODE_ORDER,
-    NODE_SCHEMA,
-    ROUTE_COLUMNS,
-    Grower,
-    Routes,
-    TreeSettings,
-)
-from cohortpay.operators.joins import join_lookup
-from cohortpay.operators.ordering import with_row_key
+from cohortpay.models.thresholds import find_thresholds
+from cohortpay.models.trees import LEAF, NODE_SCHEMA, Grower, TreeSettings
+from cohortpay.models.walking import with_leaf_of_large_tree, with_leaf_sums
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.tables import small_frame
 
-# The largest forest that is sent to every task. A hundred regression trees of depth 15 always fit.
+# The most that is sent to every task at once. A hundred regression trees of depth 15 always fit.
 SHIPPED_BYTES = 256 * 1024 * 1024
 ROUTE_BYTES = 20
-# Candidate thresholds are placed by about this many rows.
-LANDMARKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,55 +39,43 @@ class Forest:
         row_count, outputs = rows.count(), class_count or 1
         if not row_count:
             return cls(small_frame(rows.sparkSession, [], NODE_SCHEMA), outputs)
-        grower = Grower(settings, landmarks(rows, row_count, LANDMARKS, width), class_count)
-        return cls(materialize(grow_trees(rows, row_count, grower), "forest"), outputs)
+        grower = Grower(settings, find_thresholds(rows, width, settings.max_bins), class_count)
+        return cls(grow_trees(rows, row_count, grower), outputs)
 
     def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``scores``, the mean of the leaves that a row reaches; null for a forest without trees.
 
-        A forest of bounded size is sent to the tasks. A larger one is joined a level at a time.
+        Trees are sent to the tasks in groups of bounded size, one pass over the rows each. For a tree that
+        is too large by itself, the rows go to its subtrees instead.
         """
-        node_count = self.nodes.count()
-        if not node_count:
+        sizes = sorted(self.nodes.groupBy("tree").count().collect())
+        if not sizes:
             return rows.withColumn("scores", F.lit(None).cast("array<double>"))
-        located = rows.withColumn("_point", F.array(*features).cast("array<double>"))
-        if node_count * (ROUTE_BYTES + 8 * self.outputs) <= SHIPPED_BYTES:
-            return self._score_in_tasks(located, len(features)).drop("_point")
-        return self._score_by_joins(located).drop("_point")
+        limit, shape = SHIPPED_BYTES // (ROUTE_BYTES + 8 * self.outputs), (len(features), self.outputs)
+        start = {"_point": F.array(*features).cast("array<double>"), "scores": F.lit([0.0] * self.outputs)}
+        scored = rows.withColumns(start)
+        for number, (trees, size) in enumerate(_groups(sizes, limit)):
+            scored = materialize(scored, "leaf-sums") if number else scored
+            nodes = self.nodes.where(F.col("tree").isin(trees))
+            if size <= limit:
+                scored = with_leaf_sums(scored, nodes, *shape)
+            else:
+                scored = with_leaf_of_large_tree(scored, nodes, *shape, limit)
+            added = F.zip_with("scores", "_leaves", lambda total, more: total + more)
+            scored = scored.withColumn("scores", added).drop("_leaves")
+        means = F.transform("scores", lambda total: total / len(sizes))
+        return scored.withColumn("scores", evaluate_once(means)).drop("_point")
 
     def importances(self) -> DataFrame:
         """Per ``feature`` position, its number of ``splits`` and their summed ``gain``."""
         splits = self.nodes.where(F.col("feature") != LEAF)
         return splits.groupBy("feature").agg(F.count("*").alias("splits"), F.sum("gain").alias("gain"))
 
-    def _score_in_tasks(self, rows: DataFrame, width: int) -> DataFrame:
-        nodes = self.nodes.select(*ROUTE_COLUMNS, "value").toArrow().combine_chunks().sort_by(NODE_ORDER)
-        arrays = (*Routes.of(nodes), to_matrix(nodes["value"], self.outputs))
-        shipped = rows.sparkSession.sparkContext.broadcast(arrays)
 
-        @F.arrow_udf("array<double>")
-        def mean_leaf(column: pa.Array) -> pa.Array:
-            *parts, values = shipped.value
-            routes, points = Routes(*parts), to_matrix(column, width)
-            total = sum(values[routes.leaves(root, points)] for root in routes.roots)
-            return to_lists(total / len(routes.roots))
-
-        return rows.withColumn("scores", mean_leaf("_point"))
-
-    def _score_by_joins(self, rows: DataFrame) -> DataFrame:
-        keyed, nodes = with_row_key(rows, "_row"), self.nodes.select(*ROUTE_COLUMNS, "value")
-        trees = F.sequence(F.lit(0), F.lit(nodes.agg(F.max("tree")).first()[0]))
-        walking = keyed.select("_row", "_point", F.explode(trees).alias("tree"), F.lit(1).alias("node"))
-        leaves = []
-        for depth in count():
-            level = nodes.where(F.col("node").between(2**depth, 2 ** (depth + 1) - 1))
-            step = materialize(join_lookup(walking, level, NODE_KEY, spread_by=["_row"]), "walk")
-            leaves.append(step.where(F.col("feature") == LEAF).select("_row", "value"))
-            right = F.when(F.get("_point", F.col("feature")) > F.col("threshold"), 1).otherwise(0)
-            child = (F.col("node").cast("long") * 2 + right).alias("node")
-            walking = step.where(F.col("feature") != LEAF).select("_row", "_point", "tree", child)
-            if walking.isEmpty():
-                break
-        means = F.array(*(F.avg(F.col("value")[output]) for output in range(self.outputs)))
-        scores = reduce(DataFrame.unionByName, leaves).groupBy("_row").agg(means.alias("scores"))
-        return keyed.join(scores, "_row").drop("_row")
+def _groups(sizes: Sequence[tuple[int, int]], limit: int) -> list[tuple[list[int], int]]:
+    """Successive trees with their number of nodes, which exceeds ``limit`` only for a tree on its own."""
+    groups = []
+    for tree, size in sizes:
+        trees, total = groups.pop() if groups and groups[-1][1] + size <= limit else ([], 0)
+        groups.append(([*trees, tree], total + size))
+    return groups

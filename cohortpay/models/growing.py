@@ -4,16 +4,19 @@ MLlib's forest shuffles a dense histogram for every node and builds the trees in
 takes minutes on some thousand rows once trees are fifteen levels deep. This follows the PLANET
 scheme (Panda et al., VLDB 2009) instead:
 
-* While a node has more rows than one task should hold, every partition counts its share, Spark
-  adds up the histograms, and the best splits of the whole level are chosen in parallel.
+* While a node has more rows than one task should hold, or there are fewer nodes than cores, every
+  partition counts its share, Spark adds up the histograms, and the best splits of the whole level
+  are chosen in parallel.
 * Every few such levels the rows are regrouped by node, so that a partition feeds few histograms.
-* The rows of the remaining nodes are shuffled once, and one task finishes each subtree.
+* The rows of the remaining nodes are shuffled once, and one task finishes each subtree. Trees
+  that are still whole need the same rows, so a task gets those once and draws each sample itself.
 
 All three ways choose the same splits, and every training row is used.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -22,6 +25,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortpay.models.arrays import to_matrix
 from cohortpay.models.trees import (
@@ -39,9 +44,14 @@ from cohortpay.sources.scratch import materialize
 # The most feature values, rows times features, that a task works on at once.
 TASK_VALUES = 4_000_000
 LEVELS_PER_REGROUPING = 6
+CHUNKS_PER_PARTITION = 8
 SUBTREES_PER_TASK = 64
-# Every task is sent the tops of the trees, at about 33 bytes a node.
-MAX_TOP_NODES = 8_000_000
+# A node with fewer rows is not worth dividing just to occupy more cores.
+SPREAD_ROWS = 1000
+# Every task is sent the tops of the trees, at about 33 bytes a node. Trees grow in groups whose tops
+# are expected to stay below this, at so many nodes for every task's worth of rows.
+TOP_NODES = 2_000_000
+TOP_NODES_PER_TASK = 8
 # Rows travel binned and packed, a few bytes apiece, in blocks of one node's rows.
 BLOCK_ROWS = 8192
 BLOCK_SCHEMA = "tree int, subtree int, block binary"
@@ -50,19 +60,32 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def grow_trees(rows: DataFrame, row_count: int, grower: Grower) -> DataFrame:
-    """The nodes of all trees, for rows with a unique ``id``, a ``point`` and a ``label``."""
-    source = rows.select(F.xxhash64("id").alias("key"), "point", "label")
+    """The stored nodes of all trees, for rows with a unique ``id``, a ``point`` and a ``label``."""
+    source, settings = rows.select(F.hash("id").alias("key"), "point", "label"), grower.settings
+    top = min(TOP_NODES_PER_TASK * row_count * grower.width // TASK_VALUES + 1, 2 ** (settings.max_depth + 1))
+    trees, together = np.arange(settings.n_estimators), max(1, TOP_NODES // top)
+    groups = (_grow_group(source, row_count, grower, trees[n : n + together]) for n in trees[::together])
+    return reduce(DataFrame.unionByName, (materialize(nodes, "trees") for nodes in groups))
+
+
+def _grow_group(source: DataFrame, row_count: int, grower: Grower, trees: np.ndarray) -> DataFrame:
+    spark, task_rows = source.sparkSession, TASK_VALUES // grower.width
     decided: list[pa.Table] = []
-    waiting = _undecided(np.arange(grower.settings.n_estimators), 1, row_count)
-    too_large = pc.field("weight") > TASK_VALUES // grower.width
-    while len(large := waiting.filter(too_large)):
+    waiting = _undecided(trees, 1, row_count)
+    while True:
+        idle_cores = len(waiting) < spark.sparkContext.defaultParallelism
+        too_large = pc.field("weight") > (min(SPREAD_ROWS, task_rows) if idle_cores else task_rows)
+        large, small = waiting.filter(too_large), waiting.filter(~too_large)
+        if not len(large):
+            break
         if decided and len(decided) % LEVELS_PER_REGROUPING == 0:
-            source = _regroup(source, _Dealer(grower, waiting, decided))
-        small = waiting.filter(~too_large)
+            source = _regroup(source, _Dealer(grower, waiting, decided), waiting)
         decided.append(_split_large_nodes(source, _Dealer(grower, large, [small, *decided])))
         waiting = pa.concat_tables([small, *_children(decided[-1])])
 
-    parts = [rows.sparkSession.createDataFrame(pa.concat_tables(decided))] if decided else []
+    if not decided:
+        return _grow_whole_trees(source, grower, trees)
+    parts = [spark.createDataFrame(pa.concat_tables(decided))]
     if len(waiting):
         parts.append(_grow_subtrees(source, _Dealer(grower, waiting, decided)))
     return reduce(DataFrame.unionByName, parts)
@@ -91,10 +114,53 @@ def _split_large_nodes(source: DataFrame, dealer: _Dealer) -> pa.Table:
     return histograms.groupBy(*NODE_KEY).applyInArrow(choose_split, NODE_SCHEMA).toArrow()
 
 
-def _regroup(source: DataFrame, dealer: _Dealer) -> DataFrame:
+def _regroup(source: DataFrame, dealer: _Dealer, wanted: pa.Table) -> DataFrame:
     """Store the wanted nodes' rows in order of node. A large node spans as many partitions as it needs."""
-    blocks = source.mapInArrow(dealer.pack, BLOCK_SCHEMA)
-    return materialize(blocks.orderBy("subtree", F.xxhash64("block")), "blocks")
+    weights = wanted.sort_by(NODE_ORDER)["weight"].to_numpy()
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, int(weights.sum() * dealer.grower.width // (TASK_VALUES * CHUNKS_PER_PARTITION)))
+    spans = weights / weights.sum() * partitions
+    starts = np.cumsum(spans) - spans
+
+    def place(batches: Batches) -> Batches:
+        for blocks in dealer.pack(batches):
+            subtree = blocks["subtree"].to_numpy()
+            draw = np.array([zlib.crc32(block.as_buffer()) for block in blocks["block"]]) / 2**32
+            yield blocks.append_column(
+                "partition", pa.array((starts[subtree] + draw * spans[subtree]).astype(np.int32))
+            )
+
+    placed = source.mapInArrow(place, f"{BLOCK_SCHEMA}, partition int")
+    return materialize(placed.repartitionById(partitions, "partition").drop("partition"), "blocks")
+
+
+def _grow_whole_trees(source: DataFrame, grower: Grower, trees: np.ndarray) -> DataFrame:
+    """Grow trees whose rows fit a task, sending each task the binned rows once for all of its trees."""
+    tasks = min(len(trees), source.sparkSession.sparkContext.defaultParallelism)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = grower.binned(to_matrix(batch["point"], grower.width), batch["label"].to_numpy())
+            yield pa.record_batch(
+                {"keys": [batch["key"].to_numpy().tobytes()], "block": [zlib.compress(rows)]}
+            )
+
+    def grow(blocks: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(blocks["keys"].to_pylist()), np.int32)
+        rows = np.frombuffer(
+            bytearray().join(map(zlib.decompress, blocks["block"].to_pylist())), grower.row_type
+        )
+        grown = [no_nodes]
+        for tree in trees[blocks["task"][0].as_py() :: tasks]:
+            rows["weight"] = grower.draws(keys, tree)
+            if len(drawn := np.flatnonzero(rows["weight"])):
+                grown.append(grower.grow(tree, 1, rows.take(drawn)))
+        return pa.concat_tables(grown)
+
+    no_nodes = to_arrow_schema(StructType.fromDDL(NODE_SCHEMA)).empty_table()
+    blocks = source.mapInArrow(pack, "keys binary, block binary")
+    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(grow, NODE_SCHEMA)
 
 
 def _grow_subtrees(source: DataFrame, dealer: _Dealer) -> DataFrame:
@@ -116,11 +182,10 @@ class _Dealer:
 
     def __init__(self, grower: Grower, wanted: pa.Table, others: Sequence[pa.Table]) -> None:
         nodes = pa.concat_tables(part.select(ROUTE_COLUMNS) for part in [wanted, *others])
-        if len(nodes) > MAX_TOP_NODES:
-            raise ValueError("the tops of these trees are too large for tasks; use fewer or shallower trees")
         order = pc.sort_indices(nodes, NODE_ORDER).to_numpy()
         nodes, is_wanted = nodes.take(order), order < len(wanted)
         self.grower, self.routes = grower, Routes.of(nodes)
+        self.roots = dict(zip(nodes["tree"].unique().to_pylist(), self.routes.roots, strict=True))
         self.subtree = np.where(is_wanted, np.cumsum(is_wanted) - 1, -1).astype(np.int32)
         self.tree, self.node = (nodes[name].to_numpy()[is_wanted] for name in NODE_KEY)
         self.chunk_bytes = TASK_VALUES * 8
@@ -129,7 +194,7 @@ class _Dealer:
         """For each chunk and tree, the drawn rows that reach a wanted node, and their subtree numbers."""
         for chunk in self._chunks(batches):
             for tree, rows, points in self._samples(chunk):
-                subtrees = self.subtree[self.routes.leaves(self.routes.roots[tree], points)]
+                subtrees = self.subtree[self.routes.leaves(self.roots[tree], points)]
                 chosen = np.flatnonzero((subtrees >= 0) & (rows["weight"] > 0))
                 if len(chosen):
                     yield rows.take(chosen), subtrees[chosen]
@@ -154,7 +219,7 @@ class _Dealer:
             return
         keys, points = chunk["key"].to_numpy(), to_matrix(chunk["point"], self.grower.width)
         rows = self.grower.binned(points, chunk["label"].to_numpy())
-        for tree in range(self.grower.settings.n_estimators):
+        for tree in np.unique(self.tree):
             rows["weight"] = self.grower.draws(keys, tree)
             yield tree, rows, points
 

@@ -14,7 +14,6 @@ depends on the number of features and passes, but not on the number of rows.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -31,16 +30,16 @@ from cohortpay.functions.scores import linear
 from cohortpay.models.arrays import to_matrix
 from cohortpay.sources.tables import small_frame
 
-log = logging.getLogger(__name__)
-
 # A pair is finished when its objective is proven to be within this share of the optimum.
 GAP = 1e-4
-MAX_PASSES = 40
+# A pair whose bounds come no closer in this many passes is an error, and is never published.
+STALLED_PASSES = 10
 # Clusters start as unit cubes of the standardised features, out to this many deviations.
 GRID_REACH = 3
 # Around the latest margin, clusters are also cut into bands that double in width.
 FINEST_BAND, WIDEST_BAND = -6, 1
-MAX_CLUSTERS = 4_000_000
+# So many pairs share a pass, which bounds the clusters that are gathered at once.
+PAIRS_PER_PASS = 128
 SMOOTHINGS = 10.0 ** -np.arange(9)
 NEWTON_STEPS = 50
 SIDES = "pair int, label int, sign double, tried array<array<double>>"
@@ -58,15 +57,11 @@ class PairwiseSvm:
     def fit(cls, rows: DataFrame, width: int, class_count: int) -> PairwiseSvm:
         """Fit to stored rows with a ``point`` of ``width`` standardised features and a ``label`` from 0."""
         fits = [_PairFit(pair, [np.zeros(width + 1)]) for pair in combinations(range(class_count), 2)]
-        for _ in range(MAX_PASSES):
-            unfinished = [fit for fit in fits if not fit.finished]
-            if not unfinished:
-                break
-            clusters = _clusters(rows, width, unfinished)
-            for number, fit in enumerate(unfinished):
-                fit.advance(clusters.filter(pc.field("pair") == number))
-        if unproven := [fit.pair for fit in fits if not fit.finished]:
-            log.warning("the planes of class pairs %s are not proven to be near their optimum", unproven)
+        for start in range(0, len(fits), PAIRS_PER_PASS):
+            while unfinished := [fit for fit in fits[start : start + PAIRS_PER_PASS] if not fit.finished]:
+                clusters = _clusters(rows, width, unfinished)
+                for number, fit in enumerate(unfinished):
+                    fit.advance(clusters.filter(pc.field("pair") == number))
         return cls(class_count, [fit.best.tolist() for fit in fits], [fit.objective for fit in fits])
 
     @property
@@ -94,19 +89,23 @@ class _PairFit:
     best: np.ndarray = field(init=False)
     objective: float = math.inf
     lower_bound: float = 0.0
+    stalled: int = 0
 
     @property
     def finished(self) -> bool:
         return self.objective <= self.lower_bound * (1 + GAP)
 
     def advance(self, clusters: pa.Table) -> None:
-        latest = self.tried[-1]
+        latest, gap = self.tried[-1], self.objective - self.lower_bound
         sizes, centres = clusters["size"].to_numpy(), to_matrix(clusters["centre"], len(latest))
         # No cluster straddles the margin of a tried plane, so this is the objective over all rows.
         if (objective := _objective(latest, sizes, centres)) < self.objective:
             self.best, self.objective = latest, objective
         self.tried.append(_optimum(latest, sizes, centres))
         self.lower_bound = max(self.lower_bound, _objective(self.tried[-1], sizes, centres))
+        self.stalled = 0 if self.objective - self.lower_bound < gap else self.stalled + 1
+        if self.stalled >= STALLED_PASSES:
+            raise ArithmeticError(f"the separator of the classes {self.pair} does not converge")
 
 
 def _clusters(rows: DataFrame, width: int, fits: Sequence[_PairFit]) -> pa.Table:
@@ -124,11 +123,8 @@ def _clusters(rows: DataFrame, width: int, fits: Sequence[_PairFit]) -> pa.Table
     inside_margins = [slack > 0 for slack in slacks]
     grouped = rows.join(planes, "label").groupBy("pair", "sign", band, *grid, *inside_margins)
     centre = F.array(sign, *(sign * F.avg(axis) for axis in axes))
-    found = grouped.agg(F.count("*").alias("size"), centre.alias("centre")).select("pair", "size", "centre")
-    clusters = found.limit(MAX_CLUSTERS + 1).toArrow()
-    if len(clusters) > MAX_CLUSTERS:
-        raise ValueError("there are too many pairs of classes to fit a separator for each")
-    return clusters
+    found = grouped.agg(F.count("*").alias("size"), centre.alias("centre"))
+    return found.select("pair", "size", "centre").toArrow()
 
 
 def _slack(plane: str, width: int) -> Column:

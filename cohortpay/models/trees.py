@@ -7,6 +7,7 @@ A row goes right when its feature exceeds the threshold, so a missing value goes
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,9 +19,7 @@ from cohortpay.models.arrays import to_lists
 CRITERIA = ("squared_error", "gini", "entropy")
 # The deepest level whose node numbers fit a bigint.
 MAX_DEPTH = 62
-MAX_BINS = 256
-# Exactly midway between two category codes may lie a third, whose side would then depend on rounding.
-NEAR_MIDDLE = math.sqrt(0.24)
+DEFAULT_BINS = 4096
 LEAF = -1
 # A gain below this share of the node's score is rounding noise.
 NOISE = 1e-12
@@ -37,7 +36,10 @@ ROUTE_COLUMNS = [*NODE_KEY, "feature", "threshold"]
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``features_per_split=None`` considers every feature at each split."""
+    """``features_per_split=None`` considers every feature at each split.
+
+    Up to ``max_bins`` distinct values of a feature are all told apart. Beyond that, neighbours share a bin.
+    """
 
     n_estimators: int
     max_depth: int
@@ -45,12 +47,15 @@ class TreeSettings:
     seed: int
     features_per_split: int | None = None
     bootstrap: bool = True
+    max_bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
         if self.criterion not in CRITERIA:
             raise ValueError(f"criterion must be one of {CRITERIA}, got {self.criterion!r}")
         if self.n_estimators < 1 or not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
+        if self.max_bins < 2:
+            raise ValueError(f"a feature needs at least two bins, got {self.max_bins}")
 
 
 def uniform(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
@@ -80,16 +85,17 @@ class Histogram(NamedTuple):
 class Grower:
     """Bins rows and chooses splits from their histograms. ``class_count`` is 0 for regression."""
 
-    def __init__(self, settings: TreeSettings, landmarks: np.ndarray, class_count: int) -> None:
+    def __init__(self, settings: TreeSettings, thresholds: Sequence[np.ndarray], class_count: int) -> None:
         self.settings, self.class_count = settings, class_count
-        self.edges = [_bin_edges(values) for values in landmarks.T]
+        self.edges = [np.concatenate([[-np.inf], cuts, [np.inf]]) for cuts in thresholds]
         sizes = [len(edges) for edges in self.edges]
         self.width = len(sizes)
         self.first_cell = np.cumsum([0, *sizes[:-1]])
         self.feature_of_cell = np.repeat(np.arange(self.width), sizes)
         self.edge_of_cell = np.concatenate(self.edges)
-        target = "u1" if class_count else "f8"
-        self.row_type = np.dtype([("bins", "u1", (self.width,)), ("weight", "u1"), ("target", target)])
+        bins = np.min_scalar_type(max(sizes))
+        target = np.min_scalar_type(class_count) if class_count else "f8"
+        self.row_type = np.dtype([("bins", bins, (self.width,)), ("weight", "u1"), ("target", target)])
 
     def binned(self, points: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Rows as compact records; bin 0 holds a feature's missing values."""
@@ -198,17 +204,6 @@ class Grower:
         return np.where(place < self.settings.features_per_split, gains, -np.inf)
 
 
-def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """The upper edge of each bin, between neighbouring values and by quantiles if there are many."""
-    distinct, counts = np.unique(values[~np.isnan(values)], return_counts=True)
-    between = np.arange(len(distinct) - 1)
-    if len(between) > MAX_BINS - 2:
-        shares = np.arange(1, MAX_BINS - 1) / (MAX_BINS - 1)
-        between = np.unique(np.cumsum(counts).searchsorted(shares * counts.sum()).clip(max=between[-1]))
-    edges = distinct[between] * (1 - NEAR_MIDDLE) + distinct[between + 1] * NEAR_MIDDLE
-    return np.concatenate([[-np.inf], edges, [np.inf]])
-
-
 def _compact(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """A short sorted list that includes all keys below ``span``, and each key's place in it."""
     if span <= 2 * len(keys):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cohortpay.models.classifiers import KINDS
+from cohortpay.models import svm
 from cohortpay.models.registry import Registry
 from cohortpay.plans import classifiers, classifiers_sql, samples_sql, scoring
 from cohortpay.sources.store import Store
@@ -212,3 +213,17 @@ def test_training_without_samples_is_refused(spark, folder):
     write_samples(folder, [("test", (1.0, 2.0, 3.0, 4.0), "only")])
     with pytest.raises(ValueError, match="training samples"):
         classifiers.gaussian_nb_classifier(spark, folder)
+
+
+def test_a_separator_that_does_not_converge_is_an_error(spark, small_data_dir, monkeypatch):
+    monkeypatch.setattr(svm, "GAP", -0.5)
+    monkeypatch.setattr(svm, "STALLED_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="does not converge"):
+        classifiers.svm_pair_hyperplanes(spark, small_data_dir)
+
+
+@pytest.mark.parametrize("job", [classifiers.gaussian_nb_classifier, classifiers.tree_classifier])
+def test_hundreds_of_species(spark, folder, job):
+    steps = (("train", 0.0), ("train", 0.2), ("test", 0.1))
+    write_samples(folder, [(kind, (n + step,) * 4, f"s{n}") for n in range(300) for kind, step in steps])
+    assert job(spark, folder).where("predicted = species").count() == 300

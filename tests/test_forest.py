@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from cohortpay.models import forest as forests
-from cohortpay.models import growing
+from cohortpay.models import growing, walking
 from cohortpay.models.forest import Forest
+from cohortpay.models.thresholds import between, find_thresholds
 from cohortpay.models.trees import Grower, Routes, TreeSettings
 from cohortpay.sources.tables import small_frame
 from tests.support import assert_same_rows, tuples
@@ -15,6 +16,11 @@ TARGETS = (POINTS[:, 0] * 100 + np.isnan(POINTS[:, 1]) * 5000 + GENERATOR.normal
 CLASSES = np.digitize(TARGETS, [1200, 2600])
 
 
+def all_thresholds(points):
+    distinct = (np.unique(values[~np.isnan(values)]) for values in points.T)
+    return [between(values[:-1], values[1:]) for values in distinct]
+
+
 def frame(spark, labels):
     points = [[None if np.isnan(value) else value for value in point] for point in POINTS]
     rows = zip(range(len(points)), points, labels.astype(float).tolist(), strict=True)
@@ -36,7 +42,9 @@ def impurity(labels, criterion):
 @pytest.mark.parametrize("criterion", ["squared_error", "gini", "entropy"])
 def test_every_split_is_the_best_that_trying_all_would_find(criterion):
     labels, class_count = (TARGETS, 0) if criterion == "squared_error" else (CLASSES, 3)
-    grower = Grower(TreeSettings(1, 4, criterion, seed=0, bootstrap=False), POINTS, class_count)
+    grower = Grower(
+        TreeSettings(1, 4, criterion, seed=0, bootstrap=False), all_thresholds(POINTS), class_count
+    )
     members = {1: np.ones(len(POINTS), bool)}
     for node in grower.grow(0, 1, grower.binned(POINTS, labels)).to_pylist():
         inside = members[node["node"]]
@@ -58,7 +66,7 @@ def test_every_split_is_the_best_that_trying_all_would_find(criterion):
 def test_an_unpruned_tree_gives_back_its_training_labels():
     points = np.unique(POINTS[~np.isnan(POINTS[:, 1])], axis=0)
     labels = GENERATOR.normal(0, 1e4, len(points)).round()
-    grower = Grower(TreeSettings(1, 62, "squared_error", seed=0, bootstrap=False), points, 0)
+    grower = Grower(TreeSettings(1, 62, "squared_error", seed=0, bootstrap=False), all_thresholds(points), 0)
     nodes = grower.grow(0, 1, grower.binned(points, labels))
     leaves = nodes["value"].take(Routes.of(nodes).leaves(0, points))
     assert [value for (value,) in leaves.to_pylist()] == list(labels)
@@ -69,13 +77,13 @@ def test_binning_does_not_depend_on_the_last_digit_of_the_scaler():
 
     def bins(mean):
         scaled = (codes - mean) / 57.7
-        return Grower(settings, scaled[::2], 0).binned(scaled, np.zeros(200))["bins"].tolist()
+        return Grower(settings, all_thresholds(scaled[::2]), 0).binned(scaled, np.zeros(200))["bins"].tolist()
 
     assert bins(99.3) == bins(np.nextafter(99.3, 100))
 
 
 def test_bootstrap_draws_are_poisson_and_differ_between_trees():
-    grower = Grower(TreeSettings(2, 1, "squared_error", seed=42), POINTS, 0)
+    grower = Grower(TreeSettings(2, 1, "squared_error", seed=42), all_thresholds(POINTS), 0)
     first, second = (grower.draws(np.arange(100_000), tree) for tree in (0, 1))
     assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
@@ -94,19 +102,56 @@ def test_spreading_nodes_over_tasks_grows_the_same_trees(spark, monkeypatch, lab
     monkeypatch.setattr(growing, "TASK_VALUES", 3 * 150)
     monkeypatch.setattr(growing, "LEVELS_PER_REGROUPING", 2)
     monkeypatch.setattr(growing, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(growing, "TOP_NODES", 70)
     spread = Forest.fit(rows.repartition(3), 3, settings, class_count)
     assert_same_rows(tuples(spread.nodes), tuples(whole.nodes))
 
 
-def test_a_forest_too_large_to_ship_scores_the_same_by_joins(spark, monkeypatch):
+@pytest.mark.parametrize("feature", ["int(id < 30)", "id % 9973 + if(id < 30, 1e5, 0)"])
+def test_thirty_rare_rows_among_a_million_are_split_off(spark, feature):
+    rows = spark.range(1_000_030).selectExpr(
+        "id", f"array(double({feature}), 0D, 0D, 0D) point", "int(id < 30) label"
+    )
+    tree = Forest.fit(rows, 4, TreeSettings(1, 62, "entropy", seed=0, bootstrap=False, max_bins=64), 2)
+    assert sorted(tuples(tree.nodes, "node", "weight")) == [(1, 1_000_030), (2, 1_000_000), (3, 30)]
+
+
+def test_codes_stay_apart_up_to_the_number_of_bins(spark):
+    rows = spark.range(3000).selectExpr("array(double(id % 600), double(id), NULL) point")
+    codes, crowded, absent = find_thresholds(rows, 3, max_bins=600)
+    assert np.floor(codes).tolist() == list(range(599)) and len(absent) == 0
+    assert 500 < len(crowded) < 600 and np.diff([0, *crowded, 2999]).max() < 7
+
+
+def test_a_single_tree_grows_in_several_tasks(spark):
+    rows = spark.range(9000).selectExpr(
+        "id", "array(double(id % 97), double(id % 89)) point", "id % 97 + id % 89 label"
+    )
+    tree = Forest.fit(rows, 2, TreeSettings(1, 6, "squared_error", seed=0, bootstrap=False))
+    cores = min(spark.sparkContext.defaultParallelism, 8)
+    assert tree.nodes.count() == 127
+    assert tree.nodes.where("node >= 64").selectExpr("input_file_name()").distinct().count() >= cores
+
+
+@pytest.mark.parametrize(("trees", "shipped_nodes"), [(5, 70), (2, 10)])
+def test_a_forest_too_large_to_ship_scores_the_same_in_parts(spark, monkeypatch, trees, shipped_nodes):
     rows = frame(spark, CLASSES)
-    forest = Forest.fit(rows, 3, TreeSettings(5, 4, "gini", seed=2), 3)
+    forest = Forest.fit(rows, 3, TreeSettings(trees, 4, "gini", seed=2), 3)
     shipped = scores(forest, rows)
-    monkeypatch.setattr(forests, "SHIPPED_BYTES", 0)
+    monkeypatch.setattr(forests, "SHIPPED_BYTES", shipped_nodes * (forests.ROUTE_BYTES + 3 * 8))
+    monkeypatch.setattr(walking, "LANE_ROWS", 50)
     assert scores(forest, rows) == pytest.approx(shipped)
     assert (shipped.argmax(axis=1) == CLASSES).mean() > 0.85
 
 
+def test_rows_are_shuffled_to_the_subtrees_of_a_deep_tree(spark, monkeypatch):
+    rows = frame(spark, TARGETS)
+    tree = Forest.fit(rows, 3, TreeSettings(1, 62, "squared_error", seed=2))
+    shipped = scores(tree, rows)
+    monkeypatch.setattr(forests, "SHIPPED_BYTES", 100 * (forests.ROUTE_BYTES + 8))
+    assert scores(tree, rows).tolist() == shipped.tolist()
+
+
 def test_unusable_settings_are_refused(spark):
     with pytest.raises(ValueError, match="criterion"):
         TreeSettings(1, 5, "luck", seed=0)
