@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortpay.columns import CATEGORIES, ROW_ID, SALARIES, SERIES_COLUMNS, TARGET, WORK_STUDY, YEAR
 from cohortpay.operators import imputation, outliers, profiling
 from cohortpay.operators.cleaning import REFERENCE_YEAR, clean, deduplicate, with_year_features
-from cohortpay.operators.encoding import build_dictionaries, distinct_categories, encode
+from cohortpay.operators.encoding import build_dictionaries, distinct_categories, encode, store_dictionaries
 from cohortpay.operators.imputation import source_column
 from cohortpay.operators.medians import median_column, overall_medians
 from cohortpay.operators.ranking import TOP_N, top_programmes
@@ -32,11 +32,12 @@ def _series_filled_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_clean_table(
     store: Store, extract: DataFrame, target: str = TARGET, reference_year: int = REFERENCE_YEAR
 ) -> DataFrame:
-    """Clean and encode an extract. Replaces ``dictionaries`` and then ``cleaned``, which is returned."""
+    """Clean and encode an extract. Replaces ``cleaned``, with its dictionaries, and returns it."""
     with scratch_scope():
         kept = clean(extract, target, reference_year).kept
-        dictionaries = store.table("dictionaries").replace(build_dictionaries(kept))
-        return store.table("cleaned").replace(encode(kept, dictionaries, [ROW_ID]).select(*kept.columns))
+        name, dictionaries = store_dictionaries(store, build_dictionaries(kept))
+        encoded = encode(kept, dictionaries, [ROW_ID]).select(*kept.columns)
+        return store.table("cleaned").replace(encoded, dictionaries=name)
 
 
 def salary_clean_table(

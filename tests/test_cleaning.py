@@ -6,6 +6,7 @@ import pytest
 
 from cohortpay.columns import TARGET, WORK_STUDY
 from cohortpay.operators import medians
+from cohortpay.operators.encoding import dictionaries_of
 from cohortpay.plans import cleaning, cleaning_sql
 from cohortpay.sources.store import Store
 from tests.support import assert_matches_sql, assert_same_rows, graduate, tuples, write_graduates
@@ -138,7 +139,7 @@ def test_target_and_reference_year_are_parameters_and_a_rerun_replaces_the_table
     store = Store(spark, output_dir)
     cleaned = store.table("cleaned").read().orderBy("row_id")
     assert tuples(cleaned, "object_name", "specialty", "years_since_graduation") == [(1, 0, 10), (0, 0, 9)]
-    regions = store.table("dictionaries").read().where("column_name = 'object_name'")
+    regions = dictionaries_of(store, "cleaned").where("column_name = 'object_name'")
     assert dict(tuples(regions, "value", "code")) == {"a": 0, "b": 1}
 
 
@@ -161,3 +162,11 @@ def test_approximate_medians_lie_near_the_middle(spark, folder):
     pool = np.array([row.salary for row in rows if row.source != "overall"])
     for row, values in zip(rows, [*series.values(), pool, pool], strict=False):
         assert (values < row.salary).mean() <= 0.501 and (values > row.salary).mean() <= 0.501
+
+
+def test_cleaning_takes_the_lead_from_a_programme_that_owed_it_to_an_outlier(spark, folder):
+    usual = [("Other", "U", f"s{n}", 2020, 100.0 + n) for n in range(20)]
+    contest = [("a", 90.0), ("a", 1e6), ("b", 110.0), ("b", -500.0), ("c", 100.0)]
+    write_graduates(folder, [*usual, *(("R", "U", name, 2020, salary) for name, salary in contest)])
+    top = cleaning.cleaned_top_specialties(spark, folder, top_n=2).where("region = 'R'").orderBy("rank")
+    assert tuples(top, "specialty", "salary", "raw_rank") == [("b", 110.0, None), ("c", 100.0, 2)]

@@ -7,10 +7,11 @@ import pytest
 from cohortpay.columns import CATEGORIES, TARGET, WORK_STUDY
 from cohortpay.operators import splitting
 from cohortpay.operators.deliveries import safe_names
+from cohortpay.operators.encoding import dictionaries_of
 from cohortpay.operators.splitting import assign_splits, three_way_sizes
 from cohortpay.plans import cleaning_sql, samples, samples_sql, training_sets
-from cohortpay.sources.store import Store, Table
-from tests.support import assert_matches_sql, run_sql, tuples, write_deliveries, write_table
+from cohortpay.sources.store import Document, Store, Table
+from tests.support import assert_matches_sql, run_sql, tuples, write_deliveries, write_graduates, write_table
 
 
 @pytest.mark.parametrize(
@@ -51,12 +52,58 @@ def test_sets_are_the_cleaned_rows_scaled_by_the_training_rows(spark, small_data
     assert list(sets.target) == list(cleaned[TARGET])
 
     store = Store(spark, output_dir)
-    assert [entry["name"] for entry in store.document("scaler").read()] == features
+    assert [entry["name"] for entry in store.table("sets").notes()["scaler"]] == features
     assert store.table("missing_values").read().count() == 15
     written = next(Path(store.table("sets").folders()[0], "split=val").glob("*.csv"))
     assert written.read_text().splitlines()[0] == ",".join(["row_id", *features, "target"])
 
 
+@pytest.mark.parametrize("stopped_at", ["encodings", "cleaned", "sets"])
+def test_a_stop_before_any_commit_leaves_rows_that_decode_rightly(
+    spark, folder, output_dir, monkeypatch, stopped_at
+):
+    regions = {10.0: "b", 11.0: "b", 12.0: "c", 13.0: "c", 14.0: "a", 15.0: "a"}
+    rows = [(region, "U", "S", 2020, salary) for salary, region in regions.items()]
+    write_graduates(folder, rows[:4])
+    training_sets.salary_training_sets(spark, folder, output_dir)
+    write_graduates(folder, rows)
+    write = Document.write
+
+    def stop_or_write(document, *arguments):
+        if f"/output/{stopped_at}/" in document.path:
+            raise InterruptedError
+        write(document, *arguments)
+
+    monkeypatch.setattr(Document, "write", stop_or_write)
+    with pytest.raises(InterruptedError):
+        training_sets.salary_training_sets(spark, folder, output_dir)
+
+    store = Store(spark, output_dir)
+    (scale,) = (entry for entry in store.table("sets").notes()["scaler"] if entry["name"] == "object_name")
+    unscaled = f"round(object_name * {scale['scale']} + {scale['mean']})"
+    for table, salary, code in (("cleaned", TARGET, "object_name"), ("sets", "target", unscaled)):
+        names = dict(
+            tuples(dictionaries_of(store, table).where("column_name = 'object_name'"), "code", "value")
+        )
+        decoded = {
+            paid: names[number] for paid, number in tuples(store.table(table).read().selectExpr(salary, code))
+        }
+        assert len(decoded) >= 4 and decoded.items() <= regions.items()
+
+
+def test_features_and_labels_are_paired_by_id_and_not_by_position(spark, folder):
+    write_table(folder, "sample_features", [(n, "train", float(n), math.nan, 0.0, 0.0) for n in (1, 2, 3)])
+    write_table(folder, "sample_labels", [(4, "d"), (2, None), (1, "a")])
+    assert sorted(
+        tuples(samples.align_features_labels(spark, folder), "sample_id", "status", "f0", "f1", "species")
+    ) == [
+        (1, "paired", 1.0, None, "a"),
+        (2, "paired", 2.0, None, None),
+        (3, "no_label", 3.0, None, None),
+        (4, "no_features", None, None, "d"),
+    ]
+
+
 def test_any_extract_keeps_unknown_numbers_and_skips_absent_steps(spark, folder):
     write_deliveries(
         folder,
