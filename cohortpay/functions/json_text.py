@@ -15,14 +15,16 @@ def parse_json(text: Column, schema: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first document and returns the readable
     part of a damaged one. Parsed inside an envelope, such a text never reaches the closing marker.
+    A text could close that envelope itself, but not also a second one with the other kind of bracket.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
         f"documents array<{schema}>, closed boolean, bad string",
         STRICT,
     )
-    # The one-element array binds the envelope to a name, so that the text is parsed only once.
-    return F.get(F.transform(F.array(envelope), _only_document), 0)
+    stays_inside = F.json_array_length(F.concat(F.lit("[["), text, F.lit("]]"))) == 1
+    # The one-element array binds the envelope to a name, so that its value is built only once.
+    return F.when(stays_inside, F.get(F.transform(F.array(envelope), _only_document), 0))
 
 
 def _only_document(envelope: Column) -> Column:

@@ -90,7 +90,8 @@ class Registry:
             raise FileNotFoundError(f"the model {name!r} is registered at {folder.path}, but is not there")
         return folder
 
-    def save_classifiers(self, classifiers: Sequence[Classifier]) -> None:
+    def save_classifiers(self, classifiers: Sequence[Classifier], data_paths: Mapping[str, str]) -> None:
+        """``data_paths`` tells where their training features and labels lay."""
         saved = []
         for classifier in classifiers:
             folder = self.new_folder(classifier.name)
@@ -98,15 +99,17 @@ class Registry:
                 "params": classifier.params,
                 "scaler": classifier.scaler.to_json(),
                 "classes": classifier.classes,
+                "data_paths": dict(data_paths),
             }
             save_model(folder, classifier.model, description)
             saved.append((classifier.name, folder, classifier.params))
         self.register(saved)
 
-    def load_classifier(self, name: str) -> tuple[Classifier, str]:
-        """The current classifier of that name, and the path of its snapshot."""
+    def load_classifier(self, name: str) -> tuple[Classifier, dict[str, str]]:
+        """The current classifier of that name, and the paths of its snapshot and its training data."""
         model_type = kind_of(name).model_type
         folder = self.require(name)
         model, about = load_model(folder, model_type)
         scaler = Scaler.from_json(about["scaler"])
-        return Classifier(name, about["params"], scaler, about["classes"], model), folder.path
+        paths = {"model_path": folder.path, **about.get("data_paths", {})}
+        return Classifier(name, about["params"], scaler, about["classes"], model), paths

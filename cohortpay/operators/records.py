@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortpay.functions.conditions import any_of
 from cohortpay.functions.numbers import parse_number
 from cohortpay.operators.ordering import top_per_group
 from cohortpay.session import run_concurrently
@@ -13,19 +16,27 @@ from cohortpay.sources.store import Store, Table
 
 DEFAULT_VERSION = "1.0"
 HISTORY_LENGTH = 100
+ID_RANGES = 16
 
 
-def append_new(table: Table, rows: DataFrame, id_column: str) -> DataFrame:
+def append_new(table: Table, rows: DataFrame, id_column: str, **notes: Any) -> DataFrame:
     """Append, and return, the rows whose id the table lacks, so that repeating a load adds nothing.
 
-    ``rows`` must have distinct ids and should be stored. Only the table's files that overlap their
-    range of ids are searched.
+    ``rows`` must have distinct ids and should be stored. Only the table's row groups that overlap
+    their stretches of ids are searched, so an old redelivery does not pull in all that came since.
     """
     if table.exists():
-        lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        near = table.read().where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
-        rows = rows.join(near, id_column, "left_anti")
-    return table.append(rows)
+        rows = rows.join(table.read().where(near_ids(rows, id_column)), id_column, "left_anti")
+    return table.append(rows.sortWithinPartitions(id_column), order_by=[id_column], **notes)
+
+
+def near_ids(rows: DataFrame, id_column: str) -> Column:
+    """A condition that holds for all ids of ``rows``, as a few ranges that Parquet can skip by."""
+    ids = F.col(id_column)
+    lowest, highest = rows.agg(F.min(ids), F.max(ids)).first()
+    shift = ((highest - lowest) // ID_RANGES).bit_length() if lowest is not None else 0
+    ranges = rows.groupBy(F.shiftright(ids, shift)).agg(F.min(ids), F.max(ids)).collect()
+    return any_of(ids.between(low, high) for _, low, high in ranges)
 
 
 def log_answers(store: Store, answered: DataFrame) -> None:

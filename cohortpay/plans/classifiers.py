@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cohortpay.functions.scores import best_class
 from cohortpay.models.classifiers import KINDS, Classifier, TrainingSet, name_of_class, train_classifier
 from cohortpay.models.registry import Registry
+from cohortpay.models.trees import DEFAULT_BINS
 from cohortpay.operators.evaluation import accuracy_measures
 from cohortpay.operators.samples import dataset, is_complete
 from cohortpay.operators.splitting import SPLIT
-from cohortpay.plans.inputs import read_samples
-from cohortpay.plans.samples import read_split_files, specimen_split_files
+from cohortpay.plans.inputs import read_samples, sample_paths
+from cohortpay.plans.samples import specimen_split_files
 from cohortpay.session import map_concurrently
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.store import Store
@@ -35,7 +36,8 @@ def _train_and_classify(
 ) -> DataFrame:
     samples = read_samples(spark, data_dir, "train", "test")
     registry = Registry(Store.at(spark, output_dir))
-    registry.save_classifiers([train_classifier(name, TrainingSet.of(dataset(samples, "train")), **params)])
+    trained = train_classifier(name, TrainingSet.of(dataset(samples, "train")), **params)
+    registry.save_classifiers([trained], sample_paths(spark, data_dir))
     classifier, _ = registry.load_classifier(name)
     answers = classifier.classify(dataset(samples, "test"))
     return answers.select("sample_id", "species", "predicted", "confidence")
@@ -53,11 +55,11 @@ def forest_classifier(
     *,
     n_estimators: int = 100,
     criterion: str = "entropy",
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Train an unpruned random forest as ``RAND_FOREST`` and classify the test set."""
-    return _train_and_classify(
-        spark, data_dir, output_dir, "RAND_FOREST", n_estimators=n_estimators, criterion=criterion
-    )
+    params = {"n_estimators": n_estimators, "criterion": criterion, "max_bins": max_bins}
+    return _train_and_classify(spark, data_dir, output_dir, "RAND_FOREST", **params)
 
 
 def knn_classifier(
@@ -78,13 +80,18 @@ def gaussian_nb_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def tree_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, criterion: str = "entropy"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    criterion: str = "entropy",
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Train one unpruned decision tree as ``D_TREE`` and classify the test set."""
-    return _train_and_classify(spark, data_dir, output_dir, "D_TREE", criterion=criterion)
+    return _train_and_classify(spark, data_dir, output_dir, "D_TREE", criterion=criterion, max_bins=max_bins)
 
 
-def _train_and_compare(store: Store, samples: DataFrame) -> DataFrame:
+def _train_and_compare(store: Store, samples: DataFrame, data_paths: dict[str, str]) -> DataFrame:
     train, test = TrainingSet.of(dataset(samples, "train")), dataset(samples, "test")
 
     def train_and_measure(name: str) -> tuple[Classifier, Row]:
@@ -92,7 +99,7 @@ def _train_and_compare(store: Store, samples: DataFrame) -> DataFrame:
         return classifier, classifier.classify(test).agg(*accuracy_measures()).first()
 
     results = map_concurrently(store.spark, train_and_measure, KINDS)
-    Registry(store).save_classifiers([classifier for classifier, _ in results])
+    Registry(store).save_classifiers([classifier for classifier, _ in results], data_paths)
     return small_frame(
         store.spark,
         [(classifier.name, sum(train.class_sizes), *measures) for classifier, measures in results],
@@ -102,17 +109,18 @@ def _train_and_compare(store: Store, samples: DataFrame) -> DataFrame:
 
 def train_all_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and register all six classifiers on the same samples, and compare their test accuracy."""
-    return _train_and_compare(Store.at(spark, output_dir), read_samples(spark, data_dir, "train", "test"))
+    samples = read_samples(spark, data_dir, "train", "test")
+    return _train_and_compare(Store.at(spark, output_dir), samples, sample_paths(spark, data_dir))
 
 
 def specimen_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and compare all six classifiers on the specimens' split files, writing those first if need be."""
+    """Write the specimens' split files, then train and compare all six classifiers on them."""
     store = Store.at(spark, output_dir)
-    if not store.document("split_paths").exists():
-        specimen_split_files(spark, data_dir, store.path)
     names = {"specimen_id": "sample_id", SPLIT: "dataset_type", "label": "species"}
-    samples = read_split_files(store).withColumnsRenamed(names).where(is_complete())
-    return _train_and_compare(store, materialize(samples, "samples"))
+    samples = specimen_split_files(spark, data_dir, store.path).withColumnsRenamed(names).where(is_complete())
+    written = store.document("split_paths").read()
+    paths = {"features_path": written["train_features"], "labels_path": written["train_labels"]}
+    return _train_and_compare(store, materialize(samples, "samples"), paths)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

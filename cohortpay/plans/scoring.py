@@ -1,7 +1,7 @@
 """Scoring test sets, case files, calls and logged inputs with a stored classifier.
 
-``model_dir`` is the ``output_dir`` of a training job. Without it, a job uses the model in its own
-``output_dir``, and trains that on the samples first if it is not there yet.
+``model_dir`` is the ``output_dir`` of a training job. Without it, a job first trains the model on the
+samples and stores it in its own ``output_dir``.
 """
 
 from __future__ import annotations
@@ -14,25 +14,27 @@ from cohortpay.models.classifiers import Classifier, TrainingSet, kind_of, train
 from cohortpay.models.registry import Registry
 from cohortpay.operators import payloads
 from cohortpay.operators.evaluation import accuracy_measures
-from cohortpay.operators.records import DEFAULT_VERSION, log_answers
-from cohortpay.plans.inputs import read_samples
+from cohortpay.operators.records import DEFAULT_VERSION, append_new, log_answers
+from cohortpay.plans.inputs import read_samples, sample_paths
+from cohortpay.sources import files
 from cohortpay.sources.folders import read_case_files
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.store import Store
-from cohortpay.sources.tables import read_table, table_path
+from cohortpay.sources.tables import read_table
 
 DEFAULT_MODEL = "GNB"
+RECORDED_PATHS = ("model_path", "features_path", "labels_path")
 
 
 def stored_classifier(
     store: Store, data_dir: str, name: str, model_dir: str | None
-) -> tuple[Classifier, str]:
-    """The named classifier as loaded through a registry, and the path of its snapshot."""
+) -> tuple[Classifier, dict[str, str]]:
+    """The named classifier as loaded through a registry, and the paths of its snapshot and training data."""
     kind_of(name)
     registry = Registry(Store.at(store.spark, model_dir) if model_dir else store)
-    if not model_dir and registry.find(name) is None:
+    if not model_dir:
         train = TrainingSet.of(read_samples(store.spark, data_dir, "train"))
-        registry.save_classifiers([train_classifier(name, train)])
+        registry.save_classifiers([train_classifier(name, train)], sample_paths(store.spark, data_dir))
     return registry.load_classifier(name)
 
 
@@ -81,7 +83,7 @@ def score_case_files(
 ) -> DataFrame:
     """A classifier's accuracy on each case file. Every scored file adds a record to ``experiments``."""
     store = Store.at(spark, output_dir)
-    classifier, model_path = stored_classifier(store, data_dir, model_name, model_dir)
+    classifier, paths = stored_classifier(store, data_dir, model_name, model_dir)
     cases = _checked_cases(store, data_dir)
     answers = classifier.classify(payloads.case_records(cases, "received_at"))
     scores = answers.groupBy("file_name", "received_at").agg(*accuracy_measures())
@@ -99,10 +101,8 @@ def score_case_files(
     provenance = {
         "mode": F.lit("func"),
         "params": F.create_map(*params).cast("map<string, string>"),
-        "model_path": F.lit(model_path),
-        "cases_path": F.lit(str(data_dir)),
-        "features_path": F.lit(table_path(data_dir, "sample_features")),
-        "labels_path": F.lit(table_path(data_dir, "sample_labels")),
+        "cases_path": F.lit(files.qualified(spark, str(data_dir))),
+        **{name: F.lit(paths.get(name)).cast("string") for name in RECORDED_PATHS},
     }
     store.table("experiments").append(scored.drop("status").withColumns(provenance))
 
@@ -138,14 +138,14 @@ def score_prediction_requests(
 ) -> DataFrame:
     """Classify a batch of scoring calls and tell for each whether it was saved, rejected or logged before.
 
-    The stored log ``predictions`` starts as a copy of the input log. Unusable calls go to
-    ``rejected_requests``. A rerun appends nothing to either.
+    The stored log ``predictions`` first takes over the input rows that it lacks. Unusable calls go to
+    ``rejected_requests``. A rerun appends nothing to either, and gives the same answers.
     """
     store = Store.at(spark, output_dir)
     classifier, _ = stored_classifier(store, data_dir, model_name, model_dir)
-    log = store.table("predictions")
-    log.create(read_table(spark, data_dir, "predictions"))
-    logged = log.read().select(F.col("id").alias("request_id"), F.lit(True).alias("logged"))
+    log = read_table(spark, data_dir, "predictions")
+    append_new(store.table("predictions"), log, "id")
+    logged = log.select(F.col("id").alias("request_id"), F.lit(True).alias("logged"))
     calls = read_table(spark, data_dir, "predict_requests").distinct().join(logged, "request_id", "left")
     answers = answer_calls(calls, classifier, model_version)
     log_answers(store, answers.where(F.isnull("logged")))

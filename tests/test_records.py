@@ -1,9 +1,11 @@
 import json
+import math
 from datetime import datetime
 
 import pytest
 
 from cohortpay.models.registry import Registry
+from cohortpay.operators.records import near_ids
 from cohortpay.plans import records, records_sql
 from cohortpay.sources.database import Database
 from cohortpay.sources.store import Store
@@ -121,3 +123,45 @@ def test_a_resumed_export_adds_only_the_missing_ids(spark, folder):
     repeated = small_frame(spark, rows[1:], SCHEMAS["predictions"]).drop("logged_at")
     with pytest.raises(Exception, match="duplicate key"):
         repeated.write.jdbc(url, '"predictions"', "append")
+
+
+def test_a_new_species_gets_the_next_free_target(spark, folder, output_dir):
+    point = (1.0, 2.0, 3.0, 4.0)
+    samples = [("train", point, "b"), ("val", point, "c")]
+    write_samples(folder, samples)
+    records.training_data_reload(spark, folder, output_dir)
+    for new in ("ab", "Aa"):
+        write_samples(folder, samples := samples + [("val", point, species) for species in new])
+        records.training_data_append(spark, folder, output_dir)
+    stored = Store(spark, output_dir).table("training_data").read().orderBy("id")
+    assert [row.target for row in stored.collect()] == [0, 1, 2, 0, 3, 2]
+
+
+def test_a_rerun_takes_over_new_input_metrics(spark, folder, output_dir):
+    write_table(folder, "metric_posts", [])
+    for count in (1, 3):
+        write_table(folder, "model_metrics", [(n, None, "r2", 1.0, None) for n in range(count)])
+        table = records.metric_append(spark, folder, output_dir)
+    assert sorted(tuples(table, "id", "appended")) == [(n, False) for n in range(3)]
+
+
+def test_an_old_id_does_not_widen_the_search_to_everything_since(spark):
+    batch = spark.range(90_000, 90_100).union(spark.range(5, 6))
+    assert spark.range(100_000).where(near_ids(batch, "id")).count() == 101
+
+
+def test_versions_are_summarised_without_nan(spark, folder):
+    readings = [
+        (LATE, 1.0, None), (LATE, 2.0, "1.0"), (EARLY, 6.0, "1.0"), (LATE, math.nan, "1.0"), (None, 5.0, "2")
+    ]
+    write_table(folder, "model_metrics", [(n, time, "r2", *rest) for n, (time, *rest) in enumerate(readings)])
+    summary = sorted(tuples(records.metric_version_summary(spark, folder)))
+    assert summary == [("r2", "1.0", 3, 3.0, 1.0, 6.0, 2.0, LATE), ("r2", "2", 1, 5.0, 5.0, 5.0, 5.0, None)]
+
+
+def test_drift_is_measured_in_training_deviations(spark, folder):
+    write_samples(folder, [("train", (size,) * 4, "a") for size in (8.0, 12.0)])
+    inputs = [(LATE, "[12, 10, 10, 10]"), (LATE, "[20, 10, 10, 10]"), (LATE, "[1]"), (None, "[0, 0, 0, 0]")]
+    write_table(folder, "predictions", [(n, *logged, 0, 0.5, None, None) for n, logged in enumerate(inputs)])
+    drift = sorted(tuples(records.prediction_feature_drift(spark, folder).drop("log_date")))
+    assert drift == [("f0", 2, 3.0, 2.0), *((f"f{n}", 2, 0.0, 0.0) for n in (1, 2, 3))]

@@ -7,15 +7,18 @@ import pytest
 
 from cohortpay.models.registry import Registry
 from cohortpay.plans import classifiers, scoring, scoring_sql
+from cohortpay.sources.files import exists
 from cohortpay.sources.store import Store
-from tests.support import assert_matches_sql, tuples, write_table
+from tests.support import assert_matches_sql, tuples, write_samples, write_table
 
 MOMENT = datetime(2025, 1, 31, 23, 59, 58, 999_999)
 RECORD = '{"0": 1, "1": 2.5, "2": 3e0, "3": -4}'
 LABEL = '{"0": "a"}'
 
 # Deliberately damaged documents, made up for the tests.
+BAD_TAILS = ['],"x":[1', '],"closed":true} junk', "]] junk", "],[1"]
 INVALID_CASES = [
+    *(f'{{"X": [{RECORD}], "y": [{LABEL}]}}{tail}' for tail in BAD_TAILS),
     "",
     "null",
     f'[{{"X": [{RECORD}], "y": [{LABEL}]}}]',
@@ -32,6 +35,7 @@ INVALID_CASES = [
 ]
 UNUSABLE_BODIES = [
     None,
+    *('{"features": [1, 2, 3, 4]}' + tail for tail in BAD_TAILS),
     "[1, 2, 3, 4]",
     "{'features': [1, 2, 3, 4]}",
     '{"Features": [1, 2, 3, 4]}',
@@ -102,6 +106,7 @@ def test_invalid_cases_are_quarantined_and_each_valid_one_is_recorded(spark, fol
     experiments = store.table("experiments").read().collect()
     assert [row.mode for row in experiments] == ["func"] * 2
     assert all(Store(spark, row.model_path).document("model").exists() for row in experiments)
+    assert all(exists(spark, experiments[0][f"{name}_path"]) for name in ("features", "labels", "cases"))
 
 
 def test_cases_are_read_from_a_folder_of_files(spark, folder, model_dir):
@@ -124,8 +129,9 @@ def test_calls_are_logged_or_quarantined_once(spark, folder, output_dir, model_d
     write_table(folder, "predictions", [earlier])
 
     first = scoring.score_prediction_requests(spark, folder, output_dir, model_dir=model_dir)
-    scoring.score_prediction_requests(spark, folder, output_dir, model_dir=model_dir)
+    second = scoring.score_prediction_requests(spark, folder, output_dir, model_dir=model_dir)
 
+    assert tuples(second.orderBy("request_id")) == tuples(first.orderBy("request_id"))
     statuses = [row.status for row in first.orderBy("request_id").collect()]
     assert statuses == ["already_logged", "saved", "saved"] + ["rejected"] * len(UNUSABLE_BODIES)
     store = Store(spark, output_dir)
@@ -135,3 +141,28 @@ def test_calls_are_logged_or_quarantined_once(spark, folder, output_dir, model_d
     assert far_out.confidence == 1.0
     rejected = store.table("rejected_requests").read().orderBy("request_id")
     assert [row.body for row in rejected.collect()] == UNUSABLE_BODIES
+
+
+def test_a_rerun_sees_what_the_input_log_has_gained(spark, folder, output_dir, model_dir):
+    write_table(folder, "predict_requests", [(n, MOMENT, None, USABLE_BODIES[0]) for n in (1, 2)])
+    for logged in ([], [2, 3]):
+        write_table(folder, "predictions", [(n, None, "[]", 9, 0.5, None, None) for n in logged])
+        answers = scoring.score_prediction_requests(spark, folder, output_dir, model_dir=model_dir)
+    assert dict(tuples(answers, "request_id", "status")) == {1: "saved", 2: "already_logged"}
+    assert sorted(tuples(Store(spark, output_dir).table("predictions").read(), "id")) == [(1,), (2,), (3,)]
+
+
+def test_confusion_and_rescoring_with_two_distant_species(spark, folder):
+    write_samples(folder, [("train", (size,) * 4, "ab"[size > 5]) for size in (0.0, 1.0, 9.0, 10.0)])
+    stated = [(0, "a"), (1, "a"), (0, "a"), (9, "a"), (9, "c")]
+    case = {
+        "X": [dict.fromkeys("0123", size) for size, _ in stated], "y": [{"0": name} for _, name in stated]
+    }
+    write_table(folder, "case_files", [("a.json", json.dumps(case), MOMENT)])
+    inputs = ["[0, 0, 0, 0]", "[9, 9, 9, 9]", "[9, 9, 9]"]
+    write_table(folder, "predictions", [(n, None, text, 0, 0.5, None, None) for n, text in enumerate(inputs)])
+
+    confusion = sorted(tuples(scoring.classifier_confusion(spark, folder)))
+    assert confusion == [("a", "a", 3, 0.75), ("a", "b", 1, 0.25), ("c", "b", 1, 1.0)]
+    rescored = sorted(tuples(scoring.rescore_prediction_log(spark, folder)))
+    assert rescored == [(0, 0, 0, 1.0, False), (1, 0, 1, 1.0, True), (2, 0, None, None, None)]
