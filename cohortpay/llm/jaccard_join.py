@@ -148,9 +148,9 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_pla
 
     def connect(tiled: DataFrame) -> Lookup:
         tiles = tiled.select("pivot", "tile", "doc_id", "component_id").join(sets.hint("merge"), "doc_id")
-        return connected_components(
-            tiles.groupBy("pivot", "tile").applyInArrow(verify, "left long, right long")
-        )
+        # Storing the links keeps two Python steps out of one task, where each would need its own worker.
+        links = stage(tiles.groupBy("pivot", "tile").applyInArrow(verify, "left long, right long"), "links")
+        return connected_components(links)
 
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("places") / tile_places).alias("tiles"))
     large = Lookup.of(sizes.where("tiles > 1"), "large")

@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 from cohortpay.operators.joins import join_lookup, row_bytes
 from cohortpay.sources.scratch import materialize, scratch_folder, scratch_scope
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Shuffle files go when their write ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Executors and Python workers keep buffers as large as the largest batch that they have passed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a write when it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Apply ``LEAN_SETTINGS`` to the writes within the block."""
+    before = {name: spark.conf.get(name) for name in LEAN_SETTINGS}
     try:
+        for name, value in LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    with shuffles_released(rows.sparkSession):
+    with lean_execution(rows.sparkSession):
         return materialize(rows, purpose)
 
 
@@ -45,7 +52,7 @@ def stage_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFr
     path = f"{scratch_folder(spark, purpose)}/rows"
     with scratch_scope():
         rows = compute()
-        with shuffles_released(spark):
+        with lean_execution(spark):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

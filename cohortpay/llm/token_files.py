@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortpay.llm import pfor
 from cohortpay.llm.documents import texts_of
 from cohortpay.llm.ragged import offsets_of, run_offsets, to_binary
-from cohortpay.llm.staging import shuffles_released
+from cohortpay.llm.staging import lean_execution
 from cohortpay.llm.tokenizing import TextEncoder
 from cohortpay.llm.words import text_slices
 from cohortpay.operators.joins import join_lookup
@@ -56,7 +56,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     pack = partial(_pack, definition=definition, end_id=end_id, percentile=percentile)
     segments = texts_of(docs).orderBy("doc_id", "text").mapInArrow(pack, SEGMENTS)
-    with shuffles_released(spark):
+    with lean_execution(spark):
         segments.write.parquet(f"{folder}/segments", compression="none")
     sizes = _segments(spark, folder).groupBy("part").agg(F.sum("size").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")

@@ -14,7 +14,7 @@ import xxhash
 from cohortpay.llm.ragged import offsets_of, ranges, run_offsets, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
