@@ -56,7 +56,9 @@ def _lowest_neighbours(edges: DataFrame) -> tuple[Lookup, int]:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    return links.toDF("node", "root").mapInArrow(_local_stars, EDGES).distinct()
+    """Sorting makes a task that runs again choose the same stars, some of which may have been read."""
+    ordered = links.toDF("node", "root").sortWithinPartitions("root", "node")
+    return ordered.mapInArrow(_local_stars, EDGES).distinct()
 
 
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

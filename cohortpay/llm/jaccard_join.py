@@ -100,7 +100,9 @@ def _equal_sets(profiles: DataFrame) -> Lookup:
 def _shared_signatures(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
     """The holders of every signature that has more than one. Most have one, and never become a row."""
     shards = shard_count(texts.sparkSession, shingles, SHARD_SHINGLES)
-    postings = texts.mapInArrow(partial(_post, similarity=similarity, shards=shards), POSTINGS)
+    # Where a holder goes depends on its slice, so a task that runs again must cut the same slices.
+    ordered = texts.sortWithinPartitions("doc_id")
+    postings = ordered.mapInArrow(partial(_post, similarity=similarity, shards=shards), POSTINGS)
     shared = postings.groupBy("shard").applyInArrow(_keep_shared, "signature long, doc_id long")
     return stage(shared, "shared")
 

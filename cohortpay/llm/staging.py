@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpay.operators.joins import join_lookup, row_bytes
-from cohortpay.sources.scratch import materialize, scratch_folder, scratch_scope
+from cohortpay.sources.scratch import materialize, materialize_with_totals, scratch_folder, scratch_scope
 
 LEAN_SETTINGS = {
     # Shuffle files go when their write ends, not at some later garbage collection.
@@ -39,12 +39,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def stage_with_totals(rows: DataFrame, purpose: str, *amounts: Column) -> tuple[DataFrame, *tuple[int, ...]]:
-    """The stored rows, followed by the sum of each of ``amounts``, taken while they are written."""
-    seen = Observation()
-    sums = [F.sum(amount.cast("long")).alias(str(place)) for place, amount in enumerate(amounts)]
-    stored = stage(rows.observe(seen, *sums), purpose)
-    totals = seen.get
-    return stored, *(totals[str(place)] or 0 for place in range(len(amounts)))
+    with lean_execution(rows.sparkSession):
+        return materialize_with_totals(rows, purpose, *amounts)
 
 
 def stage_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
