@@ -19,7 +19,7 @@ BLOCK_BITS = 10
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """One stored row per record: ``file_name``, its first ``line_no``, its ``line_count`` and its ``line``.
+    """One row per record: ``file_name``, its first ``line_no``, its ``line_count`` and its ``line``.
 
     A record ends with the first line that closes its quotes, or with its file.
     """
@@ -38,7 +38,7 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     joined = marked.where(first.isNotNull()).groupBy(
         "file_name", first.alias("first")
     ).agg(F.count("*"), text)
-    return materialize(single.union(joined), "records")
+    return single.union(materialize(joined.toDF(*single.columns), "joined-records"))
 
 
 def _quote_turns(lines: DataFrame) -> DataFrame:
