@@ -17,6 +17,7 @@ INPUT_SCHEMAS = SCHEMAS | {
         "request_id bigint, received_at timestamp_ntz, report string, object_name string, university string, "
         "specialty string, top_n int, min_data_points int, years_ahead int"
     ),
+    "extract_lines": SCHEMAS["salary_lines"],
     "specimens": "specimen_id bigint, a double, b double, c double, d double, species string",
     "sample_features": "sample_id bigint, dataset_type string, f0 double, f1 double, f2 double, f3 double",
     "sample_labels": "sample_id bigint, species string",
@@ -24,9 +25,9 @@ INPUT_SCHEMAS = SCHEMAS | {
 }
 
 
-def write_table(folder, name, rows):
+def write_table(folder, name, rows, schemas=INPUT_SCHEMAS):
     """Write an input table from tuples, or from dicts that leave out their null columns."""
-    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    schema = to_arrow_schema(StructType.fromDDL(schemas[name]))
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
 
