@@ -46,8 +46,9 @@ def write_token_files(
     """Encode every text, append ``end_id`` to it, and write the ids to a new ``folder``.
 
     The tokenizer defaults to the byte-level one in the folder named by ``TOKENIZER_DIR``. A null or
-    empty text is the end id alone. Rows that share a ``doc_id`` are all written, ordered by text, and
-    rows without one come first. ``percentile`` of a block's ids are packed; the rest are exceptions.
+    empty text is the end id alone. Rows that share a ``doc_id`` are all written, in the order of a hash
+    of their texts, and rows without one come first. ``percentile`` of a block's ids are packed; the rest
+    are exceptions.
     """
     if not 0 < percentile <= 100:
         raise ValueError(f"the percentile must be above 0 and at most 100, got {percentile}")
@@ -55,7 +56,8 @@ def write_token_files(
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     pack = partial(_pack, definition=definition, end_id=end_id, percentile=percentile)
-    segments = texts_of(docs).orderBy("doc_id", "text").mapInArrow(pack, SEGMENTS)
+    # A range sort gathers a sample of its keys in one place, so whole texts must not be among them.
+    segments = texts_of(docs).orderBy("doc_id", F.xxhash64("text")).mapInArrow(pack, SEGMENTS)
     with lean_execution(spark):
         segments.write.parquet(f"{folder}/segments", compression="none")
     sizes = _segments(spark, folder).groupBy("part").agg(F.sum("size").alias("size"))

@@ -65,7 +65,7 @@ def test_an_outlier_is_patched_and_does_not_widen_its_block():
 
 def test_files_hold_all_rows_in_order(spark, output_dir):
     rows = [
-        (None, "no id"), (-5, "b"), (-5, "b"), (-5, "c"), *enumerate([*ODD_TEXTS, "word, " * 90_000, "end"])
+        (None, "no id"), (-5, "b"), (-5, "b"), (-4, "c"), *enumerate([*ODD_TEXTS, "word, " * 90_000, "end"])
     ]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -81,6 +81,12 @@ def test_files_hold_all_rows_in_order(spark, output_dir):
     assert np.frombuffer(b"".join(row.ids for row in pieces), "<u4").tolist() == sum(expected, [])[7:-1]
 
 
+def test_texts_that_share_an_id_are_ordered_alike_on_every_run(spark):
+    rows = [(1, "word " * n) for n in range(12)]
+    first, second = (sorted(tuples(jobs.export_and_list(frame(spark, each)))) for each in (rows, rows[::-1]))
+    assert first == second and len(first) == len(rows)
+
+
 def test_an_empty_corpus(spark):
     assert jobs.export_and_list(numbered(spark, [])).count() == 0
 
