@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from cohortpay.llm.ragged import from_binary, offsets_of, ranges, to_binary
 
 REMEMBERED_BYTES = 8 * 1024 * 1024
-PIECES_PER_CALL = 512
+PIECES_PER_TEXT = 256
 LAST_WHITE_SPACE = 0x3000
 
 
@@ -31,6 +32,7 @@ class TextEncoder:
             # No piece is asked twice, and the library's cache would outlive the task in a reused worker.
             self._tokenizer.model._resize_cache(0)
         self._by_word = _ends_tokens_with_words(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,29 +60,51 @@ class TextEncoder:
         places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
-        texts = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(texts), PIECES_PER_CALL):
-            asked = texts[start : start + PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(asked)))
+        answer = self._encode_words(new) if self._by_word else self._encode_texts(new)
+        self._ids, self._lengths = map(np.append, (self._ids, self._lengths), answer)
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
         return places
 
+    def _encode_words(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces that meet at the end of a word go as one text, and the tokens' sizes part them again."""
+        content, edges = from_binary(pieces, np.uint8)
+        apart = ~np.isin(edges, _word_ends(content), kind="table")
+        apart[::PIECES_PER_TEXT] = True
+        ids, _ = self._encode_texts(to_binary(content, edges[apart]))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), edges))
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, and how many each has."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.uint32) for text in texts.cast(pa.string()).to_pylist()]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), np.array(list(map(len, ids)), np.int64)
+
 
 def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
+        and isinstance(tokenizer.model, models.BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.single_word or set(token.content) & set(" \n.,") for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(" \n.,") for token in added)
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level token has one character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """Spaces and line feeds after anything but white space, and stops and commas after ASCII letters."""
     ends_blank = np.zeros((256, 256), bool)
