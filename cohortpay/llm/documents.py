@@ -9,7 +9,8 @@ from cohortpay.llm.staging import Lookup
 
 
 def whole_text(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """The text, empty if null, and with the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:

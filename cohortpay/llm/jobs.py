@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder of tables, each with a flat result of one row per input."""
+"""The corpus operators as jobs on a folder of tables, each with a flat result."""
 
 from __future__ import annotations
 

@@ -141,14 +141,9 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe(text: str) -> list[tuple]:
-    """An instance is known by a hash, so that no identifier is written to the intermediate tables."""
-    return [
-        (
-            kind,
-            start,
-            end,
-            xxhash.xxh3_64_intdigest(text[start:end].lower().encode()) >> 1,
-            identifiers.patterns_around(text, start, end),
-        )
-        for kind, start, end in identifiers.mentions(text)
-    ]
+    """An instance is known by a hash, so that the identifier itself need not be stored."""
+    described = []
+    for kind, start, end in identifiers.mentions(text):
+        instance = xxhash.xxh3_64_intdigest(text[start:end].lower().encode()) >> 1
+        described.append((kind, start, end, instance, identifiers.patterns_around(text, start, end)))
+    return described

@@ -56,6 +56,7 @@ class TranscriptModel:
         return sum(costs[value] for costs, value in zip(self.emissions, values, strict=True))
 
     def cross_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's cheapest ``costs`` from any state before it to any state at its end."""
         for batch in batches:
             offsets = ragged.offsets_of(pc.list_value_length(batch["features"]).to_numpy())
             costs = viterbi.crossing_costs(
@@ -109,9 +110,8 @@ class TranscriptModel:
 
 def transcript_lines(transcripts: DataFrame) -> DataFrame:
     """Split rows of ``conv_id`` and a whole ``text`` into lines. A null text is one empty line."""
-    return transcripts.select(
-        "conv_id", F.posexplode(F.split(whole_text(), r"\r?\n")).alias("line_no", "line")
-    )
+    lines = F.posexplode(F.split(whole_text(), r"\r?\n"))
+    return transcripts.select("conv_id", lines.alias("line_no", "line"))
 
 
 def fit_transcript_model(
@@ -123,10 +123,8 @@ def fit_transcript_model(
     All other names together teach what an unknown marker means. Lines with another role, or a null
     label, are ignored. Without labelled lines, a marker opens a turn of the first role.
     """
-    lines = _described(labelled, "role", "opens").where(
-        F.col("role").isin(*roles) & F.col("opens").isNotNull()
-    )
-    lines = stage(lines.drop("line", "marker"), "labelled-lines")
+    usable = labelled.where(F.col("role").isin(*roles) & F.col("opens").isNotNull())
+    lines = stage(_described(usable, "role", "opens").drop("line", "marker"), "labelled-lines")
     usage = lines.where("speaker != ''").groupBy("speaker").agg(F.count_distinct("key").alias("used"))
     usage = usage.where("used > 1").orderBy(F.desc("used"), "speaker").limit(max_speakers)
     speakers = [row.speaker for row in usage.collect()]
