@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortpay.operators.ordering import number_rows, top_per_group
@@ -26,22 +25,16 @@ def find_thresholds(rows: DataFrame, width: int, max_bins: int) -> list[np.ndarr
     still be split off. Nothing is sampled, so the result does not depend on the partitioning.
     """
     values = rows.select(F.posexplode("point").alias("feature", "value")).dropna().distinct()
-    values, *counts = materialize_with_totals(
-        values, "values", *(F.col("feature") == n for n in range(width))
-    )
+    by_feature = (F.col("feature") == feature for feature in range(width))
+    values, *counts = materialize_with_totals(values, "values", *by_feature)
     crowded = [feature for feature, count in enumerate(counts) if count > max_bins]
-    few = values.where(~F.col("feature").isin(crowded)).toArrow()
-    gaps = _chosen_gaps(
-        values.where(F.col("feature").isin(crowded)), counts, max_bins
-    ).toArrow() if crowded else None
-
-    thresholds = []
-    for feature in range(width):
-        own = (gaps if feature in crowded else few).filter(pc.field("feature") == feature).sort_by("value")
-        below = own["value"].to_numpy()
-        below, above = (below, own["above"].to_numpy()) if feature in crowded else (below[:-1], below[1:])
-        thresholds.append(between(below, above))
-    return thresholds
+    is_crowded = F.col("feature").isin(crowded)
+    following = F.lead("value").over(Window.partitionBy("feature").orderBy("value"))
+    gaps = values.where(~is_crowded).withColumn("above", following).dropna()
+    if crowded:
+        gaps = gaps.unionByName(_chosen_gaps(values.where(is_crowded), counts, max_bins))
+    feature, below, above = (column.to_numpy() for column in gaps.toArrow().sort_by("value").columns)
+    return [between(below, above)[feature == number] for number in range(width)]
 
 
 def between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
@@ -59,4 +52,4 @@ def _chosen_gaps(values: DataFrame, counts: list[int], max_bins: int) -> DataFra
     # Gaps that differ only by the scaler's rounding must tie.
     size = F.round(F.log2(F.col("above") - F.col("value")), 3)
     wide = top_per_group(gaps, ["feature"], [size.desc(), F.xxhash64("place")], widest)
-    return even.union(wide.select(*gaps.columns)).distinct()
+    return even.union(wide.select(*gaps.columns)).drop("place").distinct()

@@ -45,9 +45,8 @@ def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, "extract_lines")
     folder = files.qualified(spark, str(data_dir))
     text = spark.read.options(**CSV_FILES, recursiveFileLookup=True).text(folder)
-    return number_lines(
-        located_lines(text, F.substr(_file_name("file_path"), F.lit(len(folder.rstrip("/")) + 2)))
-    )
+    relative_path = F.substr(_file_name("file_path"), F.lit(len(folder.rstrip("/")) + 2))
+    return number_lines(located_lines(text, relative_path))
 
 
 def deliveries_fingerprint(spark: SparkSession, data_dir: str) -> int | None:
