@@ -33,6 +33,8 @@ SHARD_SHINGLES = 3_000_000
 FEW_HOLDERS = 16
 # A set takes one place in a tile for every so many shingles that it has.
 SHINGLES_PER_PLACE = 2048
+SMALLEST_TILE = 48
+TILES_PER_TASK = 4
 
 PROFILES = "doc_id long, n_shingles long, digest binary, bands array<long>, spare array<long>"
 POSTINGS = "shard long, signatures binary, holders binary"
@@ -154,7 +156,10 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_pla
         links = stage(tiles.groupBy("pivot", "tile").applyInArrow(verify, "left long, right long"), "links")
         return connected_components(links)
 
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("places") / tile_places).alias("tiles"))
+    # These first tiles copy hardly any row, so they may be small enough to give every task several.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_places = min(tile_places, max(SMALLEST_TILE, members.count() // (TILES_PER_TASK * tasks)))
+    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("places") / first_places).alias("tiles"))
     large = Lookup.of(sizes.where("tiles > 1"), "large")
     members = members.withColumn("component_id", F.col("doc_id"))
     within = connect(_overlapping_tiles(large.join_to(members, ["pivot"], "doc_id", "left")))
