@@ -81,7 +81,8 @@ def _components(texts: DataFrame, similarity: Similarity, tile_places: int) -> D
         copies = _equal_sets(profiles)
         copy_ids = Lookup(copies.rows.select(F.col("node").alias("doc_id")), copies.count, copies.size)
         originals = without_ids(texts.where(F.col("doc_id").isNotNull()), copy_ids)
-        members = _neighbourhoods(_shared_signatures(originals, similarity, shingles), profiles)
+        shared = _shared_signatures(originals, similarity, shingles)
+        members = _neighbourhoods(_rarest_signatures(shared, profiles))
         labelled = profiles.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         for merged in (copies, *_link(members, texts, similarity, tile_places)):
             labelled = with_roots(labelled, merged, "component_id", "doc_id")
@@ -109,33 +110,41 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity, shingles: int)
     return stage(shared, "shared")
 
 
-def _neighbourhoods(shared: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Rows of ``pivot``, ``doc_id`` and ``places``. Any two linked documents have a pivot in common."""
+def _rarest_signatures(shared: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The shared signatures that each sketch cannot spare, with its document as a ``member``.
+
+    ``holders`` is null for a signature that has few. A member is the more ``typical``, the more holders
+    all its signatures have.
+    """
     counts = shared.groupBy("signature").agg(F.count("*").alias("holders"))
     common = Lookup.of(counts.where(F.col("holders") > FEW_HOLDERS), "common")
     counted = common.join_to(shared, ["signature"], "doc_id", "left")
     places = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("places")
-    sketches = profiles.select(
-        "doc_id", places, F.inline(F.arrays_zip("bands", "spare")).alias("band", "spare")
-    )
+    by_band = F.inline(F.arrays_zip("bands", "spare")).alias("band", "spare")
     most_common_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "signature")
     ranked = (
         counted.withColumn("band", F.pmod("signature", F.lit(BANDS)))
-        .join(sketches.hint("shuffle_hash"), ["doc_id", "band"])
+        .join(profiles.select("doc_id", places, by_band).hint("shuffle_hash"), ["doc_id", "band"])
         .withColumn("rank", F.row_number().over(most_common_first))
+        .withColumn("typical", F.sum("holders").over(most_common_first))
     )
-    kept = stage(ranked.where("rank > spare").select("signature", "holders", "doc_id", "places"), "rarest")
+    member = F.struct("doc_id", "places", "typical").alias("member")
+    return stage(ranked.where("rank > spare").select("signature", "holders", member), "rarest")
+
 
-    lists = kept.where("holders IS NULL").groupBy("signature")
-    lists = lists.agg(
-        F.min("doc_id").alias("pivot"), F.collect_list(F.struct("doc_id", "places")).alias("all")
+def _neighbourhoods(kept: DataFrame) -> DataFrame:
+    """The members around each ``pivot``. Any two linked documents have a pivot in common."""
+    pivot = F.min("member.doc_id").alias("pivot")
+    lists = kept.where("holders IS NULL").groupBy("signature").agg(
+        pivot, F.collect_list("member").alias("all")
     )
     few = lists.where(F.size("all") > 1).select("pivot", F.inline("all"))
     crowded = kept.where("holders IS NOT NULL")
-    pivots = crowded.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("left"))
+    pivots = crowded.groupBy("signature").agg(pivot, F.count("*").alias("left"))
     pivots = Lookup.of(pivots.where("left > 1").drop("left"), "pivots")
-    many = pivots.join_to(crowded, ["signature"], "doc_id").select(*few.columns)
-    return stage(few.union(many).distinct(), "neighbourhoods")
+    many = pivots.join_to(crowded, ["signature"], "member").select("pivot", "member.*")
+    members = few.union(many).groupBy("pivot", "doc_id", "places").agg(F.max("typical").alias("typical"))
+    return stage(members, "neighbourhoods")
 
 
 def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_places: int) -> list[Lookup]:
@@ -159,7 +168,9 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_pla
     # These first tiles copy hardly any row, so they may be small enough to give every task several.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_places = min(tile_places, max(SMALLEST_TILE, members.count() // (TILES_PER_TASK * tasks)))
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("places") / first_places).alias("tiles"))
+    sizes = members.groupBy("pivot").agg(
+        F.ceil(F.sum("places") / first_places).alias("tiles"), F.max_by("doc_id", "typical").alias("centre")
+    )
     large = Lookup.of(sizes.where("tiles > 1"), "large")
     members = members.withColumn("component_id", F.col("doc_id"))
     within = connect(_overlapping_tiles(large.join_to(members, ["pivot"], "doc_id", "left")))
@@ -174,10 +185,16 @@ def _tile(tiles: Column, draw: int = 0) -> Column:
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
-    """Deal members to tiles. One in eight also visits a second tile, and so ties the tiles together."""
+    """Deal members to tiles, and tie the tiles together.
+
+    One member in eight visits a second tile. The most typical one, likely the original of many edited
+    copies that are too far from each other, visits all.
+    """
     tiles = F.coalesce("tiles", F.lit(1))
     second = F.when(_tile(F.lit(8), draw=1) == 0, _tile(tiles, draw=2)).otherwise(_tile(tiles))
-    return members.withColumn("tile", F.explode(F.array_distinct(F.array(_tile(tiles), second))))
+    visited = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), tiles - 1))
+    visited = visited.otherwise(F.array_distinct(F.array(_tile(tiles), second)))
+    return members.withColumn("tile", F.explode(visited))
 
 
 def _tile_pairs(members: DataFrame, tile_places: int) -> DataFrame:
