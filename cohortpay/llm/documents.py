@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortpay.llm.staging import Lookup
+from cohortpay.operators.joins import can_broadcast
 
 
 def whole_text(name: str = "text") -> Column:
@@ -43,5 +44,6 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, ids: Lookup, how: str) -> DataFrame:
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    return ids.join_to(wrapped, ["doc_id"], "doc_id", how).select("row.*")
+    """Ids are spread evenly, so a list too large to broadcast needs no salt."""
+    listed = ids.rows.hint("broadcast" if can_broadcast(ids.size) else "merge")
+    return docs.select("doc_id", F.struct("*").alias("row")).join(listed, "doc_id", how).select("row.*")
