@@ -72,7 +72,7 @@ class StreamJob:
     def _stage(self, table: str, data_dir: str) -> list[str]:
         """Copy the table's new rows into batches, and name all batches that are yet to be delivered.
 
-        The document ``sources`` lists the table's files and the finished copies. While files are only
+        The document ``sources`` lists the table's files and its unspent copies. While files are only
         added, just those are read. Once one was rewritten, the table is compared with all that came before.
         """
         spark, sources = self.store.spark, self._home.document("sources")
@@ -88,7 +88,7 @@ class StreamJob:
                 earlier = spark.read.schema(SCHEMAS[table]).options(**SUBFOLDERS)
                 earlier = earlier.parquet(self._inbox, *self._waiting(copies))
                 rows = rows.where(file_stamp().isin(*present)).select(*columns).exceptAll(earlier)
-            copies.append(f"staged/{uuid.uuid4().hex}")
+            copies = [*(copy for copy in copies if self._waiting([copy])), f"staged/{uuid.uuid4().hex}"]
             in_batches(rows, columns[0]).write.parquet(self._home.child(copies[-1]).path, partitionBy=BATCH)
             sources.write([sorted(present), copies])
         return self._waiting(copies)
