@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cohortpay.llm.ragged import ranges, starts_run
+from cohortpay.llm.ragged import ranges, sort_with_order, starts_run
 from cohortpay.llm.words import window_hashes
 
 END = 0
 ROOT = 0
-LANE_TOKENS = 128
+LANE_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -52,15 +52,19 @@ class TokenStream:
 
     def grams(self, order: int) -> Grams:
         """The n-grams within texts. The ``END`` before a text serves as the mark of its start."""
-        ends = np.flatnonzero(ranges(2, self.lengths) >= order) + 1
+        if order == 1:
+            by_hash, last_use = np.argsort(self.vocabulary), np.empty(len(self.vocabulary), np.int32)
+            last_use[self.tokens] = np.arange(len(self.tokens), dtype=np.int32)
+            return Grams(
+                self.vocabulary[by_hash], last_use[by_hash], np.argsort(by_hash).astype(np.int32)[self.tokens]
+            )
+        ends = np.flatnonzero(ranges(2, self.lengths) >= order).astype(np.int32) + 1
         hashes = window_hashes(self.vocabulary[self.tokens], order)[ends - order + 1]
-        by_hash = np.argsort(hashes)
-        hashes, ends = hashes[by_hash], ends[by_hash].astype(np.int32)
+        hashes, by_hash = sort_with_order(hashes)
+        ends = ends[by_hash]
         first = starts_run(hashes)
         ending_at = np.full(len(self.tokens), -1, np.int32)
-        ending_at[ends] = np.cumsum(first) - 1
-        if order == 1:
-            ending_at[0] = ending_at[-1]
+        ending_at[ends] = np.cumsum(first, dtype=np.int32) - 1
         return Grams(hashes[first], ends[first], ending_at)
 
 
@@ -105,8 +109,9 @@ class Automaton:
                 target = states + np.arange(len(count), dtype=np.int32)
             seen = (count > 0) | (length == 1)
             key = (shorter_states + history.astype(np.int64)) * words + word
-            by_key = np.flatnonzero(seen)[np.argsort(key[seen])]
-            arcs.append((key[by_key], np.log10(chance[by_key]), np.where(word == END, start, target)[by_key]))
+            key, by_key = sort_with_order(key[seen])
+            by_key = np.flatnonzero(seen)[by_key]
+            arcs.append((key, np.log10(chance[by_key]), np.where(word == END, start, target)[by_key]))
             shorter, shorter_states, states = level.ending_at, states, states + len(count)
         columns = [*zip(*arcs, strict=True), *zip(*failures, strict=True)]
         return cls(order, words, *map(np.concatenate, columns))
@@ -116,8 +121,10 @@ class Automaton:
         states, weights = states.copy(), np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):
+            # Searching in sorted order keeps the arcs in the processor's cache.
+            wanted, by_key = sort_with_order(states[waiting] * self.words + words[waiting])
+            waiting = waiting[by_key]
             here = states[waiting]
-            wanted = here * self.words + words[waiting]
             arc = np.minimum(np.searchsorted(self.arc_keys, wanted), len(self.arc_keys) - 1)
             found = self.arc_keys[arc] == wanted
             weights[waiting] += np.where(found, self.arc_weights[arc], self.failure_weights[here])

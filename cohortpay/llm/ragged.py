@@ -39,6 +39,23 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers that are not negative in sorted order, and where each came from.
+
+    A plain sort of their leading bits, with the position in the rest, is far faster than ``argsort``.
+    """
+    position_bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + position_bits - 64)
+    packed = values.view(np.uint64) >> dropped << position_bits | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & (1 << position_bits) - 1
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
 def bit_length(values: np.ndarray) -> np.ndarray:
     """The bits that each integer needs, for integers from 0 to 2**53."""
     return np.frexp(np.asarray(values, np.float64))[1].astype(np.int64)
@@ -46,9 +63,11 @@ def bit_length(values: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit integers; the constants are those of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed, shifted = values.copy(), np.empty_like(values)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
+        mixed *= np.uint64(multiplier)
+    return mixed
 
 
 def bucket_of(hashes: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:

@@ -20,6 +20,13 @@ def test_lists_survive_their_packing(lists):
     assert tail_offsets.tolist() == (offsets[1:] - offsets[1]).tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_sorting_by_leading_bits_equals_a_stable_sort(numbers):
+    ordered, order = ragged.sort_with_order(np.array(numbers, np.uint64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted(zip(numbers, range(len(numbers))))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(" \t\n\r\x0b\x0c\x1c\x85 aAbÉ")))
 def test_words_are_split_at_ascii_white_space_only(texts):
