@@ -32,6 +32,7 @@ from cohortpay.operators.joins import join_lookup
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEGMENT_TOKENS = 1 << 17
+ENCODED_BYTES = 4 * 1024 * 1024
 
 SEGMENTS = "part long, offset long, size long, doc_ids array<long>, lengths array<long>, blocks binary"
 
@@ -54,8 +55,8 @@ def write_token_files(
         raise ValueError(f"the percentile must be above 0 and at most 100, got {percentile}")
     spark = docs.sparkSession
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
-    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    pack = partial(_pack, definition=definition, end_id=end_id, percentile=percentile)
+    shared = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
+    pack = partial(_pack, shared=shared, end_id=end_id, percentile=percentile)
     # A range sort gathers a sample of its keys in one place, so whole texts must not be among them.
     segments = texts_of(docs).orderBy("doc_id", F.xxhash64("text")).mapInArrow(pack, SEGMENTS)
     with lean_execution(spark):
@@ -97,10 +98,13 @@ def _placed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pack(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast[str], end_id: int, percentile: float
+    batches: Iterable[pa.RecordBatch], shared: Broadcast[dict], end_id: int, percentile: float
 ) -> Iterator[pa.RecordBatch]:
-    encoder, written = TextEncoder(definition.value), 0
-    for rows in text_slices(batches):
+    # A worker keeps a broadcast value from task to task, and so the words that its encoder has learnt.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    encoder, written = shared.value["encoder"], 0
+    for rows in text_slices(batches, ENCODED_BYTES):
         ids, offsets = encoder.encode(rows["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         cuts = run_offsets(offsets[:-1] // SEGMENT_TOKENS).astype(np.int32)

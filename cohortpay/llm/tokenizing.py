@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cohortpay.llm.ragged import from_binary, offsets_of, ranges, to_binary
 
-REMEMBERED_BYTES = 8 * 1024 * 1024
+REMEMBERED_BYTES = 24 * 1024 * 1024
 PIECES_PER_TEXT = 256
 LAST_WHITE_SPACE = 0x3000
 
@@ -44,9 +44,9 @@ class TextEncoder:
             is_edge[_word_ends(content)] = True
         edges = np.flatnonzero(is_edge)
         coded = to_binary(content, edges).dictionary_encode()
-        pieces = self._remember(coded.dictionary)[coded.indices.to_numpy()]
-        lengths = self._lengths[pieces]
-        ids = self._ids[ranges(offsets_of(self._lengths)[pieces], lengths)]
+        places, uses = self._remember(coded.dictionary), coded.indices.to_numpy()
+        starts, lengths = (each[places][uses] for each in (offsets_of(self._lengths), self._lengths))
+        ids = self._ids[ranges(starts, lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(edges, text_edges)]
 
     def _forget(self) -> None:
@@ -57,7 +57,9 @@ class TextEncoder:
         """The place of each distinct piece in memory, after encoding those that are new."""
         if self._pieces.nbytes > REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
+        asked_at = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         answer = self._encode_words(new) if self._by_word else self._encode_texts(new)

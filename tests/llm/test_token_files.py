@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cohortpay.llm import jobs, pfor
+from cohortpay.llm import jobs, pfor, tokenizing
 from cohortpay.llm.token_files import TOKENIZER_FILE, read_token_files, read_token_range, write_token_files
 from cohortpay.llm.tokenizing import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, stored
@@ -44,6 +44,15 @@ def test_remembered_pieces_encode_like_whole_texts(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+def test_an_encoder_that_forgets_gives_the_same_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 0)
+    encoder, tokenizer = encoders
+    for text in ("one two three", "four two one."):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(
+            text, add_special_tokens=False
+        ).ids
+
+
 @settings(deadline=None)
 @given(st.integers(0, 700), st.integers(0, 32), st.sampled_from([1, 50, 90, 100]), st.integers(0, 700))
 def test_blocks_round_trip_whole_and_in_part(count, bits, percentile, start):
