@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cohortpay.llm.ragged import from_binary, offsets_of, ranges, to_binary
 
-REMEMBERED_BYTES = 24 * 1024 * 1024
+REMEMBERED_BYTES = 10 * 1024 * 1024
 PIECES_PER_TEXT = 256
 LAST_WHITE_SPACE = 0x3000
 

@@ -25,6 +25,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         slices = -(-before[-1] // limit)
         for start, end in pairwise(run_offsets(before[:-1] * slices // before[-1])):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would otherwise hold on to the most that any earlier job needed.
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
