@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import string
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from cohortpay.llm.piece_memory import PieceMemory
 from cohortpay.llm.ragged import from_binary, offsets_of, ranges, to_binary
 
-REMEMBERED_BYTES = 10 * 1024 * 1024
-PIECES_PER_TEXT = 256
+REMEMBERED_BYTES = 28 * 1024 * 1024
+PIECES_PER_TEXT = 128
 LAST_WHITE_SPACE = 0x3000
 
+# Latin, Greek and Cyrillic letters after at most one space, which a byte-level splitter leaves in one piece.
+PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſα-ωЀ-џ]+$"
+
 
 class TextEncoder:
     """Gives the same ids as encoding each whole text without special tokens.
@@ -29,57 +33,66 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         if isinstance(self._tokenizer.model, models.BPE):
-            # No piece is asked twice, and the library's cache would outlive the task in a reused worker.
+            # Pieces are seldom asked twice, and this cache would outlive the task in a reused worker.
             self._tokenizer.model._resize_cache(0)
         self._by_word = _ends_tokens_with_words(self._tokenizer)
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._forget()
+        self._unsplit = _without_splitter(self._tokenizer) if self._by_word else None
+        self._memory = PieceMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text among them."""
         content, text_edges = from_binary(texts, np.uint8)
-        is_edge = np.zeros(len(content) + 1, bool)
+        is_edge = _is_word_end(content) if self._by_word else np.zeros(len(content) + 1, bool)
         is_edge[text_edges] = True
-        if self._by_word:
-            is_edge[_word_ends(content)] = True
         edges = np.flatnonzero(is_edge)
         coded = to_binary(content, edges).dictionary_encode()
-        places, uses = self._remember(coded.dictionary), coded.indices.to_numpy()
-        starts, lengths = (each[places][uses] for each in (offsets_of(self._lengths), self._lengths))
-        ids = self._ids[ranges(starts, lengths)]
+        known_ids, known_offsets = self._memory.ids_at(self._remember(coded.dictionary))
+        uses = coded.indices.to_numpy()
+        lengths = np.diff(known_offsets)[uses]
+        ids = known_ids[ranges(known_offsets[uses], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(edges, text_edges)]
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
-
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """The place of each distinct piece in memory, after encoding those that are new."""
-        if self._pieces.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        asked_at = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        answer = self._encode_words(new) if self._by_word else self._encode_texts(new)
-        self._ids, self._lengths = map(np.append, (self._ids, self._lengths), answer)
-        self._pieces = pa.concat_arrays([self._pieces, new])
+        if self._memory.nbytes > REMEMBERED_BYTES:
+            self._memory.shrink(2 * REMEMBERED_BYTES // 3)
+        places = self._memory.find(pieces)
+        unknown = np.flatnonzero(places < 0)
+        plain = np.zeros(len(unknown), bool)
+        if self._unsplit:
+            matched = pc.match_substring_regex(pieces.take(unknown).view(pa.string()), PLAIN_WORD)
+            plain = matched.to_numpy(zero_copy_only=False)
+        encode_any = self._encode_pieces if self._by_word else partial(_encode_texts, self._tokenizer)
+        for chosen, encode in ((unknown[plain], self._encode_plain_words), (unknown[~plain], encode_any)):
+            if len(chosen):
+                new = pieces.take(chosen)
+                places[chosen] = self._memory.add(new, *encode(new))
         return places
 
-    def _encode_words(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """These can skip the costly splitter. A zero byte after each keeps them from merging."""
+        content, edges = from_binary(words, np.uint8)
+        parted, edges = np.insert(content, edges[1:], 0), edges + np.arange(len(edges))
+        runs = to_binary(parted, np.append(edges[:-1:PIECES_PER_TEXT], edges[-1]))
+        ids, _ = _encode_texts(self._unsplit, runs)
+        is_zero_byte = ids == ids[-1]
+        return ids[~is_zero_byte], np.diff(np.flatnonzero(is_zero_byte), prepend=-1) - 1
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pieces that meet at the end of a word go as one text, and the tokens' sizes part them again."""
         content, edges = from_binary(pieces, np.uint8)
-        apart = ~np.isin(edges, _word_ends(content), kind="table")
+        apart = ~_is_word_end(content)[edges]
         apart[::PIECES_PER_TEXT] = True
-        ids, _ = self._encode_texts(to_binary(content, edges[apart]))
+        ids, _ = _encode_texts(self._tokenizer, to_binary(content, edges[apart]))
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), edges))
 
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts, and how many each has."""
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [np.array(encode([text])[0].ids, np.uint32) for text in texts.cast(pa.string()).to_pylist()]
-        return np.concatenate([np.empty(0, np.uint32), *ids]), np.array(list(map(len, ids)), np.int64)
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts, and how many each has."""
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = [np.array(encode([text])[0].ids, np.uint32) for text in texts.cast(pa.string()).to_pylist()]
+    return np.concatenate(ids), np.array(list(map(len, ids)), np.int64)
 
 
 def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
@@ -97,6 +110,16 @@ def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _without_splitter(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The same byte-level model on unsplit text, if that encodes plain words between zero bytes alike."""
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    ((zero_byte, _),) = unsplit.pre_tokenizer.pre_tokenize_str("\0")
+    merges_zero_byte = any(zero_byte in token and token != zero_byte for token in unsplit.get_vocab())
+    adds_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    return None if merges_zero_byte or adds_words or tokenizer.model.ignore_merges else unsplit
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """The bytes of text that each id stands for. A byte-level token has one character for each."""
     vocabulary = tokenizer.get_vocab()
@@ -107,14 +130,25 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return sizes
 
 
-def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds after anything but white space, and stops and commas after ASCII letters."""
+def _is_word_end(content: np.ndarray) -> np.ndarray:
+    """Whether a word ends before each byte. The one entry more, after the last byte, is false.
+
+    Words end at spaces and line feeds after anything but white space, and at stops and commas after
+    ASCII letters.
+    """
+    ends_blank, is_letter = _byte_classes()
+    is_end, rest = np.zeros(len(content) + 1, bool), content[2:]
+    gaps = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n")))
+    stops = np.flatnonzero((rest == ord(".")) | (rest == ord(",")))
+    is_end[2:][gaps] = ~ends_blank[content[gaps], content[1:][gaps]]
+    is_end[2:][stops] = is_letter[content[1:][stops]]
+    return is_end
+
+
+@cache
+def _byte_classes() -> tuple[np.ndarray, np.ndarray]:
+    """Which two bytes may end a white-space character in UTF-8, and which byte is an ASCII letter."""
     ends_blank = np.zeros((256, 256), bool)
     for blank in (chr(code).encode() for code in range(LAST_WHITE_SPACE + 1) if chr(code).isspace()):
         ends_blank[blank[-2] if len(blank) > 1 else slice(None), blank[-1]] = True
-    is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-    rest = content[2:]
-    gaps = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n")))
-    stops = np.flatnonzero((rest == ord(".")) | (rest == ord(",")))
-    gaps, stops = gaps[~ends_blank[content[gaps], content[gaps + 1]]], stops[is_letter[content[stops + 1]]]
-    return np.append(gaps, stops) + 2
+    return ends_blank, np.isin(np.arange(256), list(string.ascii_letters.encode()))

@@ -1,4 +1,6 @@
 import os
+import random
+import re
 import zlib
 from pathlib import Path
 
@@ -7,15 +9,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cohortpay.llm import jobs, pfor, tokenizing
+from cohortpay.llm.piece_memory import PieceMemory
 from cohortpay.llm.token_files import TOKENIZER_FILE, read_token_files, read_token_range, write_token_files
 from cohortpay.llm.tokenizing import TextEncoder
-from tests.llm.corpus import ODD_TEXTS, frame, numbered, stored
+from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, stored
 from tests.support import tuples
 
-FRAGMENTS = [*"  \n\n\t\r.,!'sa7éß\x85\xa0 　\x1c\U0001f600", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r.,!'sa7éß×яλ\0\x85\xa0 　\x1c\U0001f600", "'ll", "the", "<|endoftext|>"]
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -44,13 +47,48 @@ def test_remembered_pieces_encode_like_whole_texts(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
-def test_an_encoder_that_forgets_gives_the_same_ids(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 0)
+@pytest.mark.parametrize("remembered_bytes", [0, 3000])
+def test_an_encoder_that_forgets_gives_the_same_ids(encoders, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", remembered_bytes)
     encoder, tokenizer = encoders
-    for text in ("one two three", "four two one."):
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(
-            text, add_special_tokens=False
-        ).ids
+    chance = random.Random(0)
+    for text in (" ".join(prose(chance, 80, vocabulary=300)) + " one two." for _ in range(20)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_the_splitter_leaves_a_word_of_all_plain_letters_whole():
+    word = " " + "".join(filter(re.compile(tokenizing.PLAIN_WORD).fullmatch, map(chr, range(0x10000))))
+    assert len(word) > 300
+    assert len(Tokenizer.from_file(tokenizer_path()).pre_tokenizer.pre_tokenize_str(word)) == 1
+
+
+@pytest.mark.parametrize(("merge", "added"), [(("a", "b"), []), (("b", "Ā"), []), (("a", "b"), ["bc"])])
+def test_vocabularies_that_merge_zero_bytes_or_add_words(merge, added):
+    """A byte-level vocabulary spells the zero byte as Ā."""
+    tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), "".join(merge)]
+    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, [merge]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(added)
+    text = "ab abc cab b\0 ab"
+    assert TextEncoder(tokenizer.to_str()).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
+def test_a_full_memory_keeps_the_pieces_found_most_often():
+    memory, pieces = PieceMemory(), pa.array([b"often", b"never", b"twice"])
+    memory.add(pieces, np.array([1, 2, 3, 4], np.uint32), np.array([2, 1, 1]))
+    for asked in ([0, 2], [0, 2], [0]):
+        memory.find(pieces.take(asked))
+    memory.shrink(memory.nbytes - 20)
+    assert memory.find(pieces).tolist() == [0, -1, 1]
+    assert [part.tolist() for part in memory.ids_at(np.array([1, 0]))] == [[4, 1, 2], [0, 1, 3]]
+
+
+def test_pieces_with_equal_hashes_are_told_apart():
+    known, other = (b"x" * 10 + mark + b"x" * 60 for mark in (b"a", b"b"))
+    memory = PieceMemory()
+    memory.add(pa.array([known]), np.array([1], np.uint32), np.array([1]))
+    assert memory.find(pa.array([other, known])).tolist() == [-1, 0]
 
 
 @settings(deadline=None)
