@@ -134,10 +134,8 @@ def _rarest_signatures(shared: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _neighbourhoods(kept: DataFrame) -> DataFrame:
     """The members around each ``pivot``. Any two linked documents have a pivot in common."""
-    pivot = F.min("member.doc_id").alias("pivot")
-    lists = kept.where("holders IS NULL").groupBy("signature").agg(
-        pivot, F.collect_list("member").alias("all")
-    )
+    pivot, everyone = F.min("member.doc_id").alias("pivot"), F.collect_list("member").alias("all")
+    lists = kept.where("holders IS NULL").groupBy("signature").agg(pivot, everyone)
     few = lists.where(F.size("all") > 1).select("pivot", F.inline("all"))
     crowded = kept.where("holders IS NOT NULL")
     pivots = crowded.groupBy("signature").agg(pivot, F.count("*").alias("left"))

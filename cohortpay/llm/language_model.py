@@ -56,11 +56,8 @@ def score_documents(
         raise ValueError(f"the order must be at least 1, got {order}")
     texts = texts_of(docs, F.coalesce(learn_from, F.lit(False)).alias("learn"))
     tokenised = texts.mapInArrow(partial(_tokenise, block_bytes=block_bytes), BLOCKS)
-    blocks, tokens, train_tokens = stage_with_totals(
-        tokenised.withColumn(
-            "block", F.monotonically_increasing_id()
-        ), "blocks", F.col("size"), F.col("taught")
-    )
+    numbered = tokenised.withColumn("block", F.monotonically_increasing_id())
+    blocks, tokens, train_tokens = stage_with_totals(numbered, "blocks", F.col("size"), F.col("taught"))
     shards = shard_count(docs.sparkSession, tokens, SHARD_TOKENS)
     totals, types = zip(*(_corpus_totals(blocks, n, shards) for n in range(1, order + 1)), strict=True)
     word_mass = train_tokens + 0.5 * (types[0] + 1)

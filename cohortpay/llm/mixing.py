@@ -109,11 +109,8 @@ def _words_per_weight(sources: DataFrame, limit: Column, volume: float) -> float
     level = 0.0
     while True:
         full = limit <= F.col("weight") * level
-        words, given, weight = sources.agg(
-            F.sum("source_size"), F.sum(
-                F.when(full, limit).otherwise(0)
-            ), F.sum(F.when(~full, F.col("weight")))
-        ).first()
+        amounts = ("source_size", F.when(full, limit).otherwise(0), F.when(~full, F.col("weight")))
+        words, given, weight = sources.agg(*map(F.sum, amounts)).first()
         if not weight or (volume * words - given) / weight <= level:
             return level
         level = (volume * words - given) / weight

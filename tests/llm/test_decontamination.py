@@ -50,11 +50,8 @@ def test_edited_and_partial_copies_are_found_and_clean_texts_are_not(spark, shar
         for words in leaks + harmless
     ]
     benchmark = frame(spark, [*enumerate(map(" ".join, items)), *enumerate(ODD_TEXTS[:-1], 50)] * 2, ITEMS)
-    found = sorted(
-        find_contamination(
-            numbered(spark, texts + ODD_TEXTS[:4] + ODD_TEXTS[5:]), benchmark, shard_bytes=shard_bytes
-        ).collect()
-    )
+    docs = numbered(spark, texts + ODD_TEXTS[:4] + ODD_TEXTS[5:])
+    found = sorted(find_contamination(docs, benchmark, shard_bytes=shard_bytes).collect())
     assert [(row.doc_id, row.item_id) for row in found] == [(n, n) for n in range(5)]
     assert [row.similarity == 1 for row in found] == [True, False, False, False, True]
     assert texts[3][found[3].start : found[3].end] == " ".join(leaks[3])

@@ -99,9 +99,8 @@ def test_null_and_repeated_ids(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, "", " "]])
 def test_nothing_to_link(spark, texts):
-    assert sorted(
-        tuples(jaccard_components(numbered(spark, texts)))
-    ) == [(n, 0, n) for n in range(len(texts))]
+    components = jaccard_components(numbered(spark, texts))
+    assert sorted(tuples(components)) == [(n, 0, n) for n in range(len(texts))]
 
 
 def test_the_job(spark, small_data_dir):

@@ -20,9 +20,8 @@ def by_plain_patterns(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(match):
-        return sum(
-            sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(digits(match)[::-1])
-        ) % 10 == 0
+        weighted = (digit * (1 + n % 2) for n, digit in enumerate(digits(match)[::-1]))
+        return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
