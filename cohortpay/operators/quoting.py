@@ -35,9 +35,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     single = marked.where(first.isNull()).select("file_name", number, F.lit(1).alias("line_count"), "line")
     text = F.array_join(F.sort_array(F.collect_list(F.struct(number, "line")))["line"], "\n")
-    joined = marked.where(first.isNotNull()).groupBy(
-        "file_name", first.alias("first")
-    ).agg(F.count("*"), text)
+    spanning = marked.where(first.isNotNull())
+    joined = spanning.groupBy("file_name", first.alias("first")).agg(F.count("*"), text)
     return single.union(materialize(joined.toDF(*single.columns), "joined-records"))
 
 

@@ -97,9 +97,8 @@ def answer_filters(requests: DataFrame, rows: DataFrame) -> tuple[DataFrame, Dat
     values = own.unionByName(facets.filter_values(rows), allowMissingColumns=True).select("*", asked)
     listed = materialize(join_lookup(values, shared, ["asked"], spread_by=["value"]), "lists")
 
-    names = F.when(
-        F.isnull("asked.university"), F.lit(list(facets.FILTERS))
-    ).otherwise(F.lit(["specialties"]))
+    all_filters = F.lit(list(facets.FILTERS))
+    names = F.when(F.isnull("asked.university"), all_filters).otherwise(F.lit(["specialties"]))
     due = shared.select("answer_id", "asked.university", "requests", F.explode(names).alias("filter_name"))
     empty = due.join(listed.where("position = 1"), ["answer_id", "filter_name"], "left_anti")
     answers = listed.unionByName(empty.withColumn("position", F.lit(0)), allowMissingColumns=True)

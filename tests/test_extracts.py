@@ -47,9 +47,8 @@ def test_each_folder_gets_its_own_table_and_no_record_is_lost(spark, folder, out
     table = store.table(annual.table_name).read().orderBy(TARGET)
     assert table.columns == ["year", "class.size", "Year_", TARGET, "note"]
     assert tuples(table) == [(2024, 7.0, "two\r\n\r\nlines", 1.0, None), (None, None, None, 2.0, None)]
-    assert sorted(
-        tuples(store.table("rejected_records").read(), "line")
-    ) == [("2024;8;x;1,5\r",), ('3;"cut\noff',)]
+    rejected = store.table("rejected_records").read()
+    assert sorted(tuples(rejected, "line")) == [("2024;8;x;1,5\r",), ('3;"cut\noff',)]
 
 
 def test_any_text_survives_a_standard_writer_across_blocks(spark, folder, monkeypatch, without_broadcasts):
@@ -61,9 +60,8 @@ def test_any_text_survives_a_standard_writer_across_blocks(spark, folder, monkey
     ]
     with Path(folder, "a.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, delimiter=";").writerows([("university", "specialty"), *rows])
-    assert tuples(
-        extracts.salary_extract_load(spark, folder).orderBy("line_no"), "university", "specialty"
-    ) == rows
+    loaded = extracts.salary_extract_load(spark, folder).orderBy("line_no")
+    assert tuples(loaded, "university", "specialty") == rows
 
 
 def test_a_report_on_csv_keeps_quoted_line_breaks_and_refuses_a_bad_record(spark, folder):

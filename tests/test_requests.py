@@ -105,6 +105,5 @@ def test_filter_requests_share_answers_and_empty_lists_get_a_row(spark, folder,
         (8, "u", 1, "specialties", 0, None),
         (9, "", 1, "specialties", 0, None),
     ]
-    assert dict(
-        tuples(Store(spark, output_dir).table("filter_requests").read())
-    ) == {5: 3, 3: 3, 7: 7, 8: 8, 9: 9}
+    answered_by = Store(spark, output_dir).table("filter_requests").read()
+    assert dict(tuples(answered_by)) == {5: 3, 3: 3, 7: 7, 8: 8, 9: 9}

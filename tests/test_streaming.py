@@ -103,9 +103,8 @@ def test_rows_added_to_a_table_of_one_file_count_on_a_rerun(
 def test_a_rewritten_table_delivers_only_the_rows_that_it_gained(spark, folder, output_dir):
     for count in (20, 50, 50):
         write_graduates(folder, [("R", "U", "S", 2020, 1.0)] * count)
-        assert set(
-            tuples(salaries.stream_missing_profile(spark, folder, output_dir), "row_count")
-        ) == {(count,)}
+        profile = salaries.stream_missing_profile(spark, folder, output_dir)
+        assert set(tuples(profile, "row_count")) == {(count,)}
 
 
 def test_a_partitioned_table_is_replayed_in_several_batches(spark, small_data_dir, folder, output_dir):

@@ -94,9 +94,8 @@ def test_a_stop_before_any_commit_leaves_rows_that_decode_rightly(
 def test_features_and_labels_are_paired_by_id_and_not_by_position(spark, folder):
     write_table(folder, "sample_features", [(n, "train", float(n), math.nan, 0.0, 0.0) for n in (1, 2, 3)])
     write_table(folder, "sample_labels", [(4, "d"), (2, None), (1, "a")])
-    assert sorted(
-        tuples(samples.align_features_labels(spark, folder), "sample_id", "status", "f0", "f1", "species")
-    ) == [
+    aligned = samples.align_features_labels(spark, folder)
+    assert sorted(tuples(aligned, "sample_id", "status", "f0", "f1", "species")) == [
         (1, "paired", 1.0, None, "a"),
         (2, "paired", 2.0, None, None),
         (3, "no_label", 3.0, None, None),
