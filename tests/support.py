@@ -1,6 +1,7 @@
 """Building small input tables and comparing results."""
 
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -99,3 +100,17 @@ def _close(ours, theirs):
         both_nan = math.isnan(ours) and math.isnan(theirs)
         return both_nan or math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-6)
     return ours == theirs
+
+
+def stage_metrics(spark, action):
+    """Spark's own figures for each stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -7,7 +7,7 @@ from cohortpay.models.forest import Forest
 from cohortpay.models.thresholds import between, find_thresholds
 from cohortpay.models.trees import Grower, Routes, TreeSettings
 from cohortpay.sources.tables import small_frame
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, stage_metrics, tuples
 
 GENERATOR = np.random.default_rng(5)
 POINTS = GENERATOR.integers(0, 40, (600, 3)).astype(float)
@@ -107,6 +107,15 @@ def test_spreading_nodes_over_tasks_grows_the_same_trees(spark, monkeypatch, lab
     assert_same_rows(tuples(spread.nodes), tuples(whole.nodes))
 
 
+def test_the_trees_of_a_forest_share_their_shuffled_rows(spark, monkeypatch):
+    rows = spark.range(0, 40_000, 1, 2).selectExpr(
+        "id", "array(double(id % 16), double(id % 13)) point", "id % 16 * 9e9 + hash(id) label"
+    )
+    monkeypatch.setattr(growing, "TASK_VALUES", 2 * 12_000)
+    stages = stage_metrics(spark, lambda: Forest.fit(rows, 2, TreeSettings(100, 3, "squared_error", seed=0)))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 40_000 * 100 * 2
+
+
 @pytest.mark.parametrize("feature", ["int(id < 30)", "id % 9973 + if(id < 30, 1e5, 0)"])
 def test_thirty_rare_rows_among_a_million_are_split_off(spark, feature):
     rows = spark.range(1_000_030).selectExpr(
