@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,12 @@ from cohortpay.functions.barrier import evaluate_once
 from cohortpay.models.growing import grow_trees
 from cohortpay.models.thresholds import find_thresholds
 from cohortpay.models.trees import LEAF, NODE_SCHEMA, Grower, TreeSettings
-from cohortpay.models.walking import with_leaf_of_large_tree, with_leaf_sums
+from cohortpay.models.walking import (
+    pack_trees,
+    with_leaf_of_large_tree,
+    with_leaf_sums,
+    with_leaf_sums_in_lanes,
+)
 from cohortpay.sources.scratch import materialize
 from cohortpay.sources.tables import small_frame
 
@@ -45,22 +51,17 @@ class Forest:
     def score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``scores``, the mean of the leaves that a row reaches; null for a forest without trees.
 
-        Trees are sent to the tasks in groups of bounded size, one pass over the rows each. For a tree that
-        is too large by itself, the rows go to its subtrees instead.
+        A small forest is broadcast. A larger one never leaves the executors: its trees are shuffled to the
+        rows in groups of bounded size, and the rows go to the subtrees of a tree too large by itself.
         """
         sizes = sorted(self.nodes.groupBy("tree").count().collect())
         if not sizes:
             return rows.withColumn("scores", F.lit(None).cast("array<double>"))
-        limit, shape = SHIPPED_BYTES // (ROUTE_BYTES + 8 * self.outputs), (len(features), self.outputs)
         start = {"_point": F.array(*features).cast("array<double>"), "scores": F.lit([0.0] * self.outputs)}
         scored = rows.withColumns(start)
-        for number, (trees, size) in enumerate(_groups(sizes, limit)):
+        for number, (with_leaves, trees) in enumerate(self._passes(dict(sizes))):
             scored = materialize(scored, "leaf-sums") if number else scored
-            nodes = self.nodes.where(F.col("tree").isin(trees))
-            if size <= limit:
-                scored = with_leaf_sums(scored, nodes, *shape)
-            else:
-                scored = with_leaf_of_large_tree(scored, nodes, *shape, limit)
+            scored = with_leaves(scored, trees, len(features), self.outputs)
             added = F.zip_with("scores", "_leaves", lambda total, more: total + more)
             scored = scored.withColumn("scores", added).drop("_leaves")
         means = F.transform("scores", lambda total: total / len(sizes))
@@ -71,9 +72,24 @@ class Forest:
         splits = self.nodes.where(F.col("feature") != LEAF)
         return splits.groupBy("feature").agg(F.count("*").alias("splits"), F.sum("gain").alias("gain"))
 
+    def _passes(self, sizes: dict[int, int]) -> Iterator[tuple[Callable[..., DataFrame], DataFrame]]:
+        """For each pass over the rows, how they meet the trees and which, given each tree's node count."""
+        limit, tree = SHIPPED_BYTES // (ROUTE_BYTES + 8 * self.outputs), F.col("tree")
+        if sum(sizes.values()) <= limit:
+            yield with_leaf_sums, pack_trees(self.nodes, self.outputs)
+            return
+        large = [number for number, size in sizes.items() if size > limit]
+        if len(large) < len(sizes):
+            packed = materialize(pack_trees(self.nodes.where(~tree.isin(large)), self.outputs), "packed")
+            packed_bytes = packed.select(tree, sum(map(F.octet_length, packed.drop("tree").columns)))
+            for trees, _ in _groups(sorted(packed_bytes.collect()), SHIPPED_BYTES):
+                yield with_leaf_sums_in_lanes, packed.where(tree.isin(trees))
+        for number in large:
+            yield partial(with_leaf_of_large_tree, limit=limit), self.nodes.where(tree == number)
+
 
 def _groups(sizes: Sequence[tuple[int, int]], limit: int) -> list[tuple[list[int], int]]:
-    """Successive trees with their number of nodes, which exceeds ``limit`` only for a tree on its own."""
+    """Successive trees with their total size, which exceeds ``limit`` only for a tree on its own."""
     groups = []
     for tree, size in sizes:
         trees, total = groups.pop() if groups and groups[-1][1] + size <= limit else ([], 0)

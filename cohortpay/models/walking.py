@@ -2,38 +2,76 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortpay.functions.barrier import evaluate_once
-from cohortpay.models.arrays import to_lists, to_matrix
-from cohortpay.models.trees import LEAF, MAX_DEPTH, NODE_ORDER, ROUTE_COLUMNS, Routes
+from cohortpay.models.arrays import from_bytes, to_bytes, to_lists, to_matrix
+from cohortpay.models.trees import LEAF, MAX_DEPTH, ROUTE_COLUMNS, Routes
 from cohortpay.operators.joins import join_lookup
 from cohortpay.operators.ordering import with_row_key
 from cohortpay.sources.scratch import materialize
 
-# The most rows that meet a subtree in one task.
+# The most rows that meet a subtree, or a group of trees, in one task.
 LANE_ROWS = 200_000
+# A packed tree holds each node's feature, and the splits' thresholds and leaves' values as dictionaries.
+PACKED = {"features": "i4", "cuts": "f8", "cut_codes": "i4", "values": "f8", "value_codes": "i4"}
 
+Tree = tuple[Routes, np.ndarray]
 
-def with_leaf_sums(rows: DataFrame, nodes: DataFrame, width: int, outputs: int) -> DataFrame:
-    """Add up the leaves of trees that are small enough to broadcast."""
-    table = nodes.select(*ROUTE_COLUMNS, "value").toArrow().combine_chunks().sort_by(NODE_ORDER)
-    shipped = rows.sparkSession.sparkContext.broadcast(
-        (*Routes.of(table), to_matrix(table["value"], outputs))
-    )
+
+def pack_trees(nodes: DataFrame, outputs: int) -> DataFrame:
+    """One row per tree, with just what scoring needs, at a few bytes a node. A tree must fit a task."""
+
+    def pack(tree: pa.Table) -> pa.Table:
+        tree = tree.sort_by("node")
+        features = tree["feature"].to_numpy()
+        cuts = np.unique(tree["threshold"].to_numpy()[features != LEAF], return_inverse=True)
+        leaves = to_matrix(tree["value"], outputs)[features == LEAF]
+        # Taken as strings of bytes, whole rows of values are told apart without a sort.
+        whole = pa.Array.from_buffers(pa.binary(8 * outputs), len(leaves), [None, pa.py_buffer(leaves)])
+        codes = whole.dictionary_encode().indices.to_numpy()
+        values = leaves[np.unique(codes, return_index=True)[1]]
+        parts = zip(PACKED.items(), [features, *cuts, values.ravel(), codes], strict=True)
+        packed = {name: [to_bytes(part.astype(kind))] for (name, kind), part in parts}
+        return pa.table({"tree": tree["tree"][:1], **packed})
+
+    schema = "tree int, " + ", ".join(f"{name} binary" for name in PACKED)
+    return nodes.select(*ROUTE_COLUMNS, "value").groupBy("tree").applyInArrow(pack, schema)
+
+
+def with_leaf_sums(rows: DataFrame, packed: DataFrame, width: int, outputs: int) -> DataFrame:
+    """Add up the leaves of packed trees that are small enough to broadcast."""
+    shipped = rows.sparkSession.sparkContext.broadcast(list(_unpacked(packed.toArrow(), outputs)))
 
     @F.arrow_udf("array<double>")
     def leaf_sums(column: pa.Array) -> pa.Array:
-        *parts, values = shipped.value
-        routes, points = Routes(*parts), to_matrix(column, width)
-        return to_lists(sum(values[routes.leaves(root, points)] for root in routes.roots))
+        return _leaf_sums(shipped.value, to_matrix(column, width))
 
     return rows.withColumn("_leaves", evaluate_once(leaf_sums("_point")))
 
 
+def with_leaf_sums_in_lanes(rows: DataFrame, packed: DataFrame, width: int, outputs: int) -> DataFrame:
+    """Add up the leaves of packed trees by shuffling them to lanes of rows, which unpack one at a time."""
+
+    def walk(visitors: pa.Table, trees: pa.Table) -> pa.Table:
+        sums = _leaf_sums(_unpacked(trees, outputs), to_matrix(visitors["_point"], width))
+        return visitors.append_column("_leaves", sums)
+
+    keyed = with_row_key(rows, "_row")
+    lanes = max(rows.sparkSession.sparkContext.defaultParallelism, keyed.count() // LANE_ROWS + 1)
+    visitors = keyed.withColumn("_lane", F.pmod(F.hash("_row"), F.lit(lanes))).drop("_row")
+    copies = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    schema = visitors.withColumn("_leaves", F.lit(None).cast("array<double>")).schema
+    visitors, copies = visitors.repartitionById(lanes, "_lane"), copies.repartitionById(lanes, "lane")
+    met = visitors.groupBy("_lane").cogroup(copies.groupBy("lane"))
+    return met.applyInArrow(walk, schema).drop("_lane")
+
+
 def with_leaf_of_large_tree(
     rows: DataFrame, nodes: DataFrame, width: int, outputs: int, limit: int
 ) -> DataFrame:
@@ -77,6 +115,22 @@ def with_leaf_of_large_tree(
     return met.applyInArrow(walk, schema).select(*rows.columns, "_leaves")
 
 
+def _unpacked(packed: pa.Table, outputs: int) -> Iterator[Tree]:
+    """The routes of each tree in order, and its nodes' values, which only the leaves have."""
+    for place in packed["tree"].to_numpy().argsort():
+        parts = (from_bytes(packed[name][place].as_py(), kind) for name, kind in PACKED.items())
+        features, cuts, cut_codes, values, value_codes = parts
+        thresholds, leaves = np.full(len(features), np.inf), np.zeros((len(features), outputs))
+        thresholds[features != LEAF] = cuts[cut_codes]
+        leaves[features == LEAF] = values.reshape(-1, outputs)[value_codes]
+        nodes = {"node": np.arange(len(features)) + 1, "feature": features, "threshold": thresholds}
+        yield Routes.of(pa.table(nodes)), leaves
+
+
+def _leaf_sums(trees: Iterable[Tree], points: np.ndarray) -> pa.ListArray:
+    return to_lists(sum(values[routes.leaves(0, points)] for routes, values in trees))
+
+
 def _top(heavy: DataFrame) -> pa.Table:
     """The ``heavy`` nodes in order, with their other children standing in as leaves."""
     children = heavy.select(

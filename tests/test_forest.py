@@ -5,7 +5,7 @@ from cohortpay.models import forest as forests
 from cohortpay.models import growing, walking
 from cohortpay.models.forest import Forest
 from cohortpay.models.thresholds import between, find_thresholds
-from cohortpay.models.trees import Grower, Routes, TreeSettings
+from cohortpay.models.trees import NODE_ORDER, Grower, Routes, TreeSettings
 from cohortpay.sources.tables import small_frame
 from tests.support import assert_same_rows, stage_metrics, tuples
 
@@ -153,6 +153,29 @@ def test_a_forest_too_large_to_ship_scores_the_same_in_parts(spark, monkeypatch,
     assert (shipped.argmax(axis=1) == CLASSES).mean() > 0.85
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_scoring_does_not_collect_the_node_table(spark, monkeypatch, broadcast):
+    rows = spark.range(0, 8000, 1, 2).selectExpr(
+        "id", "array(double(id % 97), double(id % 89), double(id % 83)) point", "pmod(hash(id), 3) label"
+    )
+    forest = Forest.fit(rows, 3, TreeSettings(8, 62, "gini", seed=2), 3)
+    nodes = forest.nodes.toArrow().sort_by(NODE_ORDER)
+    routes, values = Routes.of(nodes), np.array(nodes["value"].to_pylist())
+    points = np.arange(3.0).repeat(3).reshape(3, 3)
+    expected = sum(values[routes.leaves(root, points)] for root in routes.roots) / 8
+    if not broadcast:
+        monkeypatch.setattr(forests, "SHIPPED_BYTES", len(nodes) // 2 * (forests.ROUTE_BYTES + 3 * 8))
+    collected, to_arrow = [], type(rows).toArrow
+
+    def recorded(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    assert scores(forest, rows.where("id < 3")) == pytest.approx(expected)
+    assert sum(table.nbytes for table in collected) <= (4 * len(nodes) if broadcast else 0)
+
+
 def test_rows_are_shuffled_to_the_subtrees_of_a_deep_tree(spark, monkeypatch):
     rows = frame(spark, TARGETS)
     tree = Forest.fit(rows, 3, TreeSettings(1, 62, "squared_error", seed=2))
