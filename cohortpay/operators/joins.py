@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import NumericType
 BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_BYTES = 16
 SALT = "_salt"
+# A Bloom filter of so many 64-bit words lets about one stray row in twenty pass at ten million keys.
+FILTER_WORDS = 2**20
+FILTER_BITS = 4
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -57,10 +61,39 @@ def join_lookup(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not in ``wanted`` before they are shuffled, if that is cheap.
+    """Drop rows whose key is not in ``wanted`` before they are shuffled.
 
-    This only saves work: when ``wanted`` is too large to broadcast, all rows are returned.
+    This only saves work: when ``wanted`` is too large to broadcast, some other rows are returned too.
     """
-    if not can_broadcast(measure_bytes(wanted)):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    if can_broadcast(measure_bytes(wanted)):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return _screen(rows, wanted)[0]
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is not in ``unwanted``. Only those that may be in it are shuffled."""
+    size = measure_bytes(unwanted)
+
+    def unmatched(some: DataFrame) -> DataFrame:
+        keys = unwanted.columns
+        return join_lookup(some, unwanted, keys, spread_by=spread_by, how="left_anti", lookup_bytes=size)
+
+    if can_broadcast(size):
+        return unmatched(rows)
+    doubtful, clear = _screen(rows, unwanted)
+    return unmatched(doubtful).unionByName(clear)
+
+
+def _screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be among ``keys`` and those that cannot, by a Bloom filter of bounded size."""
+    # Equal values hash alike only in the same type.
+    common = rows.select(*keys.columns).union(keys).schema
+    code = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    word = F.pmod(F.shiftright(code, 32), F.lit(FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(code, 6 * n).bitwiseAND(63).cast("int") for n in range(FILTER_BITS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits).alias("_mask")
+    words = keys.select(word, mask).groupBy("_word").agg(F.bit_or("_mask").alias("_set"))
+    marked = rows.select("*", word, mask).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_set").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)

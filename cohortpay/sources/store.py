@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from cohortpay.operators.joins import join_lookup
+from cohortpay.operators.joins import without_keys
 from cohortpay.sources import files
 from cohortpay.sources.scratch import scratch_folder
 
@@ -191,9 +191,7 @@ class Table:
         # The first folder holds the bulk of the table. It is only filtered by the keys that changed since.
         bulk, changes = self._scan(manifest, [first]), self._scan(manifest, later)
         key = F.struct(*manifest.keys).alias("_key")
-        unchanged = join_lookup(
-            bulk.select("*", key), changes.select(key), ["_key"], spread_by=bulk.columns, how="left_anti"
-        )
+        unchanged = without_keys(bulk.select("*", key), changes.select(key), spread_by=bulk.columns)
         if len(later) > 1:
             newest = F.max(COMMIT).over(Window.partitionBy(*manifest.keys))
             changes = changes.withColumn("_current", F.col(COMMIT) == newest).where("_current")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cohortpay.functions.numbers import round_half_even, stable_mean
 from cohortpay.operators import medians
 from cohortpay.operators.evaluation import regression_measures
-from cohortpay.operators.joins import join_lookup
+from cohortpay.operators.joins import join_lookup, narrow_to
 from cohortpay.operators.ordering import number_rows
 from cohortpay.operators.scaling import Scaler
 from cohortpay.sources.tables import small_frame
@@ -88,3 +88,9 @@ def test_halves_round_to_even_despite_binary_noise(spark):
     cases = {2.675: 2.68, 2.665: 2.66, 0.125: 0.12, -0.135: -0.14, 0.1250001: 0.13, 1.0049999999999: 1.0}
     rows = small_frame(spark, [(value,) for value in cases], "x double")
     assert dict(tuples(rows, "x", round_half_even(F.col("x"), 2))) == cases
+
+
+def test_rows_are_narrowed_to_keys_that_are_too_many_to_broadcast(spark, without_broadcasts):
+    rows, wanted = spark.range(20_000).selectExpr("int(id) id"), spark.range(0, 20_000, 100)
+    kept = tuples(narrow_to(rows, wanted))
+    assert set(kept) >= set(tuples(wanted)) and len(set(kept)) == len(kept) < 250

@@ -8,7 +8,7 @@ from cohortpay.sources import store as storage
 from cohortpay.sources.scratch import checkpoint_root, materialize, scratch_scope
 from cohortpay.sources.store import Document, Store
 from cohortpay.sources.tables import small_frame
-from tests.support import tuples
+from tests.support import assert_same_rows, stage_metrics, tuples
 
 
 @pytest.fixture
@@ -112,3 +112,14 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(cluster)
+
+
+def test_a_large_upsert_leaves_the_unchanged_rows_unshuffled(spark, output_dir, without_broadcasts):
+    table = Store.at(spark, output_dir).table("figures")
+    table.upsert(spark.range(20_000).selectExpr("nullif(id % 10000, 0) key", "'old' value"), ["key"])
+    table.upsert(spark.range(-5, 50).selectExpr("nullif(id, 0) key", "'new' value"), ["key"])
+    found = []
+    stages = stage_metrics(spark, lambda: found.extend(tuples(table.read())))
+    changed = [(key or None, "new") for key in range(-5, 50)]
+    assert_same_rows(found, changed + 2 * [(key, "old") for key in range(50, 10_000)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
