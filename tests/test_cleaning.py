@@ -5,11 +5,19 @@ import numpy as np
 import pytest
 
 from cohortpay.columns import TARGET, WORK_STUDY
+from cohortpay.operators import cleaning as steps
 from cohortpay.operators import medians
 from cohortpay.operators.encoding import dictionaries_of
 from cohortpay.plans import cleaning, cleaning_sql
 from cohortpay.sources.store import Store
-from tests.support import assert_matches_sql, assert_same_rows, graduate, tuples, write_graduates
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    graduate,
+    stage_metrics,
+    tuples,
+    write_graduates,
+)
 
 
 def salaries(*values):
@@ -170,3 +178,17 @@ def test_cleaning_takes_the_lead_from_a_programme_that_owed_it_to_an_outlier(spa
     write_graduates(folder, [*usual, *(("R", "U", name, 2020, salary) for name, salary in contest)])
     top = cleaning.cleaned_top_specialties(spark, folder, top_n=2).where("region = 'R'").orderBy("rank")
     assert tuples(top, "specialty", "salary", "raw_rank") == [("b", 110.0, None), ("c", 100.0, 2)]
+
+
+def test_deduplication_does_not_hold_a_whole_input_split(spark):
+    rows = spark.range(0, 1_000_000, 1, 1).selectExpr("id row_id", "lpad(string(id), 300, '-') university")
+    stages = stage_metrics(spark, lambda: steps.deduplicate(rows).write.format("noop").mode("append").save())
+    assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 1_000_000 * 300
+
+
+def test_a_much_repeated_record_is_merged_before_the_shuffle(spark):
+    rows = spark.range(0, 90_000, 1, 3).selectExpr("id row_id", "string(least(id, 2)) university")
+    found = []
+    stages = stage_metrics(spark, lambda: found.extend(tuples(steps.deduplicate(rows))))
+    assert sorted(found) == [(0, "0", 1), (1, "1", 1), (2, "2", 89_998)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
