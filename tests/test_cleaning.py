@@ -192,3 +192,12 @@ def test_a_much_repeated_record_is_merged_before_the_shuffle(spark):
     stages = stage_metrics(spark, lambda: found.extend(tuples(steps.deduplicate(rows))))
     assert sorted(found) == [(0, "0", 1), (1, "1", 1), (2, "2", 89_998)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
+def test_cleaning_shuffles_the_records_once(spark):
+    series = ["'R' object_name", "'U' university", "string(id % 50) specialty"]
+    rows = spark.range(0, 20_000, 1, 2).selectExpr(
+        "id row_id", *series, "string(id) year", f"double(100 + id % 7) {TARGET}"
+    )
+    stages = stage_metrics(spark, lambda: steps.clean(rows))
+    assert [stage.shuffleWriteRecords() >= 20_000 for stage in stages].count(True) == 1
