@@ -14,3 +14,13 @@ def in_batches(rows: DataFrame, key: str, batches: int = BATCHES) -> DataFrame:
     if batches < 1:
         raise ValueError(f"there must be at least one batch, got {batches}")
     return rows.withColumn(BATCH, F.pmod(F.xxhash64(key), F.lit(batches)))
+
+
+def write_batches(rows: DataFrame, key: str, folder: str) -> None:
+    """Write each batch that has rows to a subfolder. ``rows`` are read once for each and should be stored.
+
+    A single partitioned write would sort every input split by batch, in memory.
+    """
+    batched = in_batches(rows, key)
+    for (number,) in sorted(batched.select(BATCH).distinct().collect()):
+        batched.where(F.col(BATCH) == number).drop(BATCH).write.parquet(f"{folder}/{BATCH}={number}")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortpay.sources import files
-from cohortpay.sources.batches import BATCH, in_batches
-from cohortpay.sources.scratch import scratch_scope
+from cohortpay.sources.batches import write_batches
+from cohortpay.sources.scratch import materialize, scratch_scope
 from cohortpay.sources.store import Store
 from cohortpay.sources.tables import SCHEMAS, file_stamp, file_stamps, read_table, small_frame, table_path
 
@@ -82,14 +82,17 @@ class StreamJob:
         if added := present - set(known):
             columns = StructType.fromDDL(SCHEMAS[table]).names
             rows = read_table(spark, data_dir, table)
-            if present.issuperset(known):
-                rows = rows.where(file_stamp().isin(*added)).select(*columns)
-            else:
-                earlier = spark.read.schema(SCHEMAS[table]).options(**SUBFOLDERS)
-                earlier = earlier.parquet(self._inbox, *self._waiting(copies))
-                rows = rows.where(file_stamp().isin(*present)).select(*columns).exceptAll(earlier)
-            copies = [*(copy for copy in copies if self._waiting([copy])), f"staged/{uuid.uuid4().hex}"]
-            in_batches(rows, columns[0]).write.parquet(self._home.child(copies[-1]).path, partitionBy=BATCH)
+            copy = f"staged/{uuid.uuid4().hex}"
+            with scratch_scope():
+                if present.issuperset(known):
+                    rows = rows.where(file_stamp().isin(*added)).select(*columns)
+                else:
+                    earlier = spark.read.schema(SCHEMAS[table]).options(**SUBFOLDERS)
+                    earlier = earlier.parquet(self._inbox, *self._waiting(copies))
+                    rows = rows.where(file_stamp().isin(*present)).select(*columns).exceptAll(earlier)
+                    rows = materialize(rows, "gained")
+                write_batches(rows, columns[0], self._home.child(copy).path)
+            copies = [*(older for older in copies if self._waiting([older])), copy]
             sources.write([sorted(present), copies])
         return self._waiting(copies)
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from cohortpay.columns import TARGET
 from cohortpay.sources.store import Document, Store
 from cohortpay.streaming import records, records_sql, salaries, salaries_sql
-from tests.support import assert_matches_sql, assert_same_rows, graduate, tuples, write_graduates, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    graduate,
+    stage_metrics,
+    tuples,
+    write_graduates,
+    write_table,
+)
 
 EARLY, LATE = datetime(2024, 3, 31, 2), datetime(2025, 1, 1, 0, 59, 59, 999_999)
 
@@ -177,3 +185,11 @@ def test_redelivered_and_late_posts_count_once(spark, folder, output_dir, arriva
 def test_an_empty_stream_gives_an_empty_table(spark, folder, job):
     write_graduates(folder, [])
     assert tuples(job(spark, folder)) == []
+
+
+def test_a_table_is_divided_into_batches_without_holding_its_rows(spark, folder):
+    write_graduates(folder, [("R", "U", f"s{n}", 2020, 1.0) for n in range(300)])
+    stages = stage_metrics(spark, lambda: salaries.stream_missing_profile(spark, folder))
+    writing = [stage for stage in stages if stage.outputRecords()]
+    assert sum(stage.outputRecords() for stage in writing) == 300
+    assert sum(stage.peakExecutionMemory() for stage in writing) == 0
