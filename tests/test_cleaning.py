@@ -186,7 +186,8 @@ def test_deduplication_does_not_hold_a_whole_input_split(spark):
     assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 1_000_000 * 300
 
 
-def test_a_much_repeated_record_is_merged_before_the_shuffle(spark):
+def test_a_much_repeated_record_is_merged_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(steps, "TASK_RECORDS", 15_000)
     rows = spark.range(0, 90_000, 1, 3).selectExpr("id row_id", "string(least(id, 2)) university")
     found = []
     stages = stage_metrics(spark, lambda: found.extend(tuples(steps.deduplicate(rows))))
@@ -194,10 +195,20 @@ def test_a_much_repeated_record_is_merged_before_the_shuffle(spark):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
 
 
-def test_cleaning_shuffles_the_records_once(spark):
+def test_cleaning_shuffles_the_records_once(spark, monkeypatch):
+    monkeypatch.setattr(steps, "TASK_RECORDS", 15_000)
     series = ["'R' object_name", "'U' university", "string(id % 50) specialty"]
     rows = spark.range(0, 20_000, 1, 2).selectExpr(
         "id row_id", *series, "string(id) year", f"double(100 + id % 7) {TARGET}"
     )
     stages = stage_metrics(spark, lambda: steps.clean(rows))
     assert [stage.shuffleWriteRecords() >= 20_000 for stage in stages].count(True) == 1
+
+
+@pytest.mark.parametrize("job", [cleaning.deduplicate_graduates, cleaning.salary_clean_table])
+def test_cleaning_is_the_same_when_the_extract_is_too_large_for_a_task(spark, folder, monkeypatch, job):
+    values = [None, math.nan, 0.0, -0.0, 10.0, 10.0, 25.0, 70.0]
+    series = [("R", "U", "a"), ("R", "U", "b"), ("R", None, "a"), (None, "R", "a"), (None, None, None)]
+    write_graduates(folder, [(*key, year, pay) for key in series for year in (2020, None) for pay in values])
+    monkeypatch.setattr(steps, "TASK_RECORDS", 30)
+    assert_matches_sql(job(spark, folder), getattr(cleaning_sql, job.__name__.upper()), folder)
