@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 
@@ -116,6 +118,27 @@ def test_the_trees_of_a_forest_share_their_shuffled_rows(spark, monkeypatch):
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 40_000 * 100 * 2
 
 
+def test_the_histograms_of_a_level_do_not_stay_on_disk(spark, monkeypatch):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    left, split = [], growing._split_large_nodes
+
+    def shuffle_files():
+        walked = (found for folder in disk.localDirsString() for found in os.walk(folder))
+        return {name for _, _, names in walked for name in names if name.startswith("shuffle")}
+
+    def watched(source, dealer):
+        before, level = shuffle_files(), []
+        stages = stage_metrics(spark, lambda: level.append(split(source, dealer)))
+        assert sum(stage.shuffleWriteBytes() > 0 for stage in stages) == 1
+        left.append(shuffle_files() - before)
+        return level[0]
+
+    monkeypatch.setattr(growing, "_split_large_nodes", watched)
+    monkeypatch.setattr(growing, "TASK_VALUES", 3 * 150)
+    forest = Forest.fit(frame(spark, TARGETS), 3, TreeSettings(2, 1, "squared_error", seed=1))
+    assert forest.nodes.count() == 6 and left == [set(), set()]
+
+
 @pytest.mark.parametrize("feature", ["int(id < 30)", "id % 9973 + if(id < 30, 1e5, 0)"])
 def test_thirty_rare_rows_among_a_million_are_split_off(spark, feature):
     rows = spark.range(1_000_030).selectExpr(
